@@ -1,0 +1,18 @@
+"""Reference SQL for reports whose result plain SQL can state, one ``<report>.sql`` file each.
+
+The SQL runs in DuckDB over the ledger tables registered as views under their table names; tests
+compare each report with it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    files = resources.files(__name__)
+    return {
+        f.name[: -len(".sql")]: f.read_text(encoding="utf-8")
+        for f in sorted(files.iterdir(), key=lambda f: f.name)
+        if f.name.endswith(".sql")
+    }
