@@ -75,9 +75,9 @@ def publish_models(feed: DataFrame, out_root: str) -> DataFrame:
     spark = feed.sparkSession
     history = reg.model_history(feed)
     current = reg.current_registry(history)
-    current.drop("name_key").write.mode("overwrite").parquet(f"{out_root}/registry")
-    history.drop("name_key").write.mode("overwrite").parquet(f"{out_root}/registry_history")
-    reg.refused_publications(feed).drop("name_key").write.mode("overwrite").parquet(
+    current.drop("name_key").write.parquet(f"{out_root}/registry")
+    history.drop("name_key").write.parquet(f"{out_root}/registry_history")
+    reg.refused_publications(feed).drop("name_key").write.parquet(
         f"{out_root}/quarantine/model_publications"
     )
     return spark.read.parquet(f"{out_root}/registry")
@@ -375,9 +375,9 @@ def load_observations(observations: DataFrame, rules: list[dict], out_root: str,
         lambda x: x.isNotNull(),
     )
     tagged = norm.withColumn("broken_rules", broken).withColumn("accepted", F.size("broken_rules") == 0)
-    tagged.write.mode("overwrite").partitionBy("accepted").parquet(f"{out_root}/observations_checked")
+    tagged.write.partitionBy("accepted").parquet(f"{out_root}/observations_checked")
     errored = [(int(r["rule_id"]), r["target_column"]) for r in status if not r["runnable"]]
-    spark.createDataFrame(errored, "rule_id BIGINT, target_column STRING").coalesce(1).write.mode("overwrite").parquet(
+    spark.createDataFrame(errored, "rule_id BIGINT, target_column STRING").coalesce(1).write.parquet(
         f"{out_root}/errored_rules"
     )
     clean = spark.read.parquet(f"{out_root}/observations_checked/accepted=true")
@@ -389,8 +389,8 @@ def request_log_table(begins: DataFrame, ends: DataFrame, out_root: str) -> Data
     from ..operators.requests import request_log, unmatched_end_calls
 
     spark = begins.sparkSession
-    request_log(begins, ends).write.mode("overwrite").parquet(f"{out_root}/request_log")
-    unmatched_end_calls(begins, ends).write.mode("overwrite").parquet(f"{out_root}/unmatched_end_calls")
+    request_log(begins, ends).write.parquet(f"{out_root}/request_log")
+    unmatched_end_calls(begins, ends).write.parquet(f"{out_root}/unmatched_end_calls")
     return spark.read.parquet(f"{out_root}/request_log")
 
 

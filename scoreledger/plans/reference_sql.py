@@ -603,6 +603,12 @@ WHERE coalesce(segment IN ('retail', 'smb', 'enterprise'), false)
   AND loaded_at IS NOT NULL"""
 
 
+REQUEST_WORKLOAD_HOURLY = """
+SELECT model_id, date_trunc('hour', started_at) AS window_start,
+  date_trunc('hour', started_at) + INTERVAL 1 HOUR AS window_end, count(*) AS n_requests
+FROM request_begins WHERE started_at IS NOT NULL GROUP BY ALL"""
+
+
 _QUERIES = {
     "model_history": MODEL_HISTORY,
     "publish_models": PUBLISH_MODELS,
@@ -664,6 +670,9 @@ _QUERIES = {
     "retrain_by_period": RETRAIN_BY_PERIOD,
     "score_in_batches": SCORE_IN_BATCHES,
     "load_observations": LOAD_OBSERVATIONS,
+    "request_log_stream": REQUEST_LOG,
+    "publication_stream": PUBLISH_MODELS,
+    "request_workload_stream": REQUEST_WORKLOAD_HOURLY,
 }
 
 

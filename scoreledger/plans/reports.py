@@ -491,3 +491,56 @@ def fallback_source(spark, root, account: str = "AC-999999999", default_day: dat
     query = obs.filter(F.col("account_key") == F.lit(account))
     default = obs.filter(F.to_date("observed_at") == F.lit(default_day))
     return _fallback(query, default)
+
+
+# ---------------------------------------------------------------------- user code and streams
+
+def apply_script(spark, root, name: str = LINEAR_MODEL):
+    """User code scoring every distinct observation with the current linear model, in pandas batches."""
+    from ..operators.script import apply_script as run, linear_score_script
+
+    params = _params(spark, root, name) or {}
+    rows = feat.distinct_rows(_t(spark, root, "observations"))
+    cols = ["obs_id", *sorted((params.get("coefficients") or {}).keys())]
+    return run(rows.select(*cols), linear_score_script, "obs_id BIGINT, prediction DOUBLE",
+               {"intercept": params.get("intercept"), "coefficients": params.get("coefficients") or {}})
+
+
+def score_stream(spark, root, name: str = LINEAR_MODEL):
+    from ..sources.streams import read_stream
+    from ..streaming.scoring import score_stream as run, stream_predictions
+
+    store = _store(spark, root)
+    run(read_stream(spark, root, "observations"), store, fresh_dir(spark, "checkpoint"), name)
+    return stream_predictions(store)
+
+
+def request_log_stream(spark, root):
+    from ..sources.streams import read_stream
+    from ..streaming.ledger_streams import read_request_log, request_log_stream as run
+
+    configure(spark)
+    out = fresh_dir(spark, "request-log-stream")
+    run(read_stream(spark, root, "request_begins"), read_stream(spark, root, "request_ends"), out,
+        fresh_dir(spark, "checkpoint"))
+    return read_request_log(spark, out)
+
+
+def publication_stream(spark, root):
+    from ..sources.streams import read_stream
+    from ..streaming.ledger_streams import publication_stream as run, read_registry
+
+    configure(spark)
+    out = fresh_dir(spark, "registry-stream")
+    run(read_stream(spark, root, "model_publications"), out, fresh_dir(spark, "checkpoint"))
+    return read_registry(spark, out)
+
+
+def request_workload_stream(spark, root):
+    from ..sources.streams import read_stream
+    from ..streaming.ledger_streams import read_request_workload, request_workload_stream as run
+
+    configure(spark)
+    out = fresh_dir(spark, "workload-stream")
+    run(read_stream(spark, root, "request_begins"), out, fresh_dir(spark, "checkpoint"))
+    return read_request_workload(spark, out)

@@ -5,8 +5,10 @@ predictions are appended, and the registry and request log are derived from them
 top of a read-only base folder of the same tables (``<table>.parquet``); reads return the base rows plus
 everything appended under ``root/<table>/``.
 
-Each append goes to its own sub-folder. An append with a ``batch`` label overwrites that label's
-folder, so a replayed batch replaces its own earlier attempt instead of adding rows twice.
+Each append goes to its own sub-folder ``batch=<label>``. Nothing is deleted or overwritten: an append
+whose folder already holds a committed write (Spark's ``_SUCCESS`` marker) is skipped, so a replayed
+batch adds no rows; an attempt that crashed before committing left no visible files (Spark's output
+committer only publishes files at job commit), so the retry simply writes them.
 The store assumes one writer at a time.
 """
 
@@ -49,6 +51,9 @@ class LedgerStore:
                 return True
         return False
 
+    def committed(self, path: str) -> bool:
+        return self.exists(f"{path}/_SUCCESS")
+
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -72,12 +77,14 @@ class LedgerStore:
             out = out.unionByName(p)
         return out
 
-    def read_appended(self, name: str, batch: str | None = None) -> DataFrame:
-        path = self.table_dir(name) if batch is None else f"{self.table_dir(name)}/batch={batch}"
+    def read_appended(self, name: str, batch: str | None = None, schema: str | None = None) -> DataFrame:
+        """Rows appended to one table (all parts, or one batch label) with its declared schema."""
+        schema = schema or SCHEMAS[name]
+        path = self.table_dir(name) if batch is None else self.batch_path(name, batch)
         if not self.has_parquet(path):
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return self.spark.createDataFrame([], schema)
         return (
-            self.spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+            self.spark.read.schema(schema).option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.parquet").parquet(path)
         )
 
@@ -87,17 +94,28 @@ class LedgerStore:
         return int(v) if v is not None else 0
 
     # ------------------------------------------------------------------ writes
-    def append(self, name: str, df: DataFrame, batch: str | None = None, sort_by: str | None = None) -> str:
-        """Append rows (cast to the declared schema) as one new part; returns the part folder."""
-        cols = [c.split(" ", 1) for c in SCHEMAS[name].split(", ")]
+    def batch_path(self, name: str, batch: str) -> str:
+        return f"{self.table_dir(name)}/batch={batch}"
+
+    def append(self, name: str, df: DataFrame, batch: str | None = None, sort_by: str | None = None,
+               schema: str | None = None) -> str:
+        """Append rows (cast to the declared schema) as one new part; returns the part folder.
+
+        With a ``batch`` label the write happens at most once: a committed folder is left as it is.
+        Tables outside the ledger pass their own ``schema``.
+        """
+        cols = [c.split(" ", 1) for c in (schema or SCHEMAS[name]).split(", ")]
+        label = batch if batch is not None else f"part-{uuid.uuid4().hex[:12]}"
+        path = self.batch_path(name, label)
+        if self.committed(path):
+            return path
         shaped = df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
         if sort_by:
             shaped = shaped.sortWithinPartitions(sort_by)
-        label = batch if batch is not None else f"part-{uuid.uuid4().hex[:12]}"
-        path = f"{self.table_dir(name)}/batch={label}"
-        shaped.write.mode("overwrite").parquet(path)
+        shaped.write.mode("append").parquet(path)
         return path
 
-    def append_rows(self, name: str, rows: list[tuple], batch: str | None = None) -> str:
+    def append_rows(self, name: str, rows: list[tuple], batch: str | None = None, schema: str | None = None) -> str:
         """Append a few literal rows (request events, publications) in one small file."""
-        return self.append(name, self.spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1), batch=batch)
+        schema = schema or SCHEMAS[name]
+        return self.append(name, self.spark.createDataFrame(rows, schema).coalesce(1), batch=batch, schema=schema)
