@@ -109,7 +109,8 @@ def kmeans_fit(df: DataFrame, cols: list[str], k: int = 3, key: str = "obs_id",
                max_rounds: int = 10):
     """Fit k clusters: seeded k-means++ then at most ``max_rounds`` Lloyd rounds.
 
-    Returns (centres, assignments, cached rows). Centres are the means of the rows nearest to them.
+    Returns (centres, assignments, cached rows). When fewer than ``max_rounds + 1`` assignments were
+    needed, the last assignment changed nothing, so each centre is the mean of the rows nearest to it.
     """
     rows = _cached(df, cols, key)
     start = seed_centres(rows, cols, k, key, seed)

@@ -285,16 +285,24 @@ def train_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
 
 def train_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str = "acct_scaling",
                   model_name: str = "acct_segments", cols: list[str] | None = None, k: int = 3,
-                  seed: int = 42, proportion: float = 0.75, clock: Clock = utc_now) -> DataFrame:
+                  seed: int = 42, proportion: float = 0.75, clock: Clock = utc_now,
+                  max_rounds: int = 300) -> DataFrame:
     """Split, fit the scaling recipe and k-means on training rows, evaluate on test rows and publish
-    the recipe and the clusters together. Returns the scaled test rows with their nearest centre."""
+    the recipe and the clusters together. Returns the scaled test rows with their nearest centre.
+
+    Lloyd rounds run until no training row changes cluster, so the published centres are a fixed
+    point: each is the mean of the training rows nearest to it. ``max_rounds`` only guards against a
+    run that never settles, which raises instead of publishing a non-fixed point.
+    """
     cols = cols or feat.ACCOUNT_FEATURES
     rows = feat.with_split(observations, "obs_id", proportion, seed).filter(feat.all_finite(cols))
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
     sd = {r["feature"]: r["sd"] for r in feat.scale_fit(train, cols).collect()}
     scaled_train = feat.recipe_apply(train, sd, cols, keep=["obs_id"])
-    centres, rounds, cached = km.kmeans_fit(scaled_train, cols, k=k, key="obs_id", seed=seed)
+    centres, rounds, cached = km.kmeans_fit(scaled_train, cols, k=k, key="obs_id", seed=seed, max_rounds=max_rounds)
+    if rounds > max_rounds:
+        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
     n_train = cached.count()
     scaled_test = feat.recipe_apply(test, sd, cols, keep=["obs_id"])
     refit_rows, refit_centres, refit_rounds = km.kmeans_refit(scaled_test, cols, centres, key="obs_id")
