@@ -609,6 +609,21 @@ SELECT model_id, date_trunc('hour', started_at) AS window_start,
 FROM request_begins WHERE started_at IS NOT NULL GROUP BY ALL"""
 
 
+REFUSED_PUBLICATIONS = f"""
+SELECT pub_id, name, published_at,
+  CASE WHEN name IS NULL THEN 'name_required'
+       WHEN length(rtrim(name)) > 50 THEN 'name_too_long'
+       WHEN model IS NULL THEN 'model_required'
+       WHEN length(key_metric) > 50 THEN 'key_metric_too_long'
+       WHEN NOT {_strict_json('metrics')} THEN 'metrics_not_json'
+       WHEN NOT {_strict_json('info')} THEN 'info_not_json' END AS refusal
+FROM model_publications WHERE NOT coalesce({VALID_PUBLICATION}, false)"""
+
+UNMATCHED_END_CALLS = """
+SELECT DISTINCT call_id, log_id, ended_at, errors FROM request_ends
+WHERE log_id IS NOT NULL AND log_id NOT IN (SELECT log_id FROM request_begins WHERE log_id IS NOT NULL)"""
+
+
 _QUERIES = {
     "model_history": MODEL_HISTORY,
     "publish_models": PUBLISH_MODELS,
@@ -673,6 +688,8 @@ _QUERIES = {
     "request_log_stream": REQUEST_LOG,
     "publication_stream": PUBLISH_MODELS,
     "request_workload_stream": REQUEST_WORKLOAD_HOURLY,
+    "refused_publications": REFUSED_PUBLICATIONS,
+    "unmatched_end_calls": UNMATCHED_END_CALLS,
 }
 
 

@@ -544,3 +544,19 @@ def request_workload_stream(spark, root):
     out = fresh_dir(spark, "workload-stream")
     run(read_stream(spark, root, "request_begins"), out, fresh_dir(spark, "checkpoint"))
     return read_request_workload(spark, out)
+
+
+# ---------------------------------------------------------------------- quarantines
+
+def refused_publications(spark, root):
+    """Publications the registry refuses, with the first rule each one breaks."""
+    return reg.refused_publications(_t(spark, root, "model_publications")).select(
+        "pub_id", "name", "published_at", "refusal"
+    )
+
+
+def unmatched_end_calls(spark, root):
+    """End calls (one per call) for requests that were never begun."""
+    return rq.unmatched_end_calls(_t(spark, root, "request_begins"), _t(spark, root, "request_ends")).select(
+        "call_id", "log_id", "ended_at", "errors"
+    )
