@@ -22,21 +22,47 @@ from .keys import _col, null_if_not_finite
 _FIRST_TOKEN = r"^[ \t\n\r]*(.)"
 
 
+def _wrapped(t: Column):
+    digest = F.md5(t)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
+    first = F.regexp_extract(t, _FIRST_TOKEN, 1)
+    ok = first.isin("{", "[") & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == digest, F.lit(False))
+    return wrapped, first, F.coalesce(ok, F.lit(False))
+
+
 def is_strict_json(text) -> Column:
     """TRUE for NULL or one JSON object or array with optional white space around it."""
     t = _col(text)
-    first = F.regexp_extract(t, _FIRST_TOKEN, 1)
-    digest = F.md5(t)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]')))
-    echoed = F.try_variant_get(wrapped, "$[1]", "string")
-    body_ok = first.isin("{", "[") & F.coalesce(echoed == digest, F.lit(False))
-    return F.when(t.isNull(), F.lit(True)).otherwise(F.coalesce(body_ok, F.lit(False)))
+    _, _, ok = _wrapped(t)
+    return F.when(t.isNull(), F.lit(True)).otherwise(ok)
 
 
 def is_json_object(text) -> Column:
     """TRUE when the text is one strict JSON object (NULL is not an object)."""
     t = _col(text)
-    return t.isNotNull() & is_strict_json(t) & (F.regexp_extract(t, _FIRST_TOKEN, 1) == "{")
+    _, first, ok = _wrapped(t)
+    return t.isNotNull() & ok & (first == "{")
+
+
+def with_json_object(df, text: str, out: str):
+    """``df`` plus column ``out``: the parsed value (a variant) of ``text`` when it is one strict JSON
+    object, else NULL.
+
+    The text is parsed once, in its own projection; Spark keeps that projection separate because its
+    result is used twice, so the parse is not repeated per use.
+    """
+    t = F.col(text)
+    digest = F.md5(t)
+    staged = df.select(
+        "*",
+        F.try_parse_json(F.concat(F.lit("["), t, F.lit(',"'), digest, F.lit('"]'))).alias("_json_wrapped"),
+        digest.alias("_json_digest"),
+        F.regexp_extract(t, _FIRST_TOKEN, 1).alias("_json_first"),
+    )
+    echoed = F.try_variant_get(F.col("_json_wrapped"), "$[1]", "string") == F.col("_json_digest")
+    ok = (F.col("_json_first") == "{") & F.coalesce(echoed, F.lit(False))
+    value = F.when(ok, F.try_variant_get(F.col("_json_wrapped"), "$[0]", "variant"))
+    return staged.withColumn(out, value).drop("_json_wrapped", "_json_digest", "_json_first")
 
 
 def features_json(columns: list[str]) -> Column:
