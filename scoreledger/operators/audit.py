@@ -21,10 +21,10 @@ def decision_audit(log: DataFrame, predictions: DataFrame, history: DataFrame) -
     """Per (request, prediction) pair: the prediction, its features, the request and the model version."""
     slim = log.select("log_id", "destination_table", "earliest_destination_id", "latest_destination_id")
     pairs = covering_pairs(slim, predictions.select("id", "row_key", "numeric_prediction", "string_prediction", "features"))
-    reqs = request_versions(log, history)
     names = first_spellings(history).select(F.col("id").alias("model_id"), "name")
+    # Names join the request table (one row per request), so the large pair set is shuffled once.
+    reqs = request_versions(log, history).join(names, "model_id", "left")
     out = pairs.drop("destination_table", "earliest_destination_id", "latest_destination_id").join(reqs, "log_id")
-    out = out.join(names, "model_id", "left")
     return out.select(
         "id", "row_key", "numeric_prediction", "string_prediction", "features", "log_id", "status",
         "started_at", "model_id", "name", "version", "key_metric", "key_metric_value",
