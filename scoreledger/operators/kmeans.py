@@ -35,16 +35,30 @@ def kmeans_assign(df: DataFrame, cols: list[str], centres: list[list[float]], ke
 
 
 def _round_stats(rows: DataFrame, cols: list[str], centres, previous):
-    """Per cluster of the assignment to ``centres``: size and coordinate sums; plus changed rows."""
+    """Per cluster of the assignment to ``centres``: size and coordinate sums; plus changed rows.
+
+    One global aggregation of k x (d + 1) conditional sums: each task emits one partial row, so a
+    round costs one pass over the cached rows and no keyed shuffle.
+    """
+    k = len(centres)
     cur = nearest(cols, centres)["cluster"]
-    changed = F.lit(0) if previous is None else (cur != nearest(cols, previous)["cluster"]).cast("int")
-    stats = (
-        rows.select(cur.alias("k"), changed.alias("ch"), *[F.col(c) for c in cols])
-        .groupBy("k")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("ch").alias("ch"), *[F.sum(c).alias(c) for c in cols])
-        .collect()
+    staged = rows.select(
+        cur.alias("_k"),
+        (F.lit(0) if previous is None else (cur != nearest(cols, previous)["cluster"]).cast("int")).alias("_ch"),
+        *[F.col(c) for c in cols],
     )
-    return stats
+    aggs = [F.sum("_ch").alias("ch")]
+    for i in range(1, k + 1):
+        hit = F.col("_k") == i
+        aggs.append(F.count_if(hit).alias(f"n_{i}"))
+        aggs += [F.sum(F.when(hit, F.col(c))).alias(f"s_{i}_{j}") for j, c in enumerate(cols)]
+    r = staged.agg(*aggs).collect()[0]
+    changed = int(r["ch"] or 0)
+    return [
+        {"k": i, "n": int(r[f"n_{i}"]), "ch": changed if i == 1 else 0,
+         **{c: r[f"s_{i}_{j}"] for j, c in enumerate(cols)}}
+        for i in range(1, k + 1)
+    ]
 
 
 def lloyd(rows: DataFrame, cols: list[str], start: list[list[float]], max_assignments: int = 10):

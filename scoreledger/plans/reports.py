@@ -52,27 +52,42 @@ def _store(spark, root) -> LedgerStore:
     return LedgerStore(spark, fresh_dir(spark, "ledger"), base=root)
 
 
+def _all_params(spark, root, *names: str) -> dict:
+    """Parsed artifacts of the current versions of several models, from one registry build.
+
+    Only these few parameters reach the driver; unreadable or missing artifacts give None.
+    """
+    configure(spark)
+    requested = spark.createDataFrame([(n,) for n in names], "requested STRING")
+    rows = reg.model_lookup(_registry(spark, root), requested).select("requested", "model").collect()
+    by_name = {r["requested"]: r["model"] for r in rows}
+    out = {}
+    for name in names:
+        blob = by_name.get(name)
+        try:
+            out[name] = json.loads(bytes(blob).decode("utf-8")) if blob is not None else None
+        except (UnicodeDecodeError, ValueError):
+            out[name] = None
+    return out
+
+
 def _params(spark, root, name: str):
-    """Parsed artifact of the current version of one model (a few numbers on the driver)."""
-    found = reg.current_artifact(_registry(spark, root), name)
-    if found is None or found[2] is None:
-        return None
-    try:
-        return json.loads(found[2].decode("utf-8"))
-    except (UnicodeDecodeError, ValueError):
-        return None
+    return _all_params(spark, root, name)[name]
 
 
-def _scaled_observations(spark, root, finite_only: bool) -> DataFrame:
+def _scaled_observations(spark, root, finite_only: bool, params: dict | None = None) -> DataFrame:
+    params = params if params is not None else _all_params(spark, root, CLUSTER_RECIPE)
     rows = feat.distinct_rows(_t(spark, root, "observations"))
-    scale = (_params(spark, root, CLUSTER_RECIPE) or {}).get("scale") or {}
+    scale = (params.get(CLUSTER_RECIPE) or {}).get("scale") or {}
     scaled = feat.recipe_apply(rows, scale, feat.ACCOUNT_FEATURES, keep=["obs_id"])
     return feat.finite_rows(scaled, feat.ACCOUNT_FEATURES) if finite_only else scaled
 
 
-def _centres(spark, root):
-    p = _params(spark, root, CLUSTER_MODEL) or {}
-    return p.get("centers") or []
+def _cluster_inputs(spark, root, finite_only: bool):
+    """Scaled observations and the stored centres, from one registry build."""
+    params = _all_params(spark, root, CLUSTER_RECIPE, CLUSTER_MODEL)
+    centres = (params.get(CLUSTER_MODEL) or {}).get("centers") or []
+    return _scaled_observations(spark, root, finite_only, params), centres
 
 
 # ---------------------------------------------------------------------- registry
@@ -374,19 +389,19 @@ def kmeans_fit(spark, root, k: int = 3):
 
 
 def kmeans_refit(spark, root):
-    rows = _scaled_observations(spark, root, finite_only=True)
-    out, _, _ = km.kmeans_refit(rows, feat.ACCOUNT_FEATURES, _centres(spark, root))
+    rows, centres = _cluster_inputs(spark, root, finite_only=True)
+    out, _, _ = km.kmeans_refit(rows, feat.ACCOUNT_FEATURES, centres)
     return out.select("obs_id", "cluster")
 
 
 def kmeans_assign(spark, root):
-    rows = _scaled_observations(spark, root, finite_only=False)
-    return km.kmeans_assign(rows, feat.ACCOUNT_FEATURES, _centres(spark, root), keep=["obs_id"])
+    rows, centres = _cluster_inputs(spark, root, finite_only=False)
+    return km.kmeans_assign(rows, feat.ACCOUNT_FEATURES, centres, keep=["obs_id"])
 
 
 def kmeans_metrics(spark, root):
-    rows = _scaled_observations(spark, root, finite_only=True)
-    return km.kmeans_metrics(rows, feat.ACCOUNT_FEATURES, _centres(spark, root))
+    rows, centres = _cluster_inputs(spark, root, finite_only=True)
+    return km.kmeans_metrics(rows, feat.ACCOUNT_FEATURES, centres)
 
 
 def linear_fit(spark, root):
