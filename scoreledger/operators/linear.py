@@ -28,6 +28,42 @@ def linear_fit(df: DataFrame, label: str, feature: str) -> DataFrame:
     )
 
 
+def linear_fit_many(df: DataFrame, label: str, features: list[str]) -> dict:
+    """Least squares with an intercept on several predictors.
+
+    One pass computes the means and the pairwise population co-moments (Spark's covariance aggregates
+    are numerically stable and merge across tasks); only the (k+1) x (k+1) moment matrix reaches the
+    driver, where the normal equations are solved. Rows with a non-finite value are skipped.
+    Returns n, intercept, coefficients (by name) and r_squared; fit values are None when the
+    predictors' covariance matrix is singular.
+    """
+    import numpy as np
+
+    rows = df.filter(all_finite([label, *features]))
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg(label).alias("my"), F.var_pop(label).alias("vy")]
+    aggs += [F.avg(c).alias(f"m_{i}") for i, c in enumerate(features)]
+    aggs += [F.covar_pop(c, label).alias(f"cy_{i}") for i, c in enumerate(features)]
+    aggs += [F.covar_pop(a, b).alias(f"c_{i}_{j}") for i, a in enumerate(features) for j, b in enumerate(features) if j >= i]
+    r = rows.agg(*aggs).collect()[0]
+    k = len(features)
+    n = int(r["n"])
+    empty = {"n": n, "intercept": None, "coefficients": {c: None for c in features}, "r_squared": None}
+    if n < 2:
+        return empty
+    cov = np.zeros((k, k))
+    for i in range(k):
+        for j in range(i, k):
+            cov[i, j] = cov[j, i] = r[f"c_{i}_{j}"]
+    cy = np.array([r[f"cy_{i}"] for i in range(k)])
+    if np.linalg.matrix_rank(cov) < k:
+        return empty
+    beta = np.linalg.solve(cov, cy)
+    intercept = r["my"] - float(beta @ np.array([r[f"m_{i}"] for i in range(k)]))
+    r2 = float(beta @ cy) / r["vy"] if r["vy"] else None
+    return {"n": n, "intercept": float(intercept), "coefficients": dict(zip(features, map(float, beta))),
+            "r_squared": r2}
+
+
 def linear_prediction(intercept: float | None, coefficients: dict[str, float]) -> Column:
     """intercept + sum(coefficient * column); NULL when a used value is NULL or not finite."""
     if intercept is None:

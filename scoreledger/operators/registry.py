@@ -267,3 +267,102 @@ def artifact_at(history: DataFrame, model_name: str, t: datetime):
     if not rows:
         return None
     return rows[0]["version"], bytes(rows[0]["model"]) if rows[0]["model"] is not None else None
+
+
+def model_upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge a batch of publications into a current registry table, by name key.
+
+    A known name keeps its id and first spelling and takes the payload of its latest update in the
+    batch (omitted fields become NULL); its version count grows by the number of valid updates. A new
+    name gets the next id, in order of its first update. Models without updates are unchanged.
+    """
+    valid = validate_publications(updates).filter(F.col("refusal").isNull())
+    order = F.struct("published_at", "pub_id")
+    per_key = valid.groupBy("name_key").agg(
+        F.max_by(F.struct(*PAYLOAD, "published_at"), order).alias("latest"),
+        F.min_by("name", order).alias("first_name"),
+        F.min(order).alias("first"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    cols = ["id", "name", *PAYLOAD, "version", "sys_start", "name_key"]
+    matched = per_key.join(current.select("id", "name", "version", "name_key"), "name_key").select(
+        "id", "name", *[F.col(f"latest.{c}").alias(c) for c in PAYLOAD],
+        (F.col("version") + F.col("n")).alias("version"), F.col("latest.published_at").alias("sys_start"), "name_key",
+    )
+    fresh = per_key.join(current.select("name_key"), "name_key", "left_anti").select(
+        "name_key", "latest", "first_name", "n", F.col("first.published_at").alias("_fp"), F.col("first.pub_id").alias("_fi")
+    )
+    last_id = current.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    added = with_positions(fresh, ["_fp", "_fi"], name="id", start=last_id).select(
+        "id", F.col("first_name").alias("name"), *[F.col(f"latest.{c}").alias(c) for c in PAYLOAD],
+        F.col("n").cast("bigint").alias("version"), F.col("latest.published_at").alias("sys_start"), "name_key",
+    )
+    untouched = current.join(per_key.select("name_key"), "name_key", "left_anti").select(*cols)
+    return untouched.unionByName(matched.select(*cols)).unionByName(added.select(*cols))
+
+
+def parameter_rows(history: DataFrame) -> DataFrame:
+    """``model_parameters`` plus ``position``: the 1-based place of a centre coordinate or map entry."""
+    readable = (
+        history.filter(unreadable_reason("model").isNull())
+        .select("id", "version", parse_artifact("model").alias("a"))
+        .select("id", "version", "a.*")
+    )
+    recipe = readable.filter(F.col("kind") == "recipe").select(
+        "id", "version", "kind", F.posexplode(F.map_entries("scale")).alias("p", "e")
+    ).select("id", "version", "kind", F.lit("scale").alias("component"), F.col("e.key").alias("term"),
+             F.col("e.value").alias("value"), (F.col("p") + 1).alias("position"))
+    centres = (
+        readable.filter(F.col("kind") == "kmeans")
+        .select("id", "version", "kind", "features", F.posexplode("centers").alias("ci", "centre"))
+        .select("id", "version", "kind", "features", "ci", F.posexplode("centre").alias("pos", "value"))
+        .select(
+            "id", "version", "kind",
+            F.concat(F.lit("centre_"), (F.col("ci") + 1).cast("string")).alias("component"),
+            F.try_element_at("features", F.col("pos") + 1).alias("term"),
+            "value", (F.col("pos") + 1).alias("position"),
+        )
+    )
+    linear = readable.filter(F.col("kind") == "linear")
+    intercept = linear.select(
+        "id", "version", "kind", F.lit("intercept").alias("component"), F.lit(None).cast("string").alias("term"),
+        F.col("intercept").alias("value"), F.lit(1).alias("position"),
+    )
+    coefficients = linear.select(
+        "id", "version", "kind", F.posexplode(F.map_entries("coefficients")).alias("p", "e")
+    ).select("id", "version", "kind", F.lit("coefficient").alias("component"), F.col("e.key").alias("term"),
+             F.col("e.value").alias("value"), (F.col("p") + 1).alias("position"))
+    return recipe.unionByName(centres).unionByName(intercept).unionByName(coefficients)
+
+
+def pack_parameters(rows: DataFrame) -> DataFrame:
+    """Parameter rows (id, version, kind, component, term, value, position) back into one artifact per
+    model version: UTF-8 JSON bytes of the same shape ``parse_artifact`` reads.
+
+    Groups are model versions, whose size is the parameter count of one model, not data rows.
+    """
+    entry = F.struct("position", "term", "value")
+    g = rows.groupBy("id", "version", "kind").agg(
+        F.sort_array(F.collect_list(F.when(F.col("component") == "scale", entry))).alias("scale"),
+        F.sort_array(F.collect_list(F.when(F.col("component") == "coefficient", entry))).alias("coef"),
+        F.max(F.when(F.col("component") == "intercept", F.col("value"))).alias("intercept"),
+        F.sort_array(F.collect_list(F.when(F.col("component").startswith("centre_"), F.struct(
+            F.expr("CAST(substring(component, 8) AS INT)").alias("c"), "position", "term", "value"))
+        )).alias("cells"),
+    )
+    def as_map(c):
+        return F.map_from_entries(F.transform(c, lambda e: F.struct(e["term"], e["value"])))
+
+    n_centres = F.array_max(F.transform("cells", lambda e: e["c"]))
+    centres = F.transform(
+        F.sequence(F.lit(1), F.coalesce(n_centres, F.lit(0))),
+        lambda i: F.transform(F.filter("cells", lambda e: e["c"] == i), lambda e: e["value"]),
+    )
+    features = F.transform(F.filter("cells", lambda e: e["c"] == 1), lambda e: e["term"])
+    recipe = F.to_json(F.struct(F.col("kind"), as_map(F.col("scale")).alias("scale")))
+    linear = F.to_json(F.struct(F.col("kind"), F.col("intercept"), as_map(F.col("coef")).alias("coefficients")))
+    kmeans = F.to_json(F.struct(F.col("kind"), features.alias("features"), centres.alias("centers")))
+    text = F.when(F.col("kind") == "recipe", recipe).when(F.col("kind") == "linear", linear).when(
+        F.col("kind") == "kmeans", kmeans
+    )
+    return g.select("id", "version", "kind", F.encode(text, "UTF-8").alias("model"))

@@ -146,10 +146,26 @@ def request_row_counts(log: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def request_workload(log: DataFrame) -> DataFrame:
-    """Per model and UTC day: requests by status, rows scored by 'ok' requests and durations."""
+def predictions_by_ids(predictions: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows whose id is in ``ids`` (a semi-join; ids are unique, so it equals an inner join)."""
+    return predictions.join(ids.select("id"), "id", "left_semi")
+
+
+def batch_id_range(predictions: DataFrame, requests: DataFrame, by: str = "log_id") -> DataFrame:
+    """Per request: rows written and the smallest and largest id; NULL bounds for an empty batch."""
+    per = predictions.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("id").alias("earliest_destination_id"),
+        F.max("id").alias("latest_destination_id"),
+    )
+    return requests.select(by).join(per, by, "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
+
+
+def request_workload(log: DataFrame, grain: str = "day") -> DataFrame:
+    """Per model and UTC period (``grain``: hour, day, week, month...): requests by status, rows scored
+    by 'ok' requests and durations. With the default grain the period column is ``day``."""
     closed = F.col("status") != "open"
-    return log.groupBy("model_id", utc_day("started_at").alias("day")).agg(
+    period = utc_day("started_at").alias("day") if grain == "day" else F.date_trunc(grain, "started_at").alias("period")
+    return log.groupBy("model_id", period).agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.count_if(F.col("status") == "open").alias("n_open"),
         F.count_if(F.col("status") == "ok").alias("n_ok"),

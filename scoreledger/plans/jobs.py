@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import platform
+import uuid
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 
@@ -17,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.artifacts import kmeans_artifact, linear_artifact, recipe_artifact
-from ..functions.errors import exception_code, format_error
+from ..functions.errors import DELIMITER, exception_code, format_error
 from ..functions.jsontext import features_json
 from ..functions.keys import account_key, segment_key
 from ..operators import checks, features as feat, kmeans as km, linear as lin, registry as reg
 from ..operators.ordered import with_positions
-from ..sources.tables import DEFAULT_DESTINATION
+from ..sources.tables import DEFAULT_DESTINATION, SCHEMAS
 from .store import LedgerStore
 
 Clock = Callable[[], datetime]
@@ -96,7 +97,91 @@ def current_model(store: LedgerStore, name: str):
     return mid, version, params
 
 
-# ---------------------------------------------------------------------- logged scoring
+# ---------------------------------------------------------------------- predictions and requests
+
+# The prediction table's declared rules: JSON text columns and the width of the string prediction.
+PREDICTION_JSON = ["features", "extra"]
+PREDICTION_COLUMNS = [("string_prediction", False, 50, False)]
+
+
+def destination_table(destination: str) -> str:
+    """Store table that holds a destination's rows: the default prediction table or a named one."""
+    if destination == DEFAULT_DESTINATION:
+        return "predictions"
+    return "dest_" + "".join(ch if ch.isalnum() else "_" for ch in destination)
+
+
+class RefusedBatch(ValueError):
+    """A batch broke a declared rule of its table and was not written."""
+
+
+def prediction_violations(rows: DataFrame, row_id: str) -> DataFrame:
+    """Rule violations of a batch of prediction rows (JSON text columns, declared widths)."""
+    json_bad = checks.check_json(rows, "predictions", row_id, PREDICTION_JSON).select("column_name", "row_id")
+    width_bad = checks.check_columns(rows, "predictions", row_id, PREDICTION_COLUMNS).select("column_name", "row_id")
+    return json_bad.unionByName(width_bad)
+
+
+def prediction_append(store: LedgerStore, rows: DataFrame, order_by: list[str], batch: str,
+                      destination: str = DEFAULT_DESTINATION) -> DataFrame:
+    """Append predictions with consecutive new ids after the destination's largest id.
+
+    ``rows`` may carry numeric and/or string predictions, features, extra and row_key; omitted columns
+    are NULL. The batch is checked first and refused whole when any row breaks a rule. Returns the
+    rows as stored.
+    """
+    for c, t in [("numeric_prediction", "double"), ("string_prediction", "string"), ("features", "string"),
+                 ("extra", "string"), ("row_key", "string")]:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast(t))
+    bad = prediction_violations(rows, order_by[0])
+    if not bad.isEmpty():
+        first = bad.limit(1).collect()[0]
+        raise RefusedBatch(f"batch refused: {first['column_name']} of row {first['row_id']} breaks its rule")
+    table = destination_table(destination)
+    last = store.max_of(table, "id", schema=SCHEMAS["predictions"])
+    ided = with_positions(rows, order_by, name="id", start=last)
+    store.append(table, ided, batch=batch, sort_by="id", schema=SCHEMAS["predictions"])
+    return store.read_appended(table, batch=batch, schema=SCHEMAS["predictions"])
+
+
+def open_requests(store: LedgerStore, requests: DataFrame, order_by: list[str], clock: Clock = utc_now,
+                  batch: str | None = None) -> DataFrame:
+    """Open one request per row of ``requests`` (model_id, optional destination_table): new log ids
+    in ``order_by`` order, the default destination when none is given, one start time. Returns the
+    begin rows written."""
+    if "destination_table" not in requests.columns:
+        requests = requests.withColumn("destination_table", F.lit(None).cast("string"))
+    last = store.max_of("request_begins", "log_id")
+    begins = with_positions(requests, order_by, name="log_id", start=last).select(
+        "log_id", "model_id", F.coalesce("destination_table", F.lit(DEFAULT_DESTINATION)).alias("destination_table"),
+        F.lit(clock()).alias("started_at"),
+    )
+    label = batch or f"open-{uuid.uuid4().hex[:12]}"
+    store.append("request_begins", begins, batch=label)
+    return store.read_appended("request_begins", batch=label)
+
+
+def close_requests(store: LedgerStore, outcomes: DataFrame, clock: Clock = utc_now, batch: str | None = None) -> DataFrame:
+    """Append one end call per outcome (log_id, earliest and latest destination id, errors). All four
+    values are written, NULL included; the latest call of a request wins when the log is read."""
+    for c, t in [("earliest_destination_id", "bigint"), ("latest_destination_id", "bigint"), ("errors", "string")]:
+        if c not in outcomes.columns:
+            outcomes = outcomes.withColumn(c, F.lit(None).cast(t))
+    last = store.max_of("request_ends", "call_id")
+    ends = with_positions(outcomes, ["log_id"], name="call_id", start=last).select(
+        "call_id", "log_id", "earliest_destination_id", "latest_destination_id", F.lit(clock()).alias("ended_at"), "errors"
+    )
+    label = batch or f"close-{uuid.uuid4().hex[:12]}"
+    store.append("request_ends", ends, batch=label)
+    return store.read_appended("request_ends", batch=label)
+
+
+def fail_requests(store: LedgerStore, failures: DataFrame, clock: Clock = utc_now) -> DataFrame:
+    """Close failed requests (log_id, code, message) with no range and the text ``<code>-|-<message>-|-``."""
+    errors = F.concat_ws("", F.col("code"), F.lit(DELIMITER), F.col("message"), F.lit(DELIMITER))
+    return close_requests(store, failures.select("log_id", errors.alias("errors")), clock)
+
 
 def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame], order_by: list[str],
                    clock: Clock = utc_now, destination: str = DEFAULT_DESTINATION) -> DataFrame:
@@ -108,11 +193,7 @@ def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame],
     log_id = store.max_of("request_begins", "log_id") + 1
     store.append_rows("request_begins", [(log_id, model_id, destination, clock())], batch=f"log-{log_id}")
     try:
-        preds = build()
-        last = store.max_of("predictions", "id")
-        ided = with_positions(preds, order_by, name="id", start=last)
-        store.append("predictions", ided, batch=f"log-{log_id}", sort_by="id")
-        written = store.read_appended("predictions", batch=f"log-{log_id}")
+        written = prediction_append(store, build(), order_by, f"log-{log_id}", destination)
         lo, hi = written.agg(F.min("id"), F.max("id")).collect()[0]
         _end(store, log_id, lo, hi, clock(), None)
         return written
@@ -405,5 +486,6 @@ def request_log_table(begins: DataFrame, ends: DataFrame, out_root: str) -> Data
 __all__ = [
     "publish", "publish_models", "current_model", "logged_request", "score_linear",
     "score_cluster", "score_in_batches", "train_linear", "train_cluster", "retrain_by_period",
-    "load_observations", "request_log_table", "normalise_observations", "utc_now",
+    "load_observations", "request_log_table", "normalise_observations", "utc_now", "prediction_append",
+    "open_requests", "close_requests", "fail_requests", "RefusedBatch",
 ]

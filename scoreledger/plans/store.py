@@ -58,20 +58,21 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     # ------------------------------------------------------------------ reads
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Base rows plus every appended part of one table, with the declared schema."""
+        schema = schema or SCHEMAS[name]
         parts = []
         if self.base and self.exists(table_path(self.base, name)):
-            parts.append(self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.base, name)))
+            parts.append(self.spark.read.schema(schema).parquet(table_path(self.base, name)))
         if self.has_parquet(self.table_dir(name)):
             parts.append(
-                self.spark.read.schema(SCHEMAS[name])
+                self.spark.read.schema(schema)
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet")
                 .parquet(self.table_dir(name))
             )
         if not parts:
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return self.spark.createDataFrame([], schema)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -88,9 +89,9 @@ class LedgerStore:
             .option("pathGlobFilter", "*.parquet").parquet(path)
         )
 
-    def max_of(self, name: str, col: str) -> int:
+    def max_of(self, name: str, col: str, schema: str | None = None) -> int:
         """Largest value of an id column over base and appended rows (0 when empty)."""
-        v = self.read(name).agg(F.max(col)).collect()[0][0]
+        v = self.read(name, schema).agg(F.max(col)).collect()[0][0]
         return int(v) if v is not None else 0
 
     # ------------------------------------------------------------------ writes
