@@ -11,21 +11,24 @@ from .requests import covering_pairs, versions_at
 
 
 def request_versions(log: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per request with its version columns (NULL when none was in force)."""
-    return versions_at(log.select("log_id", "model_id", "status", "started_at"), history).select(
-        "log_id", "status", "started_at", "model_id", "version", "pub_id", "key_metric", "key_metric_value"
+    """One row per request with its range and version columns (NULL when no version was in force)."""
+    cols = ["log_id", "model_id", "status", "started_at", "destination_table", "earliest_destination_id",
+            "latest_destination_id"]
+    return versions_at(log.select(*cols), history).select(
+        *cols, "version", "pub_id", "key_metric", "key_metric_value"
     )
 
 
 def decision_audit(log: DataFrame, predictions: DataFrame, history: DataFrame) -> DataFrame:
-    """Per (request, prediction) pair: the prediction, its features, the request and the model version."""
-    slim = log.select("log_id", "destination_table", "earliest_destination_id", "latest_destination_id")
-    pairs = covering_pairs(slim, predictions.select("id", "row_key", "numeric_prediction", "string_prediction", "features"))
+    """Per (request, prediction) pair: the prediction, its features, the request and the model version.
+
+    Version, metric and model name are attached to the requests first (a requests-sized join), so the
+    prediction table is shuffled once, by the range join.
+    """
     names = first_spellings(history).select(F.col("id").alias("model_id"), "name")
-    # Names join the request table (one row per request), so the large pair set is shuffled once.
     reqs = request_versions(log, history).join(names, "model_id", "left")
-    out = pairs.drop("destination_table", "earliest_destination_id", "latest_destination_id").join(reqs, "log_id")
-    return out.select(
+    pairs = covering_pairs(reqs, predictions.select("id", "row_key", "numeric_prediction", "string_prediction", "features"))
+    return pairs.select(
         "id", "row_key", "numeric_prediction", "string_prediction", "features", "log_id", "status",
         "started_at", "model_id", "name", "version", "key_metric", "key_metric_value",
     )
@@ -37,11 +40,8 @@ def subject_predictions(log: DataFrame, predictions: DataFrame, history: DataFra
     mine = predictions.filter(account_key("row_key") == account_key(F.lit(account))).select(
         "id", "row_key", "numeric_prediction", "string_prediction", "features"
     )
-    slim = log.select("log_id", "destination_table", "earliest_destination_id", "latest_destination_id")
-    pairs = covering_pairs(slim, mine.select("id")).select("id", "log_id")
-    reqs = request_versions(log, history).select("log_id", "model_id", "version", "started_at")
-    linked = pairs.join(reqs, "log_id")
-    return mine.join(linked, "id", "left").select(
+    reqs = request_versions(log, history)
+    return covering_pairs(reqs, mine, how="left").select(
         "id", "row_key", "numeric_prediction", "string_prediction", "features", "log_id", "model_id", "version",
         "started_at",
     )

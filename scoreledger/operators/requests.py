@@ -9,13 +9,14 @@ buckets so that neither becomes a nested loop or an all-pairs comparison inside
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.errors import error_code
 from ..functions.keys import utc_day
 from ..sources.tables import DEFAULT_DESTINATION
-from .ordered import top_k_per_group, with_positions
+from ..session import work_dir
+from .ordered import top_k_per_group
 
 END_FIELDS = ["earliest_destination_id", "latest_destination_id", "ended_at", "errors"]
 
@@ -74,13 +75,16 @@ def _ranged(log: DataFrame, destination: str | None) -> DataFrame:
 
 
 def covering_pairs(log: DataFrame, predictions: DataFrame, destination: str = DEFAULT_DESTINATION,
-                   bucket: int = ID_BUCKET) -> DataFrame:
+                   bucket: int = ID_BUCKET, how: str = "inner", keep_bucket: bool = False) -> DataFrame:
     """(request, prediction) pairs where the request's inclusive id range covers the prediction id.
 
     Range join as a bucketed equi-join: each range is clamped to the ids present and exploded into the
     id buckets it touches; each prediction falls in exactly one bucket. The exploded side grows with
     (covered ids / bucket), never with the prediction table, and AQE broadcasts it when it is small.
-    Returns every request column and every prediction column.
+    Request-level columns should be attached to ``log`` before the call, so the large side is
+    shuffled once. With ``how='left'`` uncovered predictions are kept with NULL request columns; with
+    ``keep_bucket`` the bucket column ``_pb`` is kept, so a later grouping by (``_pb``, id) reuses the
+    join's partitioning instead of shuffling again.
     """
     ids = predictions.select("id")
     lo_all = ids.select(F.min("id")).scalar()
@@ -91,7 +95,8 @@ def covering_pairs(log: DataFrame, predictions: DataFrame, destination: str = DE
     reqs = reqs.withColumn("_b", F.explode(F.sequence(F.expr(f"_lo div {bucket}"), F.expr(f"_hi div {bucket}"))))
     preds = predictions.withColumn("_pb", F.expr(f"id div {bucket}"))
     cond = (preds["_pb"] == reqs["_b"]) & (preds["id"] >= reqs["_lo"]) & (preds["id"] <= reqs["_hi"])
-    return preds.join(reqs, cond).drop("_b", "_pb", "_lo", "_hi")
+    out = preds.join(reqs, cond, how).drop("_b", "_lo", "_hi")
+    return out if keep_bucket else out.drop("_pb")
 
 
 def versions_at(log: DataFrame, history: DataFrame, ts: str = "started_at") -> DataFrame:
@@ -266,28 +271,68 @@ def overlapping_ranges(log: DataFrame) -> DataFrame:
 
 
 def orphan_predictions(log: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Predictions in no 'ok' request's range, flagged when a request of another status covers them."""
-    slim = log.select("log_id", "status", "destination_table", "earliest_destination_id", "latest_destination_id")
-    pairs = covering_pairs(slim, predictions.select("id"))
-    cover = pairs.groupBy("id").agg(
-        F.max((F.col("status") == "ok").cast("int")).alias("_ok"),
-        F.max((F.col("status") != "ok").cast("int")).alias("_other"),
+    """Predictions in no 'ok' request's range, flagged when a request of another status covers them.
+
+    One left range join; the per-prediction flags group on (bucket, id), which the join's partitioning
+    already provides, so the prediction table is shuffled once.
+    """
+    slim = log.select("status", "destination_table", "earliest_destination_id", "latest_destination_id")
+    pairs = covering_pairs(slim, predictions.select("id", "row_key"), how="left", keep_bucket=True)
+    flags = pairs.groupBy("_pb", "id", "row_key").agg(
+        F.max(F.coalesce((F.col("status") == "ok").cast("int"), F.lit(0))).alias("_ok"),
+        F.max(F.coalesce((F.col("status") != "ok").cast("int"), F.lit(0))).alias("_other"),
     )
-    out = predictions.select("id", "row_key").join(cover, "id", "left")
-    return out.filter(F.coalesce(F.col("_ok"), F.lit(0)) == 0).select(
-        "id", "row_key", (F.coalesce(F.col("_other"), F.lit(0)) == 1).alias("covered_by_other")
+    return flags.filter(F.col("_ok") == 0).select("id", "row_key", (F.col("_other") == 1).alias("covered_by_other"))
+
+
+_GAP_SCHEMA = "kind STRING, part INT, a BIGINT, b BIGINT"
+
+
+def _scan_gaps(batches):
+    """Runs of missing ids inside one range partition of sorted ids, plus the partition's bounds."""
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    first = last = None
+    for pdf in batches:
+        ids = pdf["id"].to_numpy(dtype="int64")
+        if ids.size == 0:
+            continue
+        if first is None:
+            first = int(ids[0])
+        run = ids if last is None else np.concatenate([[last], ids])
+        at = np.nonzero(np.diff(run) > 1)[0]
+        if at.size:
+            yield pd.DataFrame({"kind": "gap", "part": part, "a": run[at] + 1, "b": run[at + 1] - 1})
+        last = int(run[-1])
+    if first is not None:
+        yield pd.DataFrame({"kind": ["bounds"], "part": [part], "a": [first], "b": [last]})
+
+
+def id_gaps(predictions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Runs of missing ids between neighbouring stored ids.
+
+    Ids are range-partitioned and sorted (equal ids land together), each partition is scanned in
+    order for local gaps and reports its first and last id; only that small output is checkpointed,
+    so local gaps and bounds come from one pass. Gaps across partitions come from the bounds table,
+    which has one row per partition.
+    """
+    spark = predictions.sparkSession
+    work_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ids = predictions.select("id").filter(F.col("id").isNotNull())
+    scanned = ids.repartitionByRange(n, "id").sortWithinPartitions("id").mapInPandas(_scan_gaps, _GAP_SCHEMA)
+    pinned = scanned.checkpoint(eager=True)
+    local = pinned.filter(F.col("kind") == "gap").select(F.col("a").alias("gap_start"), F.col("b").alias("gap_end"))
+    bounds = pinned.filter(F.col("kind") == "bounds")
+    w = Window.orderBy("a")
+    across = bounds.select((F.lag("b").over(w) + 1).alias("gap_start"), (F.col("a") - 1).alias("gap_end")).filter(
+        F.col("gap_start") <= F.col("gap_end")
     )
-
-
-def id_gaps(predictions: DataFrame) -> DataFrame:
-    """Runs of missing ids between neighbouring stored ids, found without a single-partition window."""
-    ids = predictions.select("id").filter(F.col("id").isNotNull()).distinct()
-    ranked = with_positions(ids, ["id"], name="pos")
-    nxt = ranked.select((F.col("pos") - 1).alias("pos"), F.col("id").alias("q"))
-    pairs = ranked.join(nxt, "pos").filter(F.col("q") > F.col("id") + 1)
-    return pairs.select(
-        (F.col("id") + 1).alias("gap_start"), (F.col("q") - 1).alias("gap_end"),
-        (F.col("q") - F.col("id") - 1).alias("n_missing"),
+    return local.unionByName(across).select(
+        "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("n_missing")
     )
 
 

@@ -233,11 +233,9 @@ def subject_predictions(spark, root, account: str = SUBJECT_ACCOUNT):
 
 
 def prediction_drift(spark, root):
-    pairs, log = _pairs(spark, root, ["numeric_prediction"])
-    versions = rq.versions_at(log.select("log_id", "model_id", "started_at"), _history(spark, root)).select(
-        "log_id", "version"
-    )
-    return monitor.prediction_drift(pairs.join(versions, "log_id"))
+    reqs = audit.request_versions(_log(spark, root), _history(spark, root))
+    pairs = rq.covering_pairs(reqs, _t(spark, root, "predictions").select("id", "numeric_prediction"))
+    return monitor.prediction_drift(pairs)
 
 
 def feature_drift(spark, root):

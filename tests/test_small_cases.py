@@ -271,3 +271,15 @@ def test_rules(spark):
     assert got == [(1, 2), (2, 2), (3, 1), (3, 3), (5, 1), (5, 3)]
     s = {r["suite"]: r for r in checks.check_summary(rules, {"t": df}, v).collect()}
     assert (s[None]["n_checks"], s[None]["n_failed"], s[None]["n_errored"], s[None]["n_violations"]) == (5, 4, 1, 6)
+
+
+def test_id_gaps_matches_brute_force_across_partitions(spark):
+    import random
+
+    rnd = random.Random(3)
+    ids = sorted({rnd.randint(1, 3000) for _ in range(900)})
+    rows = [(i,) for i in ids] + [(ids[5],), (ids[6],), (None,)]
+    df = spark.createDataFrame(rows, "id long")
+    got = sorted(tuple(r) for r in requests.id_gaps(df, partitions=7).collect())
+    want = [(p + 1, q - 1, q - p - 1) for p, q in zip(ids, ids[1:]) if q > p + 1]
+    assert got == want
