@@ -19,7 +19,7 @@ from ..functions.errors import exception_code, format_error
 from ..functions.jsontext import features_json
 from ..operators import features as feat, linear as lin
 from ..operators.ordered import with_positions
-from ..operators.requests import request_log
+from ..operators.requests import covering_pairs, request_log
 from ..plans.jobs import Clock, current_model, utc_now
 from ..plans.store import LedgerStore
 from ..sources.tables import DEFAULT_DESTINATION
@@ -108,10 +108,15 @@ def score_stream(stream: DataFrame, store: LedgerStore, checkpoint: str, name: s
 
 
 def stream_predictions(store: LedgerStore) -> DataFrame:
-    """Predictions written by the stream whose request ended without error."""
-    log = request_log(store.read("request_begins"), store.read("request_ends"))
-    ok = log.filter(F.col("status") == "ok")
+    """Predictions written by the stream whose request ended without error.
+
+    Only the stream's own requests (those in its attempts table) are considered, and rows are tied
+    to them with the bucketed range join.
+    """
+    own = store.read_appended(ATTEMPTS, schema=ATTEMPTS_SCHEMA).select("log_id")
+    log = request_log(store.read_appended("request_begins"), store.read_appended("request_ends"))
+    ok = log.join(own, "log_id", "left_semi").filter(F.col("status") == "ok").select(
+        "destination_table", "earliest_destination_id", "latest_destination_id"
+    )
     preds = store.read_appended("predictions")
-    cond = (preds["id"] >= ok["earliest_destination_id"]) & (preds["id"] <= ok["latest_destination_id"])
-    # Attempts are few (one per micro-batch); their ranges are broadcast.
-    return preds.join(F.broadcast(ok.select("earliest_destination_id", "latest_destination_id")), cond, "left_semi")
+    return covering_pairs(ok, preds).select(*preds.columns)
