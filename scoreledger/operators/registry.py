@@ -366,3 +366,38 @@ def pack_parameters(rows: DataFrame) -> DataFrame:
         F.col("kind") == "kmeans", kmeans
     )
     return g.select("id", "version", "kind", F.encode(text, "UTF-8").alias("model"))
+
+
+def version_parameter_changes(history: DataFrame) -> DataFrame:
+    """Per model version, the parameters that differ from the model's previous readable version.
+
+    Each readable version is paired with the one before it (over readable versions only); parameters
+    are matched on (component, term). A parameter present on one side only shows a NULL on the other.
+    Both inputs are parameter tables (a few rows per version), never data rows.
+    """
+    rows = parameter_rows(history).select("id", "version", "kind", "component", "term", "value")
+    versions = rows.select("id", "version").distinct()
+    w = Window.partitionBy("id").orderBy("version")
+    pairs = versions.withColumn("previous_version", F.lag("version").over(w)).filter(
+        F.col("previous_version").isNotNull()
+    )
+    cur = rows.join(pairs, ["id", "version"]).select("id", "version", "previous_version", "component", "term", "value")
+    prev = rows.select(
+        F.col("id").alias("p_id"), F.col("version").alias("p_prev"), F.col("component").alias("p_component"),
+        F.col("term").alias("p_term"), F.col("value").alias("previous_value"),
+    ).join(pairs.select(F.col("id").alias("p_id"), F.col("previous_version").alias("p_prev"),
+                        F.col("version").alias("p_version")), ["p_id", "p_prev"])
+    cond = (
+        (F.col("id") == F.col("p_id")) & (F.col("version") == F.col("p_version"))
+        & F.col("component").eqNullSafe(F.col("p_component")) & F.col("term").eqNullSafe(F.col("p_term"))
+    )
+    both = cur.join(prev, cond, "full_outer").select(
+        F.coalesce("id", "p_id").alias("id"), F.coalesce("version", "p_version").alias("version"),
+        F.coalesce("previous_version", "p_prev").alias("previous_version"),
+        F.coalesce("component", "p_component").alias("component"),
+        F.when(F.col("component").isNotNull(), F.col("term")).otherwise(F.col("p_term")).alias("term"),
+        "previous_value", "value",
+    )
+    return both.filter(~F.col("previous_value").eqNullSafe(F.col("value"))).withColumn(
+        "change", F.col("value") - F.col("previous_value")
+    )

@@ -573,3 +573,8 @@ def unmatched_end_calls(spark, root):
     return rq.unmatched_end_calls(_t(spark, root, "request_begins"), _t(spark, root, "request_ends")).select(
         "call_id", "log_id", "ended_at", "errors"
     )
+
+
+def version_parameter_changes(spark, root):
+    """Parameters that changed between consecutive readable versions of each model."""
+    return reg.version_parameter_changes(_history(spark, root))

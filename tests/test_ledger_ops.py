@@ -105,3 +105,27 @@ def test_batch_id_range_and_lookup_by_ids(spark):
     assert got == {7: (2, 1, 2), 8: (1, 5, 5), 9: (0, None, None)}
     ids = spark.createDataFrame([(2,), (5,), (6,)], "id long")
     assert sorted(r["id"] for r in requests.predictions_by_ids(preds, ids).collect()) == [2, 5]
+
+
+def test_parameter_changes_rebuild_each_version(spark, root):
+    h = registry.model_history(read_table(spark, root, "model_publications"))
+    rows = registry.parameter_rows(h).select("id", "version", "component", "term", "value").collect()
+    params = {}
+    for r in rows:
+        params.setdefault((r["id"], r["version"]), {})[(r["component"], r["term"])] = r["value"]
+    changes = registry.version_parameter_changes(h).collect()
+    by_version = {}
+    for c in changes:
+        by_version.setdefault((c["id"], c["version"], c["previous_version"]), []).append(c)
+    readable = sorted(params)
+    for (mid, v), (pid, pv) in zip(readable[1:], readable[:-1]):
+        if mid != pid:
+            continue
+        rebuilt = dict(params[(mid, pv)])
+        for c in by_version.get((mid, v, pv), []):
+            if c["value"] is None:
+                rebuilt.pop((c["component"], c["term"]), None)
+            else:
+                rebuilt[(c["component"], c["term"])] = c["value"]
+        assert rebuilt == params[(mid, v)], (mid, v)
+    assert changes
