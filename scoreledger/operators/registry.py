@@ -54,16 +54,56 @@ def refused_publications(pubs: DataFrame) -> DataFrame:
     return validate_publications(pubs).filter(F.col("refusal").isNotNull())
 
 
-def model_history(pubs: DataFrame) -> DataFrame:
-    """Every valid version: id, version, pub_id, name, payload, sys_start, sys_end (+ name_key)."""
-    valid = validate_publications(pubs).filter(F.col("refusal").isNull()).drop("refusal")
-    # Versions per name key. The feed is small next to the traffic tables; one key per task is fine.
+# Largest group (publications of one model, or number of models) that one task may order on its own.
+WINDOW_ROWS_LIMIT = 2_000_000
+
+
+def _versions_by_window(valid: DataFrame) -> DataFrame:
     w = Window.partitionBy("name_key").orderBy("published_at", "pub_id")
-    versions = valid.withColumn("version", F.row_number().over(w).cast("bigint")).withColumn(
+    return valid.withColumn("version", F.row_number().over(w).cast("bigint")).withColumn(
         "sys_end", F.lead("published_at").over(w)
     )
+
+
+def _versions_by_position(valid: DataFrame) -> DataFrame:
+    """Versions without a per-model task: one global numbering in (name key, published_at, pub_id)
+    order; a version is the position minus its name key's first position (a partial aggregation),
+    and the next stamp comes from an equi-join on position + 1, whose keys are unique."""
+    ranked = with_positions(valid, ["name_key", "published_at", "pub_id"], name="_pos")
+    starts = ranked.groupBy("name_key").agg(F.min("_pos").alias("_first"))
+    following = ranked.select(
+        (F.col("_pos") - 1).alias("_pos"), F.col("name_key").alias("_next_key"),
+        F.col("published_at").alias("_next_at"),
+    )
+    return (
+        ranked.join(starts, "name_key")
+        .join(following, "_pos", "left")
+        .withColumn("version", (F.col("_pos") - F.col("_first") + 1).cast("bigint"))
+        .withColumn("sys_end", F.when(F.col("_next_key") == F.col("name_key"), F.col("_next_at")))
+        .drop("_pos", "_first", "_next_key", "_next_at")
+    )
+
+
+def model_history(pubs: DataFrame, window_rows_limit: int = WINDOW_ROWS_LIMIT) -> DataFrame:
+    """Every valid version: id, version, pub_id, name, payload, sys_start, sys_end (+ name_key).
+
+    One aggregation first measures the feed: the number of models and the largest model's number of
+    publications. Within ``window_rows_limit`` (a checked bound) versions come from a window per model
+    and ids from a window over the list of models; beyond it both come from ``with_positions``, so no
+    task ever holds more than its share of the feed.
+    """
+    valid = validate_publications(pubs).filter(F.col("refusal").isNull()).drop("refusal")
+    sizes = valid.groupBy("name_key").agg(F.count(F.lit(1)).alias("n")).agg(
+        F.count(F.lit(1)).alias("models"), F.max("n").alias("largest")
+    ).collect()[0]
+    small_groups = (sizes["largest"] or 0) <= window_rows_limit
+    few_models = (sizes["models"] or 0) <= window_rows_limit
+    versions = _versions_by_window(valid) if small_groups else _versions_by_position(valid)
     firsts = versions.filter(F.col("version") == 1).select("name_key", "published_at", "pub_id")
-    ids = with_positions(firsts, ["published_at", "pub_id"], name="id").select("name_key", "id")
+    if few_models:
+        ids = firsts.select("name_key", F.row_number().over(Window.orderBy("published_at", "pub_id")).cast("bigint").alias("id"))
+    else:
+        ids = with_positions(firsts, ["published_at", "pub_id"], name="id").select("name_key", "id")
     return versions.join(ids, "name_key").select(
         "id",
         "version",

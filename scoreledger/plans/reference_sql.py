@@ -194,11 +194,15 @@ refused AS (
   SELECT lower(rtrim(name)) AS name_key, count(*) AS n FROM model_publications
   WHERE name IS NOT NULL AND NOT ({VALID_PUBLICATION}) GROUP BY 1
 )
-SELECT h.id, arg_min(h.name, h.version) AS name, count(*) AS versions, count(DISTINCT h.name) AS spellings,
+SELECT h.id, max(f.first_name) AS name, count(*) AS versions, count(DISTINCT h.name) AS spellings,
   min(h.sys_start) AS first_published, max(h.sys_start) AS last_published,
-  arg_max(h.key_metric, h.version) AS key_metric, arg_max(h.key_metric_value, h.version) AS key_metric_value,
+  max(l.key_metric) AS key_metric, max(l.key_metric_value) AS key_metric_value,
   CAST(coalesce(max(r.n), 0) AS BIGINT) AS n_invalid
-FROM history h LEFT JOIN refused r USING (name_key)
+FROM history h
+JOIN first_names f USING (id)
+JOIN (SELECT id, key_metric, key_metric_value FROM history h2
+      WHERE version = (SELECT max(version) FROM history h3 WHERE h3.id = h2.id)) l USING (id)
+LEFT JOIN refused r ON r.name_key = h.name_key
 GROUP BY h.id"""
 
 NAME_VARIANTS = _with(HISTORY_CTES) + """,

@@ -283,3 +283,10 @@ def test_id_gaps_matches_brute_force_across_partitions(spark):
     got = sorted(tuple(r) for r in requests.id_gaps(df, partitions=7).collect())
     want = [(p + 1, q - 1, q - p - 1) for p, q in zip(ids, ids[1:]) if q > p + 1]
     assert got == want
+
+
+def test_history_is_the_same_on_both_plans(publications):
+    cols = ["id", "version", "pub_id", "sys_start", "sys_end"]
+    small = sorted(tuple(r) for r in registry.model_history(publications).select(*cols).collect())
+    large = sorted(tuple(r) for r in registry.model_history(publications, window_rows_limit=0).select(*cols).collect())
+    assert small == large
