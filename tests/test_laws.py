@@ -165,3 +165,64 @@ def test_publish_refuses_out_of_order_stamp(spark, root, tmp_path):
         jobs.publish(store, [{"name": "spend_forecast", "model": b"{}"}], clock=_clock(datetime(2025, 1, 1)))
     h = registry.model_history(store.read("model_publications"))
     assert h.count() == registry.model_history(read_table(spark, root, "model_publications")).count()
+
+
+def _feed_in_parts(spark, df, folder, order_col, parts=3, descending=True):
+    """Write a table as several files, newest rows first, to arrive out of order."""
+    ordered = df.orderBy(F.col(order_col).desc() if descending else F.col(order_col))
+    rows = ordered.collect()
+    size = (len(rows) + parts - 1) // parts
+    for i in range(parts):
+        chunk = rows[i * size:(i + 1) * size]
+        if chunk:
+            spark.createDataFrame(chunk, df.schema).coalesce(1).write.parquet(f"{folder}/part={i}")
+
+
+def test_publication_stream_out_of_order_equals_batch_registry(spark, root, tmp_path):
+    from scoreledger.sources.streams import read_stream
+    from scoreledger.streaming.ledger_streams import publication_stream, read_registry
+
+    pubs = read_table(spark, root, "model_publications")
+    src = tmp_path / "src"
+    _feed_in_parts(spark, pubs, str(src / "model_publications.parquet"), "published_at")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    publication_stream(read_stream(spark, str(src), "model_publications"), out, ck)
+    publication_stream(read_stream(spark, str(src), "model_publications"), out, ck)
+    cols = ["id", "name", "version", "sys_start", "key_metric_value"]
+    got = sorted(tuple(r) for r in read_registry(spark, out).select(*cols).collect())
+    want = sorted(tuple(r) for r in registry.current_registry(registry.model_history(pubs)).select(*cols).collect())
+    assert got == want
+
+
+def test_workload_stream_counts_late_begins(spark, root, tmp_path):
+    from scoreledger.sources.streams import read_stream
+    from scoreledger.streaming.ledger_streams import read_request_workload, request_workload_stream
+
+    begins = read_table(spark, root, "request_begins")
+    src = tmp_path / "src"
+    _feed_in_parts(spark, begins, str(src / "request_begins.parquet"), "started_at", parts=4)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    request_workload_stream(read_stream(spark, str(src), "request_begins"), out, ck)
+    got = {(r["model_id"], r["window_start"]): r["n_requests"] for r in read_request_workload(spark, out).collect()}
+    want = {
+        (r["model_id"], r["h"]): r["n"]
+        for r in begins.groupBy("model_id", F.date_trunc("hour", "started_at").alias("h")).count()
+        .withColumnRenamed("count", "n").collect()
+    }
+    assert got == want
+
+
+def test_request_log_stream_equals_batch_log(spark, root, tmp_path):
+    from scoreledger.operators.requests import request_log
+    from scoreledger.sources.streams import read_stream
+    from scoreledger.streaming.ledger_streams import read_request_log, request_log_stream
+
+    b, e = read_table(spark, root, "request_begins"), read_table(spark, root, "request_ends")
+    src = tmp_path / "src"
+    _feed_in_parts(spark, b, str(src / "request_begins.parquet"), "started_at", parts=2, descending=False)
+    _feed_in_parts(spark, e, str(src / "request_ends.parquet"), "ended_at", parts=3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    request_log_stream(read_stream(spark, str(src), "request_begins"), read_stream(spark, str(src), "request_ends"), out, ck)
+    got = read_request_log(spark, out)
+    want = request_log(b, e).select(*got.columns)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
