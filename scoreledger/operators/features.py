@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from ..functions.keys import finite, null_if_not_finite
+from ..functions.jsontext import features_json
+from ..functions.keys import finite
 from .ordered import with_positions
 
 # The account features the models use, in table order.
@@ -84,12 +85,6 @@ def finite_rows(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def features_to_json(df: DataFrame, cols: list[str], keep: list[str] | None = None, name: str = "features") -> DataFrame:
-    from ..functions.jsontext import features_json
-
+    """One JSON object per row with every named feature; NULL, NaN and infinities become null."""
     return df.select(*(keep or []), features_json(cols).alias(name))
 
-
-__all__ = [
-    "ACCOUNT_FEATURES", "distinct_rows", "train_test_split", "with_split", "split_counts", "select_features",
-    "scale_fit", "recipe_apply", "finite_rows", "features_to_json", "all_finite", "null_if_not_finite",
-]

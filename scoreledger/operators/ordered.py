@@ -22,6 +22,27 @@ from ..session import work_dir
 
 _LOW_BITS = 33
 
+# Range partitions are sized from the optimizer's estimate of the input: about this many bytes each,
+# never fewer than the session's shuffle partitions and never more than the cap.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_RANGE_PARTITIONS = 50_000
+
+
+def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Number of range partitions for ``df``: its estimated size over ``target_bytes``.
+
+    Adaptive execution can merge small shuffle partitions but cannot split a range partition, so the
+    count must grow with the data; the estimate comes from the optimized plan, without running it.
+    """
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        size = 0
+    wanted = -(-size // target_bytes)
+    return int(max(base, min(wanted, MAX_RANGE_PARTITIONS)))
+
 
 def with_positions(
     df: DataFrame,
@@ -38,7 +59,7 @@ def with_positions(
     """
     spark = df.sparkSession
     work_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = partitions or range_partitions(df)
     ordered = df.repartitionByRange(n_parts, *order_by).sortWithinPartitions(*order_by)
     pinned = ordered.checkpoint(eager=True)
     tagged = pinned.withColumn("_mid", F.monotonically_increasing_id()).select(

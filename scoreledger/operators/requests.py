@@ -16,7 +16,7 @@ from ..functions.errors import error_code
 from ..functions.keys import utc_day
 from ..sources.tables import DEFAULT_DESTINATION
 from ..session import work_dir
-from .ordered import top_k_per_group
+from .ordered import range_partitions, top_k_per_group
 
 END_FIELDS = ["earliest_destination_id", "latest_destination_id", "ended_at", "errors"]
 
@@ -321,8 +321,8 @@ def id_gaps(predictions: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     spark = predictions.sparkSession
     work_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = predictions.select("id").filter(F.col("id").isNotNull())
+    n = partitions or range_partitions(ids)
     scanned = ids.repartitionByRange(n, "id").sortWithinPartitions("id").mapInPandas(_scan_gaps, _GAP_SCHEMA)
     pinned = scanned.checkpoint(eager=True)
     local = pinned.filter(F.col("kind") == "gap").select(F.col("a").alias("gap_start"), F.col("b").alias("gap_end"))
