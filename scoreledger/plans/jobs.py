@@ -52,14 +52,15 @@ def publish(store: LedgerStore, rows: list[dict], clock: Clock = utc_now) -> lis
     version order the same.
     """
     stamp = clock()
+    spark = store.spark
     history = reg.model_history(store.read("model_publications"))
-    for r in rows:
-        latest = (
-            history.filter(F.col("name_key") == reg.name_key(F.lit(r["name"])))
-            .agg(F.max("sys_start")).collect()[0][0]
-        )
-        if latest is not None and stamp < latest:
-            raise ValueError(f"publication of {r['name']!r} at {stamp} is older than version at {latest}")
+    latest = history.groupBy("name_key").agg(F.max("sys_start").alias("latest"))
+    asked = spark.createDataFrame([(r["name"],) for r in rows], "name STRING").withColumn(
+        "name_key", reg.name_key("name")
+    )
+    for r in asked.join(latest, "name_key").collect():
+        if stamp < r["latest"]:
+            raise ValueError(f"publication of {r['name']!r} at {stamp} is older than version at {r['latest']}")
     first = store.max_of("model_publications", "pub_id") + 1
     out = []
     for i, r in enumerate(rows):
