@@ -628,6 +628,34 @@ SELECT DISTINCT call_id, log_id, ended_at, errors FROM request_ends
 WHERE log_id IS NOT NULL AND log_id NOT IN (SELECT log_id FROM request_begins WHERE log_id IS NOT NULL)"""
 
 
+def _lloyd_sql(rounds: int = 10, k: int = 3) -> str:
+    """Lloyd's rounds from the stored centres, unrolled: a converged assignment repeats itself, so the
+    tenth assignment is the answer whether or not the rounds stopped earlier."""
+    finite = " AND ".join(_finite(c) for c in FEATURES)
+    ctes = [f"f AS (SELECT * FROM scaled WHERE {finite})"]
+    start = " UNION ALL ".join(
+        f"SELECT {i + 1} AS k, " + ", ".join(f"{_centre(i, j)} AS x{j}" for j in range(len(FEATURES)))
+        for i in range(k)
+    )
+    ctes.append(f"c0 AS ({start})")
+    dist = " + ".join(f"(f.{c} - c.x{j}) * (f.{c} - c.x{j})" for j, c in enumerate(FEATURES))
+    for r in range(1, rounds + 1):
+        ctes.append(
+            f"a{r} AS (SELECT obs_id, k FROM (SELECT f.obs_id, c.k, row_number() OVER "
+            f"(PARTITION BY f.obs_id ORDER BY {dist}, c.k) AS rn FROM f, c{r - 1} c) WHERE rn = 1)"
+        )
+        means = ", ".join(f"avg(f.{c}) AS x{j}" for j, c in enumerate(FEATURES))
+        moved = ", ".join(f"coalesce(m.x{j}, p.x{j}) AS x{j}" for j in range(len(FEATURES)))
+        ctes.append(
+            f"c{r} AS (SELECT p.k, {moved} FROM c{r - 1} p LEFT JOIN "
+            f"(SELECT a.k, {means} FROM a{r} a JOIN f USING (obs_id) GROUP BY a.k) m USING (k))"
+        )
+    return ",\n".join(ctes) + f"\nSELECT obs_id, CAST(k AS INTEGER) AS cluster FROM a{rounds}"
+
+
+KMEANS_REFIT = _with(HISTORY_CTES, REGISTRY_CTE, SCALED_CTE) + "," + _lloyd_sql()
+
+
 _QUERIES = {
     "model_history": MODEL_HISTORY,
     "publish_models": PUBLISH_MODELS,
@@ -677,6 +705,7 @@ _QUERIES = {
     "features_to_json": FEATURES_TO_JSON,
     "kmeans_assign": KMEANS_ASSIGN,
     "kmeans_metrics": KMEANS_METRICS,
+    "kmeans_refit": KMEANS_REFIT,
     "linear_fit": LINEAR_FIT,
     "linear_predict": LINEAR_PREDICT,
     "linear_metrics": LINEAR_METRICS,

@@ -226,3 +226,30 @@ def test_request_log_stream_equals_batch_log(spark, root, tmp_path):
     got = read_request_log(spark, out)
     want = request_log(b, e).select(*got.columns)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_approximate_distinct_accounts_within_five_percent(spark, root):
+    from scoreledger.functions.keys import account_key, utc_day
+
+    approx = {(r["model_id"], r["day"]): r["n_accounts"] for r in reports.approx_distinct_accounts(spark, root).collect()}
+    pairs = reports.request_predictions(spark, root)
+    exact = {
+        (r["model_id"], r["day"]): r["n"]
+        for r in pairs.groupBy("model_id", utc_day("started_at").alias("day"))
+        .agg(F.count_distinct(account_key("row_key")).alias("n")).collect()
+    }
+    assert approx.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n, (k, approx[k], n)
+
+
+def test_approximate_quantiles_within_rank_error(spark, root):
+    obs = features.distinct_rows(read_table(spark, root, "observations"))
+    out = reports.approx_feature_quantiles(spark, root).collect()
+    assert len(out) == 12
+    for r in out:
+        col = F.col(r["feature"])
+        vals = obs.filter(col.isNotNull() & ~F.isnan(col))
+        n = vals.count()
+        at_or_below = vals.filter(col <= r["value"]).count()
+        assert abs(at_or_below - r["q"] * n) <= 0.01 * n + 1, (r["feature"], r["q"])
