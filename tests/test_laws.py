@@ -252,4 +252,4 @@ def test_approximate_quantiles_within_rank_error(spark, root):
         vals = obs.filter(col.isNotNull() & ~F.isnan(col))
         n = vals.count()
         at_or_below = vals.filter(col <= r["value"]).count()
-        assert abs(at_or_below - r["q"] * n) <= 0.01 * n + 1, (r["feature"], r["q"])
+        assert abs(at_or_below - r["q"] * n) <= 0.01 * n, (r["feature"], r["q"])
