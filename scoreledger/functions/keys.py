@@ -38,3 +38,12 @@ def finite(c) -> Column:
 def null_if_not_finite(c) -> Column:
     c = _col(c)
     return F.when(finite(c), c)
+
+
+def ntz(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a naive datetime, read as UTC wall-clock time.
+
+    ``F.lit(datetime)`` would convert through the driver process's local time zone; going through
+    text keeps the wall-clock value whatever that zone is.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

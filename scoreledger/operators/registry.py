@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.artifacts import parse_artifact, unreadable_reason
 from ..functions.jsontext import is_strict_json
-from ..functions.keys import name_key
+from ..functions.keys import name_key, ntz
 from .ordered import with_positions
 
 # Declared widths of the registry table.
@@ -137,7 +137,7 @@ def first_spellings(history: DataFrame) -> DataFrame:
 
 
 def in_force_at(t) -> "F.Column":
-    t = F.lit(t) if isinstance(t, datetime) else t
+    t = ntz(t) if isinstance(t, datetime) else t
     return (F.col("sys_start") <= t) & (F.col("sys_end").isNull() | (F.col("sys_end") > t))
 
 
@@ -165,13 +165,13 @@ def versions_in_period(history: DataFrame, a: datetime, b: datetime, mode: str =
     """
     start, end = F.col("sys_start"), F.col("sys_end")
     nonzero = end.isNull() | (end != start)
-    ends_after_a = end.isNull() | (end > F.lit(a))
+    ends_after_a = end.isNull() | (end > ntz(a))
     if mode == "from_to":
-        cond = (start < F.lit(b)) & ends_after_a
+        cond = (start < ntz(b)) & ends_after_a
     elif mode == "between":
-        cond = (start <= F.lit(b)) & ends_after_a
+        cond = (start <= ntz(b)) & ends_after_a
     elif mode == "contained":
-        cond = (start >= F.lit(a)) & end.isNotNull() & (end <= F.lit(b))
+        cond = (start >= ntz(a)) & end.isNotNull() & (end <= ntz(b))
     else:
         raise ValueError(f"unknown period mode: {mode}")
     return history.filter(nonzero & cond).select("id", "version", "pub_id", "sys_start", "sys_end")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.artifacts import kmeans_artifact, linear_artifact, recipe_artifact
 from ..functions.errors import DELIMITER, exception_code, format_error
 from ..functions.jsontext import features_json
-from ..functions.keys import account_key, segment_key
+from ..functions.keys import account_key, ntz, segment_key
 from ..operators import checks, features as feat, kmeans as km, linear as lin, registry as reg
 from ..operators.ordered import with_positions
 from ..sources.tables import DEFAULT_DESTINATION, SCHEMAS
@@ -156,7 +156,7 @@ def open_requests(store: LedgerStore, requests: DataFrame, order_by: list[str],
     last = store.max_of("request_begins", "log_id")
     begins = with_positions(requests, order_by, name="log_id", start=last).select(
         "log_id", "model_id", F.coalesce("destination_table", F.lit(DEFAULT_DESTINATION)).alias("destination_table"),
-        F.lit(clock()).alias("started_at"),
+        ntz(clock()).alias("started_at"),
     )
     label = batch or f"open-{uuid.uuid4().hex[:12]}"
     store.append("request_begins", begins, batch=label)
@@ -171,7 +171,7 @@ def close_requests(store: LedgerStore, outcomes: DataFrame, clock: Clock = utc_n
             outcomes = outcomes.withColumn(c, F.lit(None).cast(t))
     last = store.max_of("request_ends", "call_id")
     ends = with_positions(outcomes, ["log_id"], name="call_id", start=last).select(
-        "call_id", "log_id", "earliest_destination_id", "latest_destination_id", F.lit(clock()).alias("ended_at"), "errors"
+        "call_id", "log_id", "earliest_destination_id", "latest_destination_id", ntz(clock()).alias("ended_at"), "errors"
     )
     label = batch or f"close-{uuid.uuid4().hex[:12]}"
     store.append("request_ends", ends, batch=label)
@@ -313,7 +313,7 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
     )
     begins = summary.select(
         (F.col("batch") + F.lit(last_log)).alias("log_id"), F.lit(mid).alias("model_id"),
-        F.lit(DEFAULT_DESTINATION).alias("destination_table"), F.lit(started).alias("started_at"),
+        F.lit(DEFAULT_DESTINATION).alias("destination_table"), ntz(started).alias("started_at"),
     )
     store.append("request_begins", begins, batch=tag)
     store.append("predictions", scored, batch=tag, sort_by="id")
@@ -325,7 +325,7 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
     ends = done.select(
         (F.col("batch") + F.lit(last_call)).alias("call_id"), (F.col("batch") + F.lit(last_log)).alias("log_id"),
         F.col("lo").alias("earliest_destination_id"), F.col("hi").alias("latest_destination_id"),
-        F.lit(ended).alias("ended_at"), F.lit(None).cast("string").alias("errors"),
+        ntz(ended).alias("ended_at"), F.lit(None).cast("string").alias("errors"),
     )
     store.append("request_ends", ends, batch=tag)
     return summary
