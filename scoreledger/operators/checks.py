@@ -47,14 +47,14 @@ def check_foreign_key(child: DataFrame, child_name: str, row_id: str, ref: str,
     )
 
 
-def check_columns(df: DataFrame, table: str, row_id: str, contract: list[tuple]) -> DataFrame:
+def check_columns(df: DataFrame, table: str, row_id: str, declared: list[tuple]) -> DataFrame:
     """Required columns that are NULL and text wider than declared.
 
-    ``contract`` holds (column, required, max_length, rtrim_before_measuring) entries; lengths count
+    ``declared`` holds (column, required, max_length, rtrim_before_measuring) entries; lengths count
     characters and nothing is truncated.
     """
     cands = []
-    for col, required, width, rtrim in contract:
+    for col, required, width, rtrim in declared:
         text = F.rtrim(F.col(col)) if rtrim else F.col(col)
         length = F.char_length(text.cast("string")) if width is not None else F.lit(None).cast("int")
         problem = F.lit(None).cast("string")

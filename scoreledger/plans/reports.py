@@ -317,8 +317,8 @@ REGISTRY_COLUMNS = {
 
 def check_columns(spark, root):
     out = None
-    for table, (row_id, contract) in REGISTRY_COLUMNS.items():
-        part = checks.check_columns(_t(spark, root, table), table, row_id, contract)
+    for table, (row_id, declared) in REGISTRY_COLUMNS.items():
+        part = checks.check_columns(_t(spark, root, table), table, row_id, declared)
         out = part if out is None else out.unionByName(part)
     return out
 
