@@ -154,6 +154,7 @@ def test_metric_drift(publications):
 def test_request_log_status_counts_versions(spark, publications):
     from scoreledger.sources.tables import SCHEMAS
 
+    # Made-up requests and end calls, including a failure text.
     begins = spark.createDataFrame([
         (1, 1, None, _jan(2)), (2, 1, None, _jan(3)), (3, None, None, _jan(4)), (4, 2, None, _jan(4)),
         (5, 2, None, _jan(5)),
@@ -183,6 +184,7 @@ def test_request_log_status_counts_versions(spark, publications):
 def test_last_end_call_wins_even_when_it_clears_the_range(spark):
     from scoreledger.sources.tables import SCHEMAS
 
+    # Made-up calls: a success, then a later failure that clears the range, then a call for no request.
     begins = spark.createDataFrame([(1, 1, None, _jan(1))], SCHEMAS["request_begins"])
     ends = spark.createDataFrame([
         (1, 1, 1, 10, datetime(2024, 1, 1, 0, 0, 1), None),
@@ -222,6 +224,7 @@ def test_id_gaps(spark):
     assert got == [(6, 8, 3), (11, 11, 1)]
 
 
+# Made-up JSON texts, the failing ones deliberately malformed.
 JSON_PASS = ['{"a":1}', "[1]", "[]", " {} ", '{"a":1,"a":2}', None, '\t{"a": [1, {"b": null}]}\n']
 JSON_FAIL = ["1", '"x"', "null", "", "{'a':1}", '{"a":1} x', '{"a":1}{"b":2}', '{"a":1,}', '{"a":NaN}',
              "{},{}", "{}]", "{},1]", "[1", "[[1]"]
@@ -252,11 +255,13 @@ def test_table_diff_multiset(spark):
 
 
 def test_error_code(spark):
+    # Made-up error texts.
     df = spark.createDataFrame([(" KeyError -|-x-|-",), ("plain text  ",), (None,)], "e string")
     assert [r["c"] for r in df.select(error_code("e").alias("c")).collect()] == ["KeyError", "plain text", None]
 
 
 def test_rules(spark):
+    # Made-up rows and rules, with a malformed account key and a NaN.
     df = spark.createDataFrame([(1, "AC-000000001", 5.0), (2, "AC-1", float("nan")), (3, None, None)],
                                "k long, key string, x double")
     rules = [
