@@ -253,3 +253,21 @@ def test_approximate_quantiles_within_rank_error(spark, root):
         n = vals.count()
         at_or_below = vals.filter(col <= r["value"]).count()
         assert abs(at_or_below - r["q"] * n) <= 0.01 * n, (r["feature"], r["q"])
+
+
+def test_refit_scoring_stores_the_batch_refit_labels(spark, root, tmp_path):
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=root)
+    obs = read_table(spark, root, "observations")
+    stored = jobs.score_cluster(store, obs, mode="refit", clock=_clock(datetime(2026, 7, 3)))
+    keys = features.distinct_rows(obs).select("obs_id", "account_key")
+    by_key = {r["id"]: r["numeric_prediction"] for r in stored.collect()}
+    assert len(by_key) == keys.count()
+    refit = {r["obs_id"]: r["cluster"] for r in reports.kmeans_refit(spark, root).collect()}
+    last = read_table(spark, root, "predictions").agg(F.max("id")).collect()[0][0]
+    ordered = [r["obs_id"] for r in keys.orderBy("obs_id").collect()]
+    for pos, obs_id in enumerate(ordered, start=1):
+        label = by_key[last + pos]
+        if obs_id in refit:
+            assert label == refit[obs_id]
+        else:
+            assert label is None
