@@ -493,7 +493,7 @@ def query_source(spark, root, account: str = SUBJECT_ACCOUNT, since: datetime =
     configure(spark)
     return _query(
         spark,
-        "SELECT * FROM observations WHERE account_key = :account AND observed_at >= CAST(:since AS TIMESTAMP_NTZ)",
+        "SELECT * FROM {observations} WHERE account_key = :account AND observed_at >= CAST(:since AS TIMESTAMP_NTZ)",
         {"observations": read_table(spark, root, "observations")},
         {"account": account, "since": since.strftime("%Y-%m-%d %H:%M:%S.%f")},
     )

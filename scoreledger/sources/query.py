@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def query_source(spark: SparkSession, sql: str, views: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
-    """Run a caller's parameterised SQL over named DataFrames; values are bound, never pasted into text."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=args or {})
+    """Run a caller's parameterised SQL over DataFrames named in ``{braces}``; values are bound with
+    ``:name`` markers, never pasted into the text. The DataFrames are substituted for this query only,
+    so the session's own views are left as they are."""
+    return spark.sql(sql, args=args or {}, **views)
 
 
 def fallback_source(query: DataFrame, default: DataFrame) -> DataFrame:
