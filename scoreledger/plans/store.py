@@ -15,6 +15,7 @@ The store assumes one writer at a time.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,29 @@ from pyspark.sql import functions as F
 from ..sources.tables import SCHEMAS, table_path
 
 
+@contextmanager
+def _footer_aggregates(spark: SparkSession):
+    """Within the block, read Parquet through the v2 source with MIN/MAX/COUNT push-down; the
+    session's previous settings are restored afterwards."""
+    keys = {
+        "spark.sql.sources.useV1SourceList": None,
+        "spark.sql.parquet.aggregatePushdown": "true",
+    }
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    v1 = [s for s in (saved["spark.sql.sources.useV1SourceList"] or "").split(",") if s and s.strip() != "parquet"]
+    keys["spark.sql.sources.useV1SourceList"] = ",".join(v1)
+    try:
+        for k, v in keys.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -58,9 +82,7 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     # ------------------------------------------------------------------ reads
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """Base rows plus every appended part of one table, with the declared schema."""
-        schema = schema or SCHEMAS[name]
+    def _parts(self, name: str, schema: str) -> list[DataFrame]:
         parts = []
         if self.base and self.exists(table_path(self.base, name)):
             parts.append(self.spark.read.schema(schema).parquet(table_path(self.base, name)))
@@ -71,6 +93,12 @@ class LedgerStore:
                 .option("pathGlobFilter", "*.parquet")
                 .parquet(self.table_dir(name))
             )
+        return parts
+
+    def read(self, name: str, schema: str | None = None) -> DataFrame:
+        """Base rows plus every appended part of one table, with the declared schema."""
+        schema = schema or SCHEMAS[name]
+        parts = self._parts(name, schema)
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -90,9 +118,24 @@ class LedgerStore:
         )
 
     def max_of(self, name: str, col: str, schema: str | None = None) -> int:
-        """Largest value of an id column over base and appended rows (0 when empty)."""
-        v = self.read(name, schema).agg(F.max(col)).collect()[0][0]
-        return int(v) if v is not None else 0
+        """Largest value of an id column over base and appended rows (0 when empty).
+
+        The maximum is read from Parquet footer statistics (Spark's aggregate push-down through the
+        file source v2), so finding the next id does not scan the table; when a footer has no
+        statistics the column is scanned instead.
+        """
+        schema = schema or SCHEMAS[name]
+
+        def largest() -> list:
+            return [p.agg(F.max(col)).collect()[0][0] for p in self._parts(name, schema)]
+
+        try:
+            with _footer_aggregates(self.spark):
+                found = largest()
+        except Exception:
+            found = largest()
+        found = [v for v in found if v is not None]
+        return int(max(found)) if found else 0
 
     # ------------------------------------------------------------------ writes
     def batch_path(self, name: str, batch: str) -> str:
