@@ -251,36 +251,7 @@ def unreadable_artifacts(history: DataFrame) -> DataFrame:
 
 def model_parameters(history: DataFrame) -> DataFrame:
     """Artifacts unpacked into (id, version, kind, component, term, value) rows."""
-    readable = (
-        history.filter(unreadable_reason("model").isNull())
-        .select("id", "version", parse_artifact("model").alias("a"))
-        .select("id", "version", "a.*")
-    )
-    recipe = readable.filter(F.col("kind") == "recipe").select(
-        "id", "version", "kind", F.explode("scale").alias("term", "value")
-    ).select("id", "version", "kind", F.lit("scale").alias("component"), "term", "value")
-    centres = (
-        readable.filter(F.col("kind") == "kmeans")
-        .select("id", "version", "kind", "features", F.posexplode("centers").alias("ci", "centre"))
-        .select("id", "version", "kind", "features", "ci", F.posexplode("centre").alias("pos", "value"))
-        .select(
-            "id",
-            "version",
-            "kind",
-            F.concat(F.lit("centre_"), (F.col("ci") + 1).cast("string")).alias("component"),
-            F.try_element_at("features", F.col("pos") + 1).alias("term"),
-            "value",
-        )
-    )
-    linear = readable.filter(F.col("kind") == "linear")
-    intercept = linear.select(
-        "id", "version", "kind", F.lit("intercept").alias("component"), F.lit(None).cast("string").alias("term"),
-        F.col("intercept").alias("value"),
-    )
-    coefficients = linear.select(
-        "id", "version", "kind", F.explode("coefficients").alias("term", "value")
-    ).select("id", "version", "kind", F.lit("coefficient").alias("component"), "term", "value")
-    return recipe.unionByName(centres).unionByName(intercept).unionByName(coefficients)
+    return parameter_rows(history).drop("position")
 
 
 def current_artifact(registry: DataFrame, model_name: str):
@@ -341,38 +312,45 @@ def model_upsert(current: DataFrame, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(matched.select(*cols)).unionByName(added.select(*cols))
 
 
+_PARAM = "struct<component: string, term: string, value: double, position: int>"
+
+
 def parameter_rows(history: DataFrame) -> DataFrame:
-    """``model_parameters`` plus ``position``: the 1-based place of a centre coordinate or map entry."""
-    readable = (
-        history.filter(unreadable_reason("model").isNull())
-        .select("id", "version", parse_artifact("model").alias("a"))
-        .select("id", "version", "a.*")
-    )
-    recipe = readable.filter(F.col("kind") == "recipe").select(
-        "id", "version", "kind", F.posexplode(F.map_entries("scale")).alias("p", "e")
-    ).select("id", "version", "kind", F.lit("scale").alias("component"), F.col("e.key").alias("term"),
-             F.col("e.value").alias("value"), (F.col("p") + 1).alias("position"))
-    centres = (
-        readable.filter(F.col("kind") == "kmeans")
-        .select("id", "version", "kind", "features", F.posexplode("centers").alias("ci", "centre"))
-        .select("id", "version", "kind", "features", "ci", F.posexplode("centre").alias("pos", "value"))
-        .select(
-            "id", "version", "kind",
-            F.concat(F.lit("centre_"), (F.col("ci") + 1).cast("string")).alias("component"),
-            F.try_element_at("features", F.col("pos") + 1).alias("term"),
-            "value", (F.col("pos") + 1).alias("position"),
-        )
-    )
-    linear = readable.filter(F.col("kind") == "linear")
-    intercept = linear.select(
-        "id", "version", "kind", F.lit("intercept").alias("component"), F.lit(None).cast("string").alias("term"),
-        F.col("intercept").alias("value"), F.lit(1).alias("position"),
+    """``model_parameters`` plus ``position``: the 1-based place of a centre coordinate or map entry.
+
+    Each artifact is parsed once and turned into one array of parameter structs (by kind), which is
+    then inlined: a single pass over the versions.
+    """
+    readable = history.filter(unreadable_reason("model").isNull()).select(
+        "id", "version", parse_artifact("model").alias("a")
+    )
+    empty = F.array().cast(f"array<{_PARAM}>")
+
+    def entries(m, component):
+        return F.coalesce(F.transform(F.map_entries(m), lambda e, i: F.struct(
+            F.lit(component).alias("component"), e["key"].alias("term"), e["value"].alias("value"),
+            (i + 1).alias("position"),
+        )), empty)
+
+    centres = F.coalesce(F.flatten(F.transform(F.col("a.centers"), lambda centre, ci: F.transform(
+        centre, lambda v, pos: F.struct(
+            F.concat(F.lit("centre_"), (ci + 1).cast("string")).alias("component"),
+            F.try_element_at(F.col("a.features"), pos + 1).alias("term"),
+            v.alias("value"), (pos + 1).alias("position"),
+        )))), empty)
+    intercept = F.array(F.struct(
+        F.lit("intercept").alias("component"), F.lit(None).cast("string").alias("term"),
+        F.col("a.intercept").alias("value"), F.lit(1).alias("position"),
+    ))
+    kind = F.col("a.kind")
+    params = (
+        F.when(kind == "recipe", entries(F.col("a.scale"), "scale"))
+        .when(kind == "kmeans", centres)
+        .when(kind == "linear", F.concat(intercept, entries(F.col("a.coefficients"), "coefficient")))
+    )
+    return readable.select("id", "version", kind.alias("kind"), F.inline(params)).select(
+        "id", "version", "kind", "component", "term", "value", "position"
     )
-    coefficients = linear.select(
-        "id", "version", "kind", F.posexplode(F.map_entries("coefficients")).alias("p", "e")
-    ).select("id", "version", "kind", F.lit("coefficient").alias("component"), F.col("e.key").alias("term"),
-             F.col("e.value").alias("value"), (F.col("p") + 1).alias("position"))
-    return recipe.unionByName(centres).unionByName(intercept).unionByName(coefficients)
 
 
 def pack_parameters(rows: DataFrame) -> DataFrame:

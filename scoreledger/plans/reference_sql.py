@@ -656,6 +656,41 @@ def _lloyd_sql(rounds: int = 10, k: int = 3) -> str:
 KMEANS_REFIT = _with(HISTORY_CTES, REGISTRY_CTE, SCALED_CTE) + "," + _lloyd_sql()
 
 
+MODEL_PARAMETERS = _with(HISTORY_CTES) + f""",
+a AS (SELECT id, version, try(decode(model)) AS txt FROM history),
+h AS (
+  SELECT id, version, txt, json_extract_string(txt, '$.kind') AS kind FROM a
+  WHERE txt IS NOT NULL AND {_strict_json('txt')} AND regexp_matches(txt, '^[ \t\n\r]*[{{]')
+    AND json_extract_string(txt, '$.kind') IN ('recipe', 'kmeans', 'linear')
+),
+recipe AS (
+  SELECT id, version, kind, 'scale' AS component, k.key AS term,
+    CAST(json_extract(txt, '$.scale."' || k.key || '"') AS DOUBLE) AS value
+  FROM h, unnest(json_keys(json_extract(txt, '$.scale'))) k(key) WHERE kind = 'recipe'
+),
+centres AS (
+  SELECT id, version, kind, txt, c.ci FROM h, range(1, CAST(coalesce(json_array_length(txt, '$.centers'), 0) + 1 AS BIGINT)) c(ci)
+  WHERE kind = 'kmeans'
+),
+kmeans AS (
+  SELECT id, version, kind, 'centre_' || CAST(ci AS VARCHAR) AS component,
+    json_extract_string(txt, '$.features[' || CAST(pos - 1 AS VARCHAR) || ']') AS term,
+    CAST(json_extract(txt, '$.centers[' || CAST(ci - 1 AS VARCHAR) || '][' || CAST(pos - 1 AS VARCHAR) || ']') AS DOUBLE) AS value
+  FROM centres, range(1, CAST(json_array_length(txt, '$.centers[' || CAST(ci - 1 AS VARCHAR) || ']') + 1 AS BIGINT)) p(pos)
+),
+intercepts AS (
+  SELECT id, version, kind, 'intercept' AS component, NULL AS term, CAST(json_extract(txt, '$.intercept') AS DOUBLE) AS value
+  FROM h WHERE kind = 'linear'
+),
+coefficients AS (
+  SELECT id, version, kind, 'coefficient' AS component, k.key AS term,
+    CAST(json_extract(txt, '$.coefficients."' || k.key || '"') AS DOUBLE) AS value
+  FROM h, unnest(json_keys(json_extract(txt, '$.coefficients'))) k(key) WHERE kind = 'linear'
+)
+SELECT * FROM recipe UNION ALL SELECT * FROM kmeans UNION ALL SELECT * FROM intercepts
+UNION ALL SELECT * FROM coefficients"""
+
+
 _QUERIES = {
     "model_history": MODEL_HISTORY,
     "publish_models": PUBLISH_MODELS,
@@ -706,6 +741,7 @@ _QUERIES = {
     "kmeans_assign": KMEANS_ASSIGN,
     "kmeans_metrics": KMEANS_METRICS,
     "kmeans_refit": KMEANS_REFIT,
+    "model_parameters": MODEL_PARAMETERS,
     "linear_fit": LINEAR_FIT,
     "linear_predict": LINEAR_PREDICT,
     "linear_metrics": LINEAR_METRICS,
