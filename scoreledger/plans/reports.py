@@ -578,3 +578,9 @@ def unmatched_end_calls(spark, root):
 def version_parameter_changes(spark, root):
     """Parameters that changed between consecutive readable versions of each model."""
     return reg.version_parameter_changes(_history(spark, root))
+
+
+def score_cluster_refit(spark, root):
+    """Cluster scoring in batch-refit mode: the batch is re-clustered from the stored centres before
+    labels are stored, so a row's label depends on the rest of the batch."""
+    return jobs.score_cluster(_store(spark, root), _t(spark, root, "observations"), mode="refit")
