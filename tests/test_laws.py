@@ -271,3 +271,65 @@ def test_refit_scoring_stores_the_batch_refit_labels(spark, root, tmp_path):
             assert label == refit[obs_id]
         else:
             assert label is None
+
+
+def test_periods_never_overlap_and_one_is_open(spark, root):
+    h = registry.model_history(read_table(spark, root, "model_publications")).collect()
+    by_id = {}
+    for r in h:
+        by_id.setdefault(r["id"], []).append(r)
+    for versions in by_id.values():
+        versions.sort(key=lambda r: r["version"])
+        assert sum(r["sys_end"] is None for r in versions) == 1
+        assert versions[-1]["sys_end"] is None
+        for a, b in zip(versions, versions[1:]):
+            assert a["sys_end"] == b["sys_start"] and a["sys_start"] <= a["sys_end"]
+
+
+def test_within_cluster_sum_never_rises_across_rounds(spark):
+    df = spark.range(400).select(
+        F.col("id").alias("obs_id"), (F.rand(1) * 10).alias("x"), (F.rand(2) * 10 + (F.col("id") % 3) * 8).alias("y")
+    )
+    rows = kmeans._cached(df, ["x", "y"], "obs_id")
+    start = [[0.0, 0.0], [1.0, 1.0], [2.0, 2.0]]
+    totals = []
+    for n in range(1, 7):
+        centres, _ = kmeans.lloyd(rows, ["x", "y"], start, max_assignments=n)
+        totals.append(kmeans.kmeans_metrics(rows, ["x", "y"], centres).collect()[0]["tot_withinss"])
+    assert all(b <= a + 1e-9 for a, b in zip(totals, totals[1:]))
+
+
+def test_audit_reproduces_stored_predictions(spark, root, tmp_path):
+    from scoreledger.operators.audit import decision_audit
+    from scoreledger.operators.requests import request_log
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=root)
+    jobs.score_linear(store, read_table(spark, root, "observations"), clock=_clock(datetime(2026, 7, 4)))
+    log = request_log(store.read("request_begins"), store.read("request_ends"))
+    history = registry.model_history(store.read("model_publications"))
+    audit = decision_audit(log, store.read_appended("predictions"), history)
+    params = {
+        (r["id"], r["version"]): json.loads(bytes(r["model"]).decode("utf-8"))
+        for r in history.filter(F.col("name_key") == "spend_forecast").collect()
+    }
+    rows = audit.collect()
+    assert rows
+    for r in rows:
+        p = params[(r["model_id"], r["version"])]
+        x = json.loads(r["features"])["spend_monthly"]
+        if x is None:
+            assert r["numeric_prediction"] is None
+        else:
+            want = p["intercept"] + p["coefficients"]["spend_monthly"] * x
+            assert r["numeric_prediction"] == pytest.approx(want, rel=1e-12)
+
+
+def test_missing_input_column_is_logged_as_failed_request(spark, root, tmp_path):
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=root)
+    obs = read_table(spark, root, "observations").drop("spend_monthly")
+    with pytest.raises(Exception):
+        jobs.score_linear(store, obs, clock=_clock(datetime(2026, 7, 5)))
+    ends = store.read_appended("request_ends").collect()
+    assert len(ends) == 1 and ends[0]["earliest_destination_id"] is None
+    assert ends[0]["errors"].endswith("-|-") and "-|-" in ends[0]["errors"][:-3]
+    assert store.read_appended("predictions").count() == 0
