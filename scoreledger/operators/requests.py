@@ -165,6 +165,20 @@ def batch_id_range(predictions: DataFrame, requests: DataFrame, by: str = "log_i
     return requests.select(by).join(per, by, "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)))
 
 
+def missing_rows_by_model(log: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per model and UTC day of the default destination's requests: rows promised by the logged
+    ranges, rows stored, rows missing, and how many requests are short."""
+    counts = request_row_counts(log, predictions)
+    keyed = counts.join(log.select("log_id", "model_id", "started_at"), "log_id")
+    return keyed.groupBy("model_id", utc_day("started_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.sum("n_rows").cast("bigint").alias("promised"),
+        F.sum("n_stored").cast("bigint").alias("stored"),
+        F.sum("missing").cast("bigint").alias("missing"),
+        F.count_if(F.col("missing") != 0).alias("short_requests"),
+    )
+
+
 def request_workload(log: DataFrame, grain: str = "day") -> DataFrame:
     """Per model and UTC period (``grain``: hour, day, week, month...): requests by status, rows scored
     by 'ok' requests and durations. With the default grain the period column is ``day``."""

@@ -691,6 +691,19 @@ SELECT * FROM recipe UNION ALL SELECT * FROM kmeans UNION ALL SELECT * FROM inte
 UNION ALL SELECT * FROM coefficients"""
 
 
+MISSING_ROWS_BY_MODEL = _with(LOG_CTES, PAIRS_CTE) + """,
+s AS (SELECT log_id, count(*) AS n_stored FROM pairs GROUP BY log_id),
+c AS (
+  SELECT l.log_id, l.model_id, l.started_at, l.n_rows, coalesce(s.n_stored, 0) AS n_stored,
+    l.n_rows - coalesce(s.n_stored, 0) AS missing
+  FROM log l LEFT JOIN s USING (log_id) WHERE l.destination_table = 'ledger.predictions'
+)
+SELECT model_id, CAST(started_at AS DATE) AS day, count(*) AS n_requests, CAST(sum(n_rows) AS BIGINT) AS promised,
+  CAST(sum(n_stored) AS BIGINT) AS stored, CAST(sum(missing) AS BIGINT) AS missing,
+  count(*) FILTER (WHERE missing <> 0) AS short_requests
+FROM c GROUP BY ALL"""
+
+
 _QUERIES = {
     "model_history": MODEL_HISTORY,
     "publish_models": PUBLISH_MODELS,
@@ -742,6 +755,7 @@ _QUERIES = {
     "kmeans_metrics": KMEANS_METRICS,
     "kmeans_refit": KMEANS_REFIT,
     "model_parameters": MODEL_PARAMETERS,
+    "missing_rows_by_model": MISSING_ROWS_BY_MODEL,
     "linear_fit": LINEAR_FIT,
     "linear_predict": LINEAR_PREDICT,
     "linear_metrics": LINEAR_METRICS,

@@ -584,3 +584,8 @@ def score_cluster_refit(spark, root):
     """Cluster scoring in batch-refit mode: the batch is re-clustered from the stored centres before
     labels are stored, so a row's label depends on the rest of the batch."""
     return jobs.score_cluster(_store(spark, root), _t(spark, root, "observations"), mode="refit")
+
+
+def missing_rows_by_model(spark, root):
+    """Per model and day: prediction rows promised by logged ranges but not stored."""
+    return rq.missing_rows_by_model(_log(spark, root), _t(spark, root, "predictions"))
