@@ -38,8 +38,8 @@ def linear_score_script(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
         finite = x.notna() & x.abs().lt(float("inf"))
         ok &= finite
         pred = pred + float(b) * x.where(finite, 0.0)
-    out = pd.DataFrame({"obs_id": pdf["obs_id"], "prediction": pred.where(ok)})
-    out["prediction"] = out["prediction"].astype("float64")
     if params.get("intercept") is None:
-        out["prediction"] = float("nan")
-    return out
+        ok = pd.Series(False, index=pdf.index)
+    # A nullable float column carries NULL (not NaN) back to Spark for rows that cannot be scored.
+    prediction = pred.astype("Float64").where(ok, pd.NA)
+    return pd.DataFrame({"obs_id": pdf["obs_id"], "prediction": prediction})

@@ -333,3 +333,11 @@ def test_missing_input_column_is_logged_as_failed_request(spark, root, tmp_path)
     assert len(ends) == 1 and ends[0]["earliest_destination_id"] is None
     assert ends[0]["errors"].endswith("-|-") and "-|-" in ends[0]["errors"][:-3]
     assert store.read_appended("predictions").count() == 0
+
+
+def test_user_script_scoring_equals_built_in_scoring(spark, root):
+    script = {r["obs_id"]: r["prediction"] for r in reports.apply_script(spark, root).collect()}
+    built_in = {r["obs_id"]: r["spend_next_pred"] for r in reports.linear_predict(spark, root).collect()}
+    assert script.keys() == built_in.keys()
+    for k, v in built_in.items():
+        assert (v is None and script[k] is None) or script[k] == pytest.approx(v, rel=1e-12)

@@ -129,3 +129,32 @@ def test_parameter_changes_rebuild_each_version(spark, root):
                 rebuilt[(c["component"], c["term"])] = c["value"]
         assert rebuilt == params[(mid, v)], (mid, v)
     assert changes
+
+
+def test_user_script_per_group_and_per_batch(spark):
+    import pandas as pd
+
+    from scoreledger.operators.script import apply_script, linear_score_script
+
+    df = spark.createDataFrame([("a", 1.0, 3.0), ("a", 2.0, 5.0), ("b", 1.0, 1.0), ("b", 3.0, 1.0)], "g string, x double, y double")
+
+    def fit(pdf: pd.DataFrame, params: dict) -> pd.DataFrame:
+        slope = ((pdf.x - pdf.x.mean()) * (pdf.y - pdf.y.mean())).sum() / ((pdf.x - pdf.x.mean()) ** 2).sum()
+        return pd.DataFrame({"g": [pdf.g.iloc[0]], "slope": [float(slope) * params["scale"]]})
+
+    got = {r["g"]: r["slope"] for r in apply_script(df, fit, "g string, slope double", {"scale": 2.0}, by=["g"]).collect()}
+    assert got == {"a": pytest.approx(4.0), "b": pytest.approx(0.0)}
+    rows = spark.createDataFrame([(1, 2.0), (2, None), (3, float("nan"))], "obs_id long, x double")
+    out = {r["obs_id"]: r["prediction"] for r in apply_script(
+        rows, linear_score_script, "obs_id long, prediction double", {"intercept": 1.0, "coefficients": {"x": 3.0}}
+    ).collect()}
+    assert out[1] == pytest.approx(7.0) and out[2] is None and out[3] is None
+
+
+def test_workload_at_an_hourly_grain(spark, root):
+    b, e = read_table(spark, root, "request_begins"), read_table(spark, root, "request_ends")
+    hourly = requests.request_workload(requests.request_log(b, e), grain="hour")
+    got = {(r["model_id"], r["period"]): r["n_requests"] for r in hourly.collect()}
+    want = {(r["model_id"], r["h"]): r["count"]
+            for r in b.groupBy("model_id", F.date_trunc("hour", "started_at").alias("h")).count().collect()}
+    assert got == want
