@@ -85,17 +85,30 @@ def publish_models(feed: DataFrame, out_root: str) -> DataFrame:
     return spark.read.parquet(f"{out_root}/registry")
 
 
+def current_models(store: LedgerStore, *names: str) -> dict:
+    """Per name: (id, version, parsed artifact dict) of its current version, or None; one registry
+    build for all names. An artifact that is not readable JSON gives None in place of the dict."""
+    spark = store.spark
+    registry = reg.current_registry(reg.model_history(store.read("model_publications")))
+    requested = spark.createDataFrame([(n,) for n in names], "requested STRING")
+    rows = {r["requested"]: r for r in reg.model_lookup(registry, requested).collect()}
+    out = {}
+    for name in names:
+        r = rows.get(name)
+        if r is None or r["id"] is None:
+            out[name] = None
+            continue
+        try:
+            params = json.loads(bytes(r["model"]).decode("utf-8"))
+        except (UnicodeDecodeError, ValueError, TypeError):
+            params = None
+        out[name] = (r["id"], r["version"], params if isinstance(params, dict) else None)
+    return out
+
+
 def current_model(store: LedgerStore, name: str):
     """(id, version, parsed artifact dict) of the current version of ``name``, or None."""
-    found = reg.current_artifact(reg.current_registry(reg.model_history(store.read("model_publications"))), name)
-    if found is None:
-        return None
-    mid, version, blob = found
-    try:
-        params = json.loads(blob.decode("utf-8"))
-    except (UnicodeDecodeError, ValueError, AttributeError) as exc:
-        raise ValueError(f"artifact of model {name!r} is not readable") from exc
-    return mid, version, params
+    return current_models(store, name)[name]
 
 
 # ---------------------------------------------------------------------- predictions and requests
@@ -208,9 +221,13 @@ def _end(store: LedgerStore, log_id: int, lo, hi, at: datetime, errors: str | No
     store.append_rows("request_ends", [(call_id, log_id, lo, hi, at, errors)], batch=f"end-{call_id}")
 
 
-def _require(found, name: str):
+def require_model(found, name: str):
+    """The (id, version, parameters) of a model, raising inside a logged request when it is missing
+    or its artifact cannot be read."""
     if found is None:
         raise LookupError(f"no model named {name!r}")
+    if found[2] is None:
+        raise ValueError(f"artifact of model {name!r} is not readable")
     return found
 
 
@@ -221,7 +238,7 @@ def score_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
     model_id = found[0] if found else None
 
     def build():
-        mid, version, params = _require(found, name)
+        mid, version, params = require_model(found, name)
         coefficients = params.get("coefficients") or {}
         pred = lin.linear_prediction(params.get("intercept"), coefficients)
         rows = feat.distinct_rows(observations)
@@ -245,13 +262,13 @@ def score_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str
     ``mode='assign'`` scores each row alone (nearest stored centre); ``mode='refit'`` re-clusters the
     whole batch from the stored centres first, so a label depends on the batch.
     """
-    found = current_model(store, model_name)
-    recipe = current_model(store, recipe_name)
+    current = current_models(store, model_name, recipe_name)
+    found, recipe = current[model_name], current[recipe_name]
     model_id = found[0] if found else None
 
     def build():
-        _, version, params = _require(found, model_name)
-        _, recipe_version, rparams = _require(recipe, recipe_name)
+        _, version, params = require_model(found, model_name)
+        _, recipe_version, rparams = require_model(recipe, recipe_name)
         cols = params.get("features") or feat.ACCOUNT_FEATURES
         centres = params.get("centers")
         if not centres:
@@ -286,7 +303,7 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
     Batches are a column, not a driver loop: predictions, begin calls and end calls are each one write.
     Returns one row per batch with its id range and first and last obs_id.
     """
-    mid, version, params = _require(current_model(store, name), name)
+    mid, version, params = require_model(current_model(store, name), name)
     coefficients = params.get("coefficients") or {}
     pred = lin.linear_prediction(params.get("intercept"), coefficients)
     last_id = store.max_of("predictions", "id")

@@ -20,7 +20,7 @@ from ..functions.jsontext import features_json
 from ..operators import features as feat, linear as lin
 from ..operators.ordered import with_positions
 from ..operators.requests import covering_pairs, request_log
-from ..plans.jobs import Clock, current_model, utc_now
+from ..plans.jobs import Clock, require_model, current_model, utc_now
 from ..plans.store import LedgerStore
 from ..sources.tables import DEFAULT_DESTINATION
 
@@ -61,9 +61,7 @@ def score_micro_batch(store: LedgerStore, batch: DataFrame, batch_id: int, name:
     store.append_rows("request_begins", [(log_id, found[0] if found else None, DEFAULT_DESTINATION, clock())],
                       batch=tag)
     try:
-        if found is None:
-            raise LookupError(f"no model named {name!r}")
-        _, version, params = found
+        _, version, params = require_model(found, name)
         coefficients = params.get("coefficients") or {}
         done = store.read_appended(SCORED, schema=SCORED_SCHEMA).filter(F.col("batch_id") != batch_id)
         rows = feat.distinct_rows(batch).join(done.select("obs_id"), "obs_id", "left_anti")

@@ -341,3 +341,15 @@ def test_user_script_scoring_equals_built_in_scoring(spark, root):
     assert script.keys() == built_in.keys()
     for k, v in built_in.items():
         assert (v is None and script[k] is None) or script[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_unreadable_artifact_is_logged_as_failed_request(spark, root, tmp_path):
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=root)
+    # A made-up opaque artifact published as the current linear model.
+    jobs.publish(store, [{"name": "spend_forecast", "model": b"\x89opaque"}], clock=_clock(datetime(2026, 7, 6)))
+    with pytest.raises(ValueError):
+        jobs.score_linear(store, read_table(spark, root, "observations"), clock=_clock(datetime(2026, 7, 7)))
+    b = store.read_appended("request_begins").collect()
+    e = store.read_appended("request_ends").collect()
+    assert b[0]["model_id"] is not None
+    assert e[0]["errors"].startswith("ValueError-|-") and e[0]["latest_destination_id"] is None
