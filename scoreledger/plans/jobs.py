@@ -322,6 +322,10 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
         F.to_json(F.struct(F.lit(version).alias("model_version"), batch.alias("batch"))).alias("extra"),
         F.col("account_key").alias("row_key"),
     )
+    bad = prediction_violations(scored, "obs_id")
+    if not bad.isEmpty():
+        first = bad.limit(1).collect()[0]
+        raise RefusedBatch(f"batch refused: {first['column_name']} of row {first['row_id']} breaks its rule")
     tag = f"batches-{last_log + 1}"
     started = clock()
     summary = scored.groupBy("batch").agg(
