@@ -19,14 +19,21 @@ def distinct_rows(df: DataFrame, key: str = "obs_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def train_test_split(df: DataFrame, key: str = "obs_id", proportion: float = 0.75, seed: int = 42) -> DataFrame:
+def train_test_split(df: DataFrame, key: str = "obs_id", proportion: float = 0.75, seed: int = 42,
+                     exact: bool = True) -> DataFrame:
     """Seeded, repeatable split: keys ordered by (md5('<seed>:<key>'), key); the first floor(p*n) train.
 
     The order comes from a hash of the key, so it does not depend on row order or partitioning, and the
-    ranking is a distributed dense numbering rather than a global sort into one task.
+    ranking is a distributed dense numbering rather than a global sort into one task. With
+    ``exact=False`` a key trains when its hash falls below the proportion: no numbering and no
+    checkpoint, and the training share is ``proportion`` only in expectation.
     """
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    hashed = keys.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string"))))
+    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    if not exact:
+        unit = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / F.lit(float(16 ** 12))
+        return keys.select(key, F.when(unit < F.lit(proportion), F.lit("train")).otherwise(F.lit("test")).alias("part"))
+    hashed = keys.withColumn("_h", digest)
     ranked = with_positions(hashed, ["_h", key], name="_pos", total_name="_n")
     n_train = F.floor(F.col("_n") * F.lit(proportion))
     return ranked.select(key, F.when(F.col("_pos") <= n_train, F.lit("train")).otherwise(F.lit("test")).alias("part"))

@@ -119,15 +119,29 @@ def seed_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int =
     return centres
 
 
+def hash_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int = 42) -> list[list[float]]:
+    """k distinct points with the smallest seeded hash of their key (a distributed top-k, not a sort)."""
+    h = F.xxhash64(F.lit(seed), F.col(key))
+    points = rows.select(*cols, h.alias("_h")).groupBy(*cols).agg(F.min("_h").alias("_h"))
+    picked = points.orderBy("_h").limit(k).collect()
+    if len(picked) < k:
+        raise ValueError(f"fewer than {k} distinct rows to seed {k} clusters")
+    return [[float(r[c]) for c in cols] for r in picked]
+
+
 def kmeans_fit(df: DataFrame, cols: list[str], k: int = 3, key: str = "obs_id", seed: int = 42,
-               max_rounds: int = 10):
-    """Fit k clusters: seeded k-means++ then at most ``max_rounds`` Lloyd rounds.
+               max_rounds: int = 10, init: str = "k-means++"):
+    """Fit k clusters: seeded k-means++ (or ``init='hash'``: k distinct rows by seeded hash) then at
+    most ``max_rounds`` Lloyd rounds.
 
     Returns (centres, assignments, cached rows). When fewer than ``max_rounds + 1`` assignments were
     needed, the last assignment changed nothing, so each centre is the mean of the rows nearest to it.
     """
     rows = _cached(df, cols, key)
-    start = seed_centres(rows, cols, k, key, seed)
+    if init == "hash":
+        start = hash_centres(df.filter(all_finite(cols)), cols, k, key, seed)
+    else:
+        start = seed_centres(rows, cols, k, key, seed)
     centres, n = lloyd(rows, cols, start, max_rounds + 1)
     return centres, n, rows
 

@@ -207,11 +207,11 @@ def request_error_summary(log: DataFrame) -> DataFrame:
     )
 
 
-def request_report(log: DataFrame, k: int = 5) -> DataFrame:
-    """The k slowest finished requests per model and status, ties by log_id."""
+def request_report(log: DataFrame, k: int = 5, by: tuple[str, ...] = ("model_id", "status")) -> DataFrame:
+    """The k slowest finished requests per group (model and status by default), ties by log_id."""
     finished = log.filter(F.col("status") != "open")
-    top = top_k_per_group(finished, ["model_id", "status"], [F.col("duration_ms").desc(), F.col("log_id").asc()], k)
-    return top.select("model_id", "status", F.col("rank").cast("int"), "log_id", "duration_ms")
+    top = top_k_per_group(finished, list(by), [F.col("duration_ms").desc(), F.col("log_id").asc()], k)
+    return top.select(*by, F.col("rank").cast("int"), "log_id", "duration_ms")
 
 
 def stale_open_requests(log: DataFrame, begins: DataFrame, ends: DataFrame, older_than_minutes: int = 60) -> DataFrame:

@@ -158,3 +158,34 @@ def test_workload_at_an_hourly_grain(spark, root):
     want = {(r["model_id"], r["h"]): r["count"]
             for r in b.groupBy("model_id", F.date_trunc("hour", "started_at").alias("h")).count().collect()}
     assert got == want
+
+
+def test_split_without_exact_counts_is_stable_and_near_the_proportion(spark, root):
+    from scoreledger.operators.features import train_test_split
+
+    obs = read_table(spark, root, "observations")
+    a = {r["obs_id"]: r["part"] for r in train_test_split(obs, exact=False).collect()}
+    b = {r["obs_id"]: r["part"] for r in train_test_split(obs.repartition(5), exact=False).collect()}
+    assert a == b
+    share = sum(p == "train" for p in a.values()) / len(a)
+    assert 0.70 < share < 0.80
+
+
+def test_kmeans_hash_initialisation_reaches_a_fixed_point(spark):
+    from scoreledger.operators import kmeans
+
+    df = spark.range(300).select(F.col("id").alias("obs_id"), (F.col("id") % 3 * 10 + F.rand(5)).alias("x"))
+    centres, n, rows = kmeans.kmeans_fit(df, ["x"], k=3, init="hash", max_rounds=50)
+    table = kmeans.cluster_table(rows, ["x"], centres).orderBy("cluster").collect()
+    for r, c in zip(table, centres):
+        assert r["centre"][0] == pytest.approx(c[0], rel=1e-9)
+    assert sorted(r["size"] for r in table) == [100, 100, 100]
+
+
+def test_request_report_by_model_only(spark, root):
+    log = requests.request_log(read_table(spark, root, "request_begins"), read_table(spark, root, "request_ends"))
+    out = requests.request_report(log, k=2, by=("model_id",)).collect()
+    per = {}
+    for r in out:
+        per.setdefault(r["model_id"], []).append(r["rank"])
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 2 for v in per.values())
