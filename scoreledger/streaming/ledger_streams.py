@@ -49,11 +49,6 @@ def _run(df: DataFrame, handler, checkpoint: str, available_now: bool, mode: str
 
 # ---------------------------------------------------------------------- request log
 
-STATE_SCHEMA = (
-    "log_id BIGINT, b STRUCT<model_id: BIGINT, destination_table: STRING, started_at: TIMESTAMP_NTZ>, "
-    "e STRUCT<ended_at: TIMESTAMP_NTZ, call_id: BIGINT, earliest_destination_id: BIGINT, "
-    "latest_destination_id: BIGINT, errors: STRING>, batch_id BIGINT"
-)
 LOG_SCHEMA = (
     "log_id BIGINT, model_id BIGINT, destination_table STRING, earliest_destination_id BIGINT, "
     "latest_destination_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, errors STRING, status STRING, "
@@ -87,20 +82,21 @@ def _as_log(merged: DataFrame) -> DataFrame:
     return request_log(begins, ends)
 
 
-def request_log_batch(events: DataFrame, batch_id: int, out_root: str) -> None:
-    """Fold one micro-batch of calls into the state and write the changed log rows."""
-    spark = events.sparkSession
-    partial = _merge(events).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _write_once(partial, f"{out_root}/state/batch={batch_id}")
-    state = _read_parts(spark, f"{out_root}/state", STATE_SCHEMA)
-    touched = state.filter(F.col("batch_id") == batch_id).select("log_id")
-    merged = _merge(state.join(touched, "log_id", "left_semi"))
+def request_log_batch(merged: DataFrame, batch_id: int, out_root: str) -> None:
+    """Write the log rows of the requests a micro-batch changed (merged state from the stream)."""
     _write_once(_as_log(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/log/batch={batch_id}")
 
 
 def request_log_stream(begins: DataFrame, ends: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
-    events = call_events(begins, ends)
-    return _run(events, lambda df, bid: request_log_batch(df, bid, out_root), checkpoint, available_now)
+    """Keep the request log current from streams of begin and end calls.
+
+    The merge is a streaming aggregation per log_id (the begin, and the end call with the greatest
+    (ended_at, call_id)), held in Structured Streaming's state store; in update mode each micro-batch
+    sees only the requests it changed and writes their log rows. End calls that arrive before their
+    begin wait in the state and appear once the begin arrives; repeated deliveries change nothing.
+    """
+    merged = _merge(call_events(begins, ends))
+    return _run(merged, lambda df, bid: request_log_batch(df, bid, out_root), checkpoint, available_now, mode="update")
 
 
 def read_request_log(spark: SparkSession, out_root: str) -> DataFrame:

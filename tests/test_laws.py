@@ -147,16 +147,22 @@ def test_stream_restart_resumes_from_checkpoint(spark, root, tmp_path):
 
 def test_request_log_stream_applies_early_end_calls(spark, root, tmp_path):
     from scoreledger.operators.requests import request_log
-    from scoreledger.streaming.ledger_streams import read_request_log, request_log_batch, call_events
+    from scoreledger.sources.streams import read_stream
+    from scoreledger.streaming.ledger_streams import read_request_log, request_log_stream
 
     b, e = read_table(spark, root, "request_begins"), read_table(spark, root, "request_ends")
-    out = str(tmp_path / "log")
-    request_log_batch(call_events(b.limit(0), e), 0, out)
-    request_log_batch(call_events(b, e.limit(0)), 1, out)
-    request_log_batch(call_events(b, e.limit(0)), 1, out)
-    got = sorted(tuple(r) for r in read_request_log(spark, out).collect())
-    want = sorted(tuple(r) for r in request_log(b, e).select(*read_request_log(spark, out).columns).collect())
-    assert got == want
+    src = tmp_path / "src"
+    e.write.parquet(str(src / "request_ends.parquet" / "part=0"))
+    b.limit(0).write.parquet(str(src / "request_begins.parquet" / "part=0"))
+    out, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+    request_log_stream(read_stream(spark, str(src), "request_begins"), read_stream(spark, str(src), "request_ends"), out, ck)
+    assert read_request_log(spark, out).count() == 0
+    b.write.parquet(str(src / "request_begins.parquet" / "part=1"))
+    request_log_stream(read_stream(spark, str(src), "request_begins"), read_stream(spark, str(src), "request_ends"), out, ck)
+    request_log_stream(read_stream(spark, str(src), "request_begins"), read_stream(spark, str(src), "request_ends"), out, ck)
+    got = read_request_log(spark, out)
+    want = request_log(b, e).select(*got.columns)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
 def test_publish_refuses_out_of_order_stamp(spark, root, tmp_path):
