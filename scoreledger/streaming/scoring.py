@@ -30,6 +30,22 @@ SCORED = "stream_scored_keys"
 SCORED_SCHEMA = "obs_id BIGINT, batch_id BIGINT"
 
 
+# Largest number of micro-batch keys sent to every task to look up earlier scores (checked per batch).
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def _already_scored(store: LedgerStore, keys: DataFrame, batch_id: int) -> DataFrame:
+    """Keys of this micro-batch that an earlier micro-batch scored.
+
+    When the batch's key count is under the checked limit the keys are broadcast and the scored-key
+    table is only scanned (no shuffle of the growing table); otherwise both sides are shuffled.
+    """
+    scored = store.read_appended(SCORED, schema=SCORED_SCHEMA).filter(F.col("batch_id") != batch_id).select("obs_id")
+    if keys.count() <= BROADCAST_KEYS_LIMIT:
+        return scored.join(F.broadcast(keys), "obs_id", "left_semi")
+    return scored.join(keys, "obs_id", "left_semi")
+
+
 def _attempt(store: LedgerStore, batch_id: int):
     """The latest attempt of a batch and the outcome of its request: None, 'open', 'ok' or 'error'."""
     rows = store.read_appended(ATTEMPTS, schema=ATTEMPTS_SCHEMA).filter(F.col("batch_id") == batch_id).collect()
@@ -63,8 +79,8 @@ def score_micro_batch(store: LedgerStore, batch: DataFrame, batch_id: int, name:
     try:
         _, version, params = require_model(found, name)
         coefficients = params.get("coefficients") or {}
-        done = store.read_appended(SCORED, schema=SCORED_SCHEMA).filter(F.col("batch_id") != batch_id)
-        rows = feat.distinct_rows(batch).join(done.select("obs_id"), "obs_id", "left_anti")
+        rows = feat.distinct_rows(batch)
+        rows = rows.join(_already_scored(store, rows.select("obs_id"), batch_id), "obs_id", "left_anti")
         scored = rows.select(
             "obs_id",
             lin.linear_prediction(params.get("intercept"), coefficients).alias("numeric_prediction"),
