@@ -189,3 +189,20 @@ def test_request_report_by_model_only(spark, root):
     for r in out:
         per.setdefault(r["model_id"], []).append(r["rank"])
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 2 for v in per.values())
+
+
+def test_feature_drift_by_month_adds_up_the_days(spark, root):
+    from scoreledger.operators import monitor
+
+    log = requests.request_log(read_table(spark, root, "request_begins"), read_table(spark, root, "request_ends"))
+    pairs = requests.covering_pairs(
+        log.select("log_id", "model_id", "status", "started_at", "destination_table", "earliest_destination_id",
+                   "latest_destination_id"),
+        read_table(spark, root, "predictions").select("id", "features"),
+    )
+    daily = monitor.feature_drift(pairs).groupBy("model_id", "feature", F.date_trunc("month", "day").alias("p")).agg(
+        F.sum("n").alias("n"))
+    monthly = monitor.feature_drift(pairs, grain="month")
+    got = {(r["model_id"], r["feature"], r["period"]): r["n"] for r in monthly.collect()}
+    want = {(r["model_id"], r["feature"], r["p"]): r["n"] for r in daily.collect()}
+    assert got == want
