@@ -91,7 +91,9 @@ def covering_pairs(log: DataFrame, predictions: DataFrame, destination: str = DE
     hi_all = ids.select(F.max("id")).scalar()
     lo = F.greatest(F.col("earliest_destination_id"), lo_all)
     hi = F.least(F.col("latest_destination_id"), hi_all)
-    reqs = _ranged(log, destination).withColumn("_lo", lo).withColumn("_hi", hi).filter(F.col("_lo") <= F.col("_hi"))
+    reqs = _ranged(log, destination).withColumn("_lo", lo).withColumn("_hi", hi).filter(
+        lo_all.isNotNull() & (F.col("_lo") <= F.col("_hi"))
+    )
     reqs = reqs.withColumn("_b", F.explode(F.sequence(F.expr(f"_lo div {bucket}"), F.expr(f"_hi div {bucket}"))))
     preds = predictions.withColumn("_pb", F.expr(f"id div {bucket}"))
     cond = (preds["_pb"] == reqs["_b"]) & (preds["id"] >= reqs["_lo"]) & (preds["id"] <= reqs["_hi"])

@@ -295,3 +295,11 @@ def test_history_is_the_same_on_both_plans(publications):
     small = sorted(tuple(r) for r in registry.model_history(publications).select(*cols).collect())
     large = sorted(tuple(r) for r in registry.model_history(publications, window_rows_limit=0).select(*cols).collect())
     assert small == large
+
+
+def test_range_join_with_no_predictions(spark):
+    log = spark.createDataFrame([(1, "ledger.predictions", 1, 10 ** 15)],
+                                "log_id long, destination_table string, earliest_destination_id long, latest_destination_id long")
+    none = spark.createDataFrame([], "id long")
+    assert requests.covering_pairs(log, none).count() == 0
+    assert requests.covering_pairs(log, none, how="left").count() == 0
