@@ -17,6 +17,7 @@ from ..functions.keys import utc_day
 from ..sources.tables import DEFAULT_DESTINATION
 from ..session import work_dir
 from .ordered import range_partitions, top_k_per_group
+from .tasks import GAP_SCHEMA, scan_gaps
 
 END_FIELDS = ["earliest_destination_id", "latest_destination_id", "ended_at", "errors"]
 
@@ -301,32 +302,6 @@ def orphan_predictions(log: DataFrame, predictions: DataFrame) -> DataFrame:
     return flags.filter(F.col("_ok") == 0).select("id", "row_key", (F.col("_other") == 1).alias("covered_by_other"))
 
 
-_GAP_SCHEMA = "kind STRING, part INT, a BIGINT, b BIGINT"
-
-
-def _scan_gaps(batches):
-    """Runs of missing ids inside one range partition of sorted ids, plus the partition's bounds."""
-    import numpy as np
-    import pandas as pd
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    first = last = None
-    for pdf in batches:
-        ids = pdf["id"].to_numpy(dtype="int64")
-        if ids.size == 0:
-            continue
-        if first is None:
-            first = int(ids[0])
-        run = ids if last is None else np.concatenate([[last], ids])
-        at = np.nonzero(np.diff(run) > 1)[0]
-        if at.size:
-            yield pd.DataFrame({"kind": "gap", "part": part, "a": run[at] + 1, "b": run[at + 1] - 1})
-        last = int(run[-1])
-    if first is not None:
-        yield pd.DataFrame({"kind": ["bounds"], "part": [part], "a": [first], "b": [last]})
-
-
 def id_gaps(predictions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Runs of missing ids between neighbouring stored ids.
 
@@ -339,7 +314,7 @@ def id_gaps(predictions: DataFrame, partitions: int | None = None) -> DataFrame:
     work_dir(spark)
     ids = predictions.select("id").filter(F.col("id").isNotNull())
     n = partitions or range_partitions(ids)
-    scanned = ids.repartitionByRange(n, "id").sortWithinPartitions("id").mapInPandas(_scan_gaps, _GAP_SCHEMA)
+    scanned = ids.repartitionByRange(n, "id").sortWithinPartitions("id").mapInPandas(scan_gaps, GAP_SCHEMA)
     pinned = scanned.checkpoint(eager=True)
     local = pinned.filter(F.col("kind") == "gap").select(F.col("a").alias("gap_start"), F.col("b").alias("gap_end"))
     bounds = pinned.filter(F.col("kind") == "bounds")

@@ -8,11 +8,16 @@ in size.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+# Pickled by value: the example script and the batch loop reach executors without the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Script = Callable[[pd.DataFrame, dict], pd.DataFrame]
 
 
