@@ -93,58 +93,72 @@ def _cluster_inputs(spark, root, finite_only: bool):
 # ---------------------------------------------------------------------- registry
 
 def publish_models(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the publication feed into the registry: writes the current table, the history and the
+    refused publications, and returns the current table."""
     out = fresh_dir(spark, "registry")
     return jobs.publish_models(_t(spark, root, "model_publications"), out)
 
 
 def model_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid model version with its validity period [sys_start, sys_end)."""
     return _history(spark, root).drop("name_key")
 
 
 def model_as_of(spark: SparkSession, root: str, t: datetime = datetime(2026, 3, 1)) -> DataFrame:
+    """The version of each model in force at instant ``t``."""
     return reg.model_as_of(_history(spark, root), t)
 
 
 def model_versions_from_to(spark, root, a: datetime = datetime(2026, 2, 1), b: datetime = datetime(2026, 3, 1)):
+    """Versions in force at any moment of [a, b) (FROM a TO b)."""
     return reg.versions_in_period(_history(spark, root), a, b, "from_to")
 
 
 def model_versions_between(spark, root, a: datetime = datetime(2026, 2, 1), b: datetime = datetime(2026, 3, 1)):
+    """Versions in force at any moment of [a, b] (BETWEEN a AND b)."""
     return reg.versions_in_period(_history(spark, root), a, b, "between")
 
 
 def model_versions_contained(spark, root, a: datetime = datetime(2026, 2, 1), b: datetime = datetime(2026, 3, 1)):
+    """Versions that began and ended inside [a, b] (CONTAINED IN)."""
     return reg.versions_in_period(_history(spark, root), a, b, "contained")
 
 
 def model_lookup(spark, root, names=("acct_segments", "Spend_Forecast  ", "acct_scaling", "no_such_model")):
+    """Current id, first spelling, version and artifact for each requested name; NULLs when unknown."""
     configure(spark)
     requested = spark.createDataFrame([(n,) for n in names], "requested STRING")
     return reg.model_lookup(_registry(spark, root), requested)
 
 
 def model_parameters(spark, root):
+    """Every readable artifact unpacked into parameter rows."""
     return reg.model_parameters(_history(spark, root))
 
 
 def unreadable_artifacts(spark, root):
+    """Versions whose artifact is not a UTF-8 JSON object of a known kind."""
     return reg.unreadable_artifacts(_history(spark, root))
 
 
 def metric_drift(spark, root):
+    """Change of each version's key metric from the previous and the first version."""
     return reg.metric_drift(_history(spark, root))
 
 
 def model_summary(spark, root):
+    """One overview row per model: spelling, versions, spellings, span, latest metric, refusals."""
     pubs = _t(spark, root, "model_publications")
     return reg.model_summary(pubs, reg.model_history(pubs))
 
 
 def name_variants(spark, root):
+    """Every exact spelling of models published under more than one."""
     return reg.name_variants(_history(spark, root))
 
 
 def table_diff(spark, root, expected_at: datetime = datetime(2026, 3, 1), actual_at: datetime = datetime(2026, 6, 1)):
+    """The registry at one instant against another, compared as multisets of (id, version, key_metric)."""
     h = _history(spark, root)
     cols = ["id", "version", "key_metric"]
     return checks.table_diff(reg.model_as_of(h, expected_at), reg.model_as_of(h, actual_at), cols)
@@ -153,11 +167,13 @@ def table_diff(spark, root, expected_at: datetime = datetime(2026, 3, 1), actual
 # ---------------------------------------------------------------------- request log
 
 def request_log(spark, root):
+    """The merged request log (written with the end calls that match no request); returns the log."""
     out = fresh_dir(spark, "request-log")
     return jobs.request_log_table(_t(spark, root, "request_begins"), _t(spark, root, "request_ends"), out)
 
 
 def request_predictions(spark, root):
+    """Each stored prediction with the request whose id range covers it."""
     pairs = rq.covering_pairs(
         _log(spark, root).select("log_id", "model_id", "status", "started_at", "destination_table",
                                  "earliest_destination_id", "latest_destination_id"),
@@ -168,47 +184,58 @@ def request_predictions(spark, root):
 
 
 def request_model_version(spark, root):
+    """The model version in force when each request started."""
     return rq.request_model_version(_log(spark, root), _history(spark, root))
 
 
 def request_row_counts(spark, root):
+    """Per request of the default destination: rows promised by its range against rows stored."""
     return rq.request_row_counts(_log(spark, root), _t(spark, root, "predictions"))
 
 
 def request_workload(spark, root):
+    """Per model and day: requests by status, rows scored and durations."""
     return rq.request_workload(_log(spark, root))
 
 
 def request_error_summary(spark, root):
+    """Failed requests per model and error code, with first and last occurrence."""
     return rq.request_error_summary(_log(spark, root))
 
 
 def request_report(spark, root, k: int = 5):
+    """The k slowest finished requests per model and status, numbered."""
     return rq.request_report(_log(spark, root), k)
 
 
 def stale_open_requests(spark, root):
+    """Requests still open more than an hour after they started."""
     b, e = _t(spark, root, "request_begins"), _t(spark, root, "request_ends")
     return rq.stale_open_requests(rq.request_log(b, e), b, e)
 
 
 def overlapping_ranges(spark, root):
+    """Pairs of requests claiming the same prediction ids in one destination."""
     return rq.overlapping_ranges(_log(spark, root))
 
 
 def orphan_predictions(spark, root):
+    """Predictions no successful request accounts for."""
     return rq.orphan_predictions(_log(spark, root), _t(spark, root, "predictions"))
 
 
 def id_gaps(spark, root):
+    """Runs of missing ids between stored prediction ids."""
     return rq.id_gaps(_t(spark, root, "predictions"))
 
 
 def version_usage(spark, root):
+    """Per model version: requests, outcomes and rows scored while it was in force."""
     return rq.version_usage(_log(spark, root), _history(spark, root))
 
 
 def multi_end_requests(spark, root):
+    """Requests closed more than once: what the first and the winning call said."""
     return rq.multi_end_requests(_t(spark, root, "request_begins"), _t(spark, root, "request_ends"))
 
 
@@ -225,53 +252,64 @@ def _pairs(spark, root, pred_cols):
 
 
 def decision_audit(spark, root):
+    """Each stored decision with its features, request, model version and metric at the time."""
     return audit.decision_audit(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root))
 
 
 def subject_predictions(spark, root, account: str = SUBJECT_ACCOUNT):
+    """Every stored prediction about one account, with its request and model version."""
     return audit.subject_predictions(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root), account)
 
 
 def prediction_drift(spark, root):
+    """Daily mean and spread of predictions per model version, and the shift from the day before."""
     reqs = audit.request_versions(_log(spark, root), _history(spark, root))
     pairs = rq.covering_pairs(reqs, _t(spark, root, "predictions").select("id", "numeric_prediction"))
     return monitor.prediction_drift(pairs)
 
 
 def feature_drift(spark, root):
+    """Daily mean and spread of each logged feature per model, and the shift from the day before."""
     pairs, _ = _pairs(spark, root, ["features"])
     return monitor.feature_drift(pairs)
 
 
 def prediction_mix(spark, root, model_name: str = CLUSTER_MODEL):
+    """Daily share of each cluster among the cluster model's successful predictions."""
     pairs, _ = _pairs(spark, root, ["numeric_prediction"])
     ids = _registry(spark, root).filter(F.col("name_key") == reg.name_key(F.lit(model_name))).select(F.max("id"))
     return monitor.prediction_mix(pairs, ids.scalar()).select("day", "cluster", "n", "share")
 
 
 def prediction_latency(spark, root):
+    """Daily scoring latency per model from the latency stored with each prediction."""
     pairs, _ = _pairs(spark, root, ["extra"])
     return monitor.prediction_latency(pairs)
 
 
 def approx_distinct_accounts(spark, root):
+    """Estimated distinct accounts scored per model and day (HyperLogLog++)."""
     pairs, _ = _pairs(spark, root, ["row_key"])
     return monitor.approx_distinct_accounts(pairs)
 
 
 def hot_accounts(spark, root, k: int = 10):
+    """The k accounts with the most stored predictions and their share."""
     return monitor.hot_accounts(_t(spark, root, "predictions"), k)
 
 
 def request_duration_percentiles(spark, root):
+    """Nearest-rank median, 95th and 99th percentile of request duration per model."""
     return monitor.request_duration_percentiles(_log(spark, root))
 
 
 def late_observations(spark, root):
+    """Per day: observations, those loaded more than a day late, and the largest delay."""
     return monitor.late_observations(feat.distinct_rows(_t(spark, root, "observations")))
 
 
 def approx_feature_quantiles(spark, root):
+    """Approximate median, 90th and 99th percentile of each account feature."""
     return monitor.approx_feature_quantiles(feat.distinct_rows(_t(spark, root, "observations")), feat.ACCOUNT_FEATURES)
 
 
@@ -282,6 +320,7 @@ def _all_tables(spark, root) -> dict[str, DataFrame]:
 
 
 def check_json(spark, root):
+    """Stored values that must be JSON objects or arrays but are not."""
     pubs, preds = _t(spark, root, "model_publications"), _t(spark, root, "predictions")
     return checks.check_json(pubs, "model_publications", "pub_id", ["metrics", "info"]).unionByName(
         checks.check_json(preds, "predictions", "id", ["features", "extra"])
@@ -289,6 +328,7 @@ def check_json(spark, root):
 
 
 def check_unique(spark, root):
+    """Repeated primary keys in every ledger table, with their counts."""
     tables = _all_tables(spark, root)
     out = None
     for name, key in PRIMARY_KEYS.items():
@@ -298,6 +338,7 @@ def check_unique(spark, root):
 
 
 def check_foreign_key(spark, root):
+    """Requests naming unknown models, and end calls for requests never begun."""
     begins, ends = _t(spark, root, "request_begins"), _t(spark, root, "request_ends")
     ids = _registry(spark, root).select("id")
     a = checks.check_foreign_key(begins, "request_begins.model_id", "log_id", "model_id", ids, "id")
@@ -316,6 +357,7 @@ REGISTRY_COLUMNS = {
 
 
 def check_columns(spark, root):
+    """NULLs in required columns and text wider than declared, per the registry tables."""
     out = None
     for table, (row_id, declared) in REGISTRY_COLUMNS.items():
         part = checks.check_columns(_t(spark, root, table), table, row_id, declared)
@@ -324,6 +366,7 @@ def check_columns(spark, root):
 
 
 def check_history(spark, root):
+    """Publications that arrived after a later-stamped version of the same model."""
     h = _history(spark, root)
     return checks.check_history(h.select("id", "pub_id", F.col("sys_start").alias("published_at")))
 
@@ -334,19 +377,24 @@ def _rules(spark, root) -> list[dict]:
 
 
 def check_values(spark, root):
+    """Every row that breaks a declared column rule."""
     return checks.check_values(_rules(spark, root), _all_tables(spark, root), PRIMARY_KEYS)
 
 
 def check_summary(spark, root):
+    """Rule checks per suite and overall: succeeded, failed, errored and violations."""
     rules, tables = _rules(spark, root), _all_tables(spark, root)
     return checks.check_summary(rules, tables, checks.check_values(rules, tables, PRIMARY_KEYS))
 
 
 def observation_duplicates(spark, root):
+    """Observations loaded more than once, and whether the copies agree."""
     return checks.observation_duplicates(_t(spark, root, "observations"))
 
 
 def load_observations(spark, root):
+    """Normalise, de-duplicate and check observations: writes the clean table and the quarantine, and
+    returns the clean rows."""
     out = fresh_dir(spark, "inputs")
     return jobs.load_observations(_t(spark, root, "observations"), _rules(spark, root), out)
 
@@ -354,55 +402,66 @@ def load_observations(spark, root):
 # ---------------------------------------------------------------------- features and models
 
 def train_test_split(spark, root):
+    """The seeded three-quarters training split of the observations."""
     return feat.train_test_split(_t(spark, root, "observations"))
 
 
 def split_counts(spark, root):
+    """Training and test row counts of the seeded split."""
     return feat.split_counts(feat.train_test_split(_t(spark, root, "observations")))
 
 
 def select_features(spark, root, drop=("obs_id", "spend_next", "churned", "risk_score")):
+    """The numeric model inputs, after dropping identifiers and labels."""
     return feat.select_features(_t(spark, root, "observations"), list(drop))
 
 
 def scale_fit(spark, root):
+    """Sample standard deviation of each feature over the training rows."""
     rows = feat.with_split(_t(spark, root, "observations")).filter(F.col("part") == "train")
     return feat.scale_fit(rows, feat.ACCOUNT_FEATURES)
 
 
 def recipe_apply(spark, root):
+    """Every observation divided by the current recipe's stored deviations."""
     scale = (_params(spark, root, CLUSTER_RECIPE) or {}).get("scale") or {}
     return feat.recipe_apply(_t(spark, root, "observations"), scale, feat.ACCOUNT_FEATURES, keep=["obs_id"])
 
 
 def features_to_json(spark, root):
+    """Each observation's features as one JSON object."""
     obs = _t(spark, root, "observations")
     return obs.select("obs_id", features_json(feat.ACCOUNT_FEATURES).alias("features"))
 
 
 def kmeans_fit(spark, root, k: int = 3):
+    """Three k-means clusters fitted on the scaled observations."""
     rows = _scaled_observations(spark, root, finite_only=True)
     centres, _, cached = km.kmeans_fit(rows, feat.ACCOUNT_FEATURES, k=k)
     return km.cluster_table(cached, feat.ACCOUNT_FEATURES, centres)
 
 
 def kmeans_refit(spark, root):
+    """Batch re-clustering of the scaled observations from the stored centres."""
     rows, centres = _cluster_inputs(spark, root, finite_only=True)
     out, _, _ = km.kmeans_refit(rows, feat.ACCOUNT_FEATURES, centres)
     return out.select("obs_id", "cluster")
 
 
 def kmeans_assign(spark, root):
+    """Nearest stored centre and squared distance for each observation."""
     rows, centres = _cluster_inputs(spark, root, finite_only=False)
     return km.kmeans_assign(rows, feat.ACCOUNT_FEATURES, centres, keep=["obs_id"])
 
 
 def kmeans_metrics(spark, root):
+    """Within, total and between sums of squares of the stored clusters on the observations."""
     rows, centres = _cluster_inputs(spark, root, finite_only=True)
     return km.kmeans_metrics(rows, feat.ACCOUNT_FEATURES, centres)
 
 
 def linear_fit(spark, root):
+    """Least-squares fit of next month's spend on this month's spend over all observations."""
     return lin.linear_fit(feat.distinct_rows(_t(spark, root, "observations")), "spend_next", "spend_monthly")
 
 
@@ -412,12 +471,14 @@ def _linear_model(spark, root, name=LINEAR_MODEL):
 
 
 def linear_predict(spark, root):
+    """The current linear model's prediction for each observation."""
     a, coef, label = _linear_model(spark, root)
     rows = feat.distinct_rows(_t(spark, root, "observations"))
     return rows.select("obs_id", "spend_monthly", lin.linear_prediction(a, coef).alias(f"{label}_pred"))
 
 
 def linear_metrics(spark, root):
+    """R squared, RMSE and MAE of the current linear model on the training and test parts."""
     a, coef, label = _linear_model(spark, root)
     rows = feat.with_split(_t(spark, root, "observations"))
     scored = rows.withColumn("_pred", lin.linear_prediction(a, coef))
@@ -425,16 +486,19 @@ def linear_metrics(spark, root):
 
 
 def classification_metrics(spark, root):
+    """Accuracy, false negative rate and AUC of the churn score per segment and overall."""
     rows = feat.distinct_rows(_t(spark, root, "observations")).withColumn("segment", segment_key("segment"))
     return classification.classification_metrics(rows, "segment", "risk_score", "churned")
 
 
 def retrain_by_period(spark, root, first_month: date = date(2026, 1, 1), last_month: date = date(2026, 6, 1)):
+    """A linear model per segment and month on all earlier data; publishes each version."""
     return jobs.retrain_by_period(_store(spark, root), _t(spark, root, "observations"), first_month, last_month)
 
 
 def what_if(spark, root, name: str = LINEAR_MODEL, t1: datetime = datetime(2026, 2, 1),
             t2: datetime = datetime(2026, 6, 1)):
+    """Each observation scored by two versions of a model, and the difference."""
     h = _history(spark, root)
 
     def version(t):
@@ -461,26 +525,32 @@ def what_if(spark, root, name: str = LINEAR_MODEL, t1: datetime = datetime(2026,
 # ---------------------------------------------------------------------- jobs
 
 def train_linear(spark, root):
+    """Split, fit and publish the spend model; returns the test rows with predictions."""
     return jobs.train_linear(_store(spark, root), _t(spark, root, "observations"))
 
 
 def train_cluster(spark, root):
+    """Split, fit and publish the scaling recipe and clusters; returns scaled test rows with clusters."""
     return jobs.train_cluster(_store(spark, root), _t(spark, root, "observations"))
 
 
 def score_linear(spark, root):
+    """Score all observations with the current linear model as one logged request; returns the stored rows."""
     return jobs.score_linear(_store(spark, root), _t(spark, root, "observations"))
 
 
 def score_cluster(spark, root):
+    """Scale and cluster all observations as one logged request; returns the stored rows."""
     return jobs.score_cluster(_store(spark, root), _t(spark, root, "observations"))
 
 
 def score_in_batches(spark, root, size: int = 1000):
+    """Score all observations as consecutive logged requests of ``size`` rows; one row per batch."""
     return jobs.score_in_batches(_store(spark, root), _t(spark, root, "observations"), size=size)
 
 
 def assign_ids(spark, root):
+    """New consecutive ids for the observations, continuing after the last prediction id."""
     from ..operators.ordered import with_positions
 
     obs = feat.distinct_rows(_t(spark, root, "observations"))
@@ -490,6 +560,7 @@ def assign_ids(spark, root):
 
 
 def query_source(spark, root, account: str = SUBJECT_ACCOUNT, since: datetime = datetime(2026, 6, 1)):
+    """Rows to score from a parameterised query over the observations."""
     configure(spark)
     return _query(
         spark,
@@ -500,6 +571,7 @@ def query_source(spark, root, account: str = SUBJECT_ACCOUNT, since: datetime =
 
 
 def fallback_source(spark, root, account: str = "AC-999999999", default_day: date = date(2026, 6, 30)):
+    """The query's rows, or the default rows when the query returns nothing."""
     obs = _t(spark, root, "observations")
     query = obs.filter(F.col("account_key") == F.lit(account))
     default = obs.filter(F.to_date("observed_at") == F.lit(default_day))
@@ -520,6 +592,7 @@ def apply_script(spark, root, name: str = LINEAR_MODEL):
 
 
 def score_stream(spark, root, name: str = LINEAR_MODEL):
+    """Score observations as a stream, one logged request per micro-batch; returns the stored rows."""
     from ..sources.streams import read_stream
     from ..streaming.scoring import score_stream as run, stream_predictions
 
@@ -529,6 +602,7 @@ def score_stream(spark, root, name: str = LINEAR_MODEL):
 
 
 def request_log_stream(spark, root):
+    """The request log kept current from streams of begin and end calls."""
     from ..sources.streams import read_stream
     from ..streaming.ledger_streams import read_request_log, request_log_stream as run
 
@@ -540,6 +614,7 @@ def request_log_stream(spark, root):
 
 
 def publication_stream(spark, root):
+    """The registry kept current from a stream of publications."""
     from ..sources.streams import read_stream
     from ..streaming.ledger_streams import publication_stream as run, read_registry
 
@@ -550,6 +625,7 @@ def publication_stream(spark, root):
 
 
 def request_workload_stream(spark, root):
+    """Hourly requests opened per model, kept current from the stream of begin calls."""
     from ..sources.streams import read_stream
     from ..streaming.ledger_streams import read_request_workload, request_workload_stream as run
 
