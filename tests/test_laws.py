@@ -359,3 +359,18 @@ def test_unreadable_artifact_is_logged_as_failed_request(spark, root, tmp_path):
     e = store.read_appended("request_ends").collect()
     assert b[0]["model_id"] is not None
     assert e[0]["errors"].startswith("ValueError-|-") and e[0]["latest_destination_id"] is None
+
+
+def test_retraining_publishes_a_version_per_segment_and_month(spark, root, tmp_path):
+    from datetime import date
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=root)
+    fits = jobs.retrain_by_period(store, read_table(spark, root, "observations"), date(2026, 1, 1), date(2026, 6, 1))
+    pubs = store.read_appended("model_publications").orderBy("pub_id").collect()
+    assert len(pubs) == fits.count() == 3 * 6
+    assert {p["name"] for p in pubs} == {f"spend_forecast_{s}" for s in ("retail", "smb", "enterprise")}
+    stamps = [p["published_at"] for p in pubs]
+    assert stamps == sorted(stamps)
+    assert {s.day for s in stamps} == {1} and min(stamps) == datetime(2026, 2, 1) and max(stamps) == datetime(2026, 7, 1)
+    h = registry.model_history(store.read("model_publications")).filter(F.col("name").startswith("spend_forecast_"))
+    assert sorted(r["version"] for r in h.filter(F.col("name") == "spend_forecast_smb").collect()) == list(range(1, 7))
