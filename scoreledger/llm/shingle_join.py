@@ -23,10 +23,10 @@ from .components import connected_components
 from .shingles import Shingler
 from .tables import saved
 
-# Shingles found this often within one block of shingles count as frequent and are ordered last. The table of
-# the most frequent ones is all that is sent to every task: 16 bytes for each, 2 MB at most. It decides only
-# the order of columns, so the links do not depend on it.
-FREQUENT_IN_BLOCK = 16
+# Shingles found this often within one block of shingles are counted over all blocks, and the most frequent
+# ones are ordered last. Their table is all that is sent to every task: 16 bytes for each, 2 MB at
+# most. It decides only the order of columns, so the links do not depend on it.
+FREQUENT_IN_BLOCK = 3
 MOST_FREQUENT = 1 << 17
 BLOCK = 4_000_000
 
@@ -57,6 +57,12 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
     return np.array([r["shingle"] for r in reversed(top)], dtype=np.int64).view(np.uint64)
 
 
+def _node(found: np.ndarray) -> int | None:
+    """Fingerprint of a whole set; null for an empty one."""
+    mixed = found * np.uint64(0xD6E8FEB86659FD93) ^ (found >> np.uint64(23))
+    return int(np.bitwise_xor.reduce(mixed)) - 2**63 if len(found) else None
+
+
 def _kept(n: int, percent: int) -> int:
     """How many shingles of a set of n must be looked at."""
     return n - -(-percent * n // 100) + 1
@@ -75,7 +81,7 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
             for value in batch.column(1):
                 found = shingler(value.as_py())
                 n.append(len(found))
-                node = int(np.bitwise_xor.reduce(found * np.uint64(0xD6E8FEB86659FD93) ^ (found >> np.uint64(23)))) - 2**63 if len(found) else None
+                node = _node(found)
                 nodes.append(node)
                 if node is None or node in seen:
                     rare.append(None)
@@ -101,12 +107,26 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
     return docs.select("id", "text").mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>")
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough. Reads one text of each set that occurs in a pair."""
+
+    def whole(batches):
+        shingler = Shingler(size)
+        for batch in batches:
+            rows = [(node.as_py(), shingler(value.as_py())) for node, value in zip(batch.column(0), batch.column(1))]
+            rows = [(node, found) for node, found in rows if _node(found) == node]  # ids may repeat with another text
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([n for n, _ in rows], pa.int64()), pa.array([f.view(np.int64) for _, f in rows], pa.list_(pa.int64()))], ["node", "shingles"]
+            )
+
+    pairs = saved(pairs, "candidates")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("first").alias("id"))
+    sets = saved(docs.join(needed, "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
-    return pairs.select("a", "b").join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both)).select("a", "b")
+    similar = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("sa") + F.size("sb") - both))
+    return saved(similar.select("a", "b"), "links")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
@@ -127,19 +147,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     rare = rare.withColumn("low", F.min("node").over(of)).withColumn("high", F.max("node").over(of)).where("low < high").select("node", "shingle")
     shared = saved(rare.unionByName(signed.select("node", F.explode("common").alias("shingle"))).distinct(), "incidence")
 
-    # The sets of all documents that share a column, read from one text of each.
-    members = nodes.join(shared.select("node").distinct(), "node")
-
-    def whole(batches):
-        shingler = Shingler(size)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([shingler(v.as_py()).view(np.int64) for v in batch.column(1)], pa.list_(pa.int64()))], ["node", "shingles"])
-
-    texts = docs.join(members.select("node", F.col("first").alias("id")), "id").select("node", "text")
-    sets = texts.mapInArrow(whole, "node bigint, shingles array<bigint>")
-    sets = saved(sets.join(nodes.select("node", "n"), "node").where(F.size("shingles") == F.col("n")).select("node", "shingles").dropDuplicates(["node"]), "sets")
-
-    sizes = saved(members.select("node", "n"), "set-sizes")
+    sizes = saved(nodes.join(shared.select("node").distinct(), "node"), "set-sizes")
 
     def can_reach(pairs: DataFrame) -> DataFrame:
         """Drop pairs by their sizes and by the most that the columns not multiplied could still add."""
@@ -150,7 +158,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     hubs = shared.groupBy("shingle").agg(F.min("node").alias("b"))
     stars = shared.join(hubs, "shingle").where("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("overlap"))
-    near_hub = saved(_links(can_reach(stars), sets, percent), "links")
+    near_hub = _links(can_reach(stars), docs, sizes, size, percent)
     joined = connected_components(near_hub)
 
     placed = saved(
@@ -163,7 +171,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         .join(placed.select("shingle", F.col("part").alias("pb"), F.col("node").alias("b")), ["shingle", "pb"])
         .groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
     )
-    others = _links(can_reach(between), sets, percent)
+    others = _links(can_reach(between), docs, sizes, size, percent)
     whole_graph = connected_components(near_hub.unionByName(others))
 
     placed_nodes = nodes.join(whole_graph, "node", "left").withColumn("part", F.coalesce("component", "node"))
