@@ -19,13 +19,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import saved
+from .tables import in_parts, saved
 
 SAMPLE = 512
 CENTROIDS = 4
 BUCKETS = 8192
-# Texts further from every centroid than this share of the typical distance's cosine are rejected.
+# A text is rejected if its cosine is below this share of what is typical for the centroid's own texts.
 REJECT_SHARE = 0.35
+# A text with fewer different n-grams than this has a smaller cosine with any centroid, by about the root of
+# its share of this number; the least cosine shrinks with it.
+SHORT = 400
 _PIECE = 1 << 20
 
 
@@ -123,19 +126,18 @@ def identify(text: str | Column, model: LanguageModel) -> Column:
     @F.pandas_udf("language string, score double, rejected boolean")
     def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         count = NgramCounter()
-        for texts in batches:
-            parts = []
-            for at in range(0, len(texts), 256):
-                counts = np.stack([count(t) for t in texts.iloc[at : at + 256]])
-                cosine = _vectors(counts, model.weights) @ model.centroids.T
-                best = cosine.argmax(axis=1)
-                score = cosine[np.arange(len(best)), best].astype(np.float64).clip(0, 1)
-                blank = ~counts.any(axis=1)
-                parts.append(pd.DataFrame({
-                    "language": np.where(blank, "und", np.array(model.languages, object)[best]),
-                    "score": np.where(blank, 0.0, score),
-                    "rejected": blank | (score < model.least[best]),
-                }))
-            yield pd.concat(parts) if parts else pd.DataFrame({"language": [], "score": [], "rejected": []})
+        for texts in in_parts(batches):
+            counts = np.stack([count(t) for t in texts])
+            cosine = _vectors(counts, model.weights) @ model.centroids.T
+            best = cosine.argmax(axis=1)
+            score = cosine[np.arange(len(best)), best].astype(np.float64).clip(0, 1)
+            different = (counts > 0).sum(axis=1)
+            blank = different == 0
+            least = model.least[best] * np.sqrt(np.minimum(1, different / SHORT))
+            yield pd.DataFrame({
+                "language": np.where(blank, "und", np.array(model.languages, object)[best]),
+                "score": np.where(blank, 0.0, score),
+                "rejected": blank | (score < least),
+            })
 
     return nearest(text)

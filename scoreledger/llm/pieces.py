@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .tables import in_parts
+
 MARK = "▁"
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 250_000
 _MARKED_WORD = re.compile(" *[^ ]+| +")
 
 
@@ -81,7 +83,7 @@ def encode(text: str | Column, model: bytes) -> Column:
     @F.pandas_udf("array<int>")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = PieceTable(model)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.Series([table(t).view(np.int32) for t in texts], dtype=object)
 
     return ids(text)
@@ -93,7 +95,7 @@ def decode(ids: str | Column, model: bytes) -> Column:
     @F.pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         table = PieceTable(model)
-        for arrays in batches:
+        for arrays in in_parts(batches):
             yield pd.Series([None if a is None else table.decode(np.asarray(a)) for a in arrays], dtype=object)
 
     return text(ids)
@@ -105,7 +107,7 @@ def round_trip(text: str | Column, model: bytes) -> Column:
     @F.pandas_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
     def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = PieceTable(model)
-        for texts in batches:
+        for texts in in_parts(batches):
             rows = []
             for t in texts:
                 ids = table(t)

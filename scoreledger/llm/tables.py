@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,10 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for a null or blank text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), lambda w: w != "")
+
+
+def in_parts(batches: Iterator[pd.Series], rows: int = 256) -> Iterator[pd.Series]:
+    """Hand Arrow batches on in small parts, so that a task holds few results at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]

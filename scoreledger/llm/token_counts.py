@@ -18,7 +18,9 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TABLE_WORDS = 2_000_000
+from .tables import in_parts
+
+TABLE_WORDS = 500_000
 _SPACE = regex.compile(r"\p{White_Space}+")
 # Separators that str.split() takes for white space, though Unicode does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -133,7 +135,7 @@ def token_count(text: str | Column, spec: dict) -> Column:
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TokenCounter(spec)
-        for texts in batches:
+        for texts in in_parts(batches):
             yield pd.Series([counter(t) for t in texts], dtype="int64")
 
     return count(text)
