@@ -8,7 +8,7 @@ of documents, and pairs whose sum cannot reach the overlap that their sizes ask
 pairs left are checked on their whole sets, so the links are exact.
 
 Large groups of near copies would have a pair for every two members. So each document is first compared only
-with one hub per shared shingle; documents already joined through hubs need no further comparison, and the
+with one hub per shared shingle, the document with the fewest shingles of its own; documents already joined through hubs need no further comparison, and the
 second product runs only between different components. Texts with equal shingle sets count as one document.
 """
 
@@ -29,6 +29,7 @@ from .tables import saved
 FREQUENT_IN_BLOCK = 3
 MOST_FREQUENT = 1 << 17
 BLOCK = 4_000_000
+MOST_SENT = 1_000_000
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -120,7 +121,10 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
             )
 
     pairs = saved(pairs, "candidates")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("first").alias("id"))
+    needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("first").alias("id")), "needed")
+    # Two numbers a row: up to 16 MB are sent to every executor, which spares a shuffle of all texts.
+    if needed.count() <= MOST_SENT:
+        needed = F.broadcast(needed)
     sets = saved(docs.join(needed, "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
@@ -147,31 +151,45 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     rare = rare.withColumn("low", F.min("node").over(of)).withColumn("high", F.max("node").over(of)).where("low < high").select("node", "shingle")
     shared = saved(rare.unionByName(signed.select("node", F.explode("common").alias("shingle"))).distinct(), "incidence")
 
-    sizes = saved(nodes.join(shared.select("node").distinct(), "node"), "set-sizes")
-
-    def can_reach(pairs: DataFrame) -> DataFrame:
-        """Drop pairs by their sizes and by the most that the columns not multiplied could still add."""
-        need = percent * (F.col("na") + F.col("nb")) / (100.0 + percent) - 1e-6
-        unseen = F.greatest(F.col("na"), F.col("nb")) * percent / 100.0
-        sized = pairs.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("na")), "a").join(sizes.select(F.col("node").alias("b"), F.col("n").alias("nb")), "b")
-        return sized.where((F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent) & (F.col("overlap") + unseen >= need)).select("a", "b")
-
-    hubs = shared.groupBy("shingle").agg(F.min("node").alias("b"))
-    stars = shared.join(hubs, "shingle").where("node > b").groupBy(F.col("node").alias("a"), "b").agg(F.count(F.lit(1)).alias("overlap"))
-    near_hub = _links(can_reach(stars), docs, sizes, size, percent)
+    # Columns of a document that no other has cannot be in an overlap: at most ``most`` of its n shingles can.
+    met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node")
+    seen = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+    sizes = saved(met.select("node", "first", "n", (F.col("n") - seen + F.col("met")).alias("most")), "set-sizes")
+    shared = shared.join(sizes.select("node", "n", "most"), "node")
+
+    def possible(n1, most1, n2, most2):
+        """Whether sets of these sizes can be similar enough."""
+        overlap = F.least(most1, most2, n1, n2)
+        return 100 * overlap >= percent * (n1 + n2 - overlap)
+
+    # The hub of a column is the document with the largest part of its shingles in others.
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", "n", "most")).alias("hub"))
+    stars = shared.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible(F.col("n"), F.col("most"), F.col("hub.n"), F.col("hub.most")))
+    near_hub = _links(stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), docs, sizes, size, percent)
     joined = connected_components(near_hub)
 
-    placed = saved(
-        shared.join(joined, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("part")), "incidence"
-    )
-    parts = placed.select("shingle", "part").distinct()
-    mixed = parts.alias("x").join(parts.alias("y"), "shingle").where("x.part < y.part").select("shingle", F.col("x.part").alias("pa"), F.col("y.part").alias("pb"))
+    # Pairs from different components. Components are matched first, by bounds on their members' sizes.
+    placed = saved(shared.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "incidence")
+    parts = placed.groupBy("shingle", "part").agg(F.min("n").alias("n"), F.max("most").alias("most"), F.max("n").alias("largest"))
+    smallest = parts.groupBy("shingle").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    # A component whose best case with the smallest set of the column fails has no partner in it.
+    best = F.greatest(F.least("most", "largest"), F.lit(1))
+    parts = parts.join(smallest, "shingle").where(100 * best >= percent * (F.col("n") + F.greatest(F.col("smallest"), best) - best)).drop("smallest", "parts")
+    x, y = parts.alias("x"), parts.alias("y")
+    overlap = F.least("x.most", "y.most", "x.largest", "y.largest")
+    fits = 100 * overlap >= percent * (F.col("x.n") + F.col("y.n") - overlap)
+    mixed = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & fits).select("x.shingle", F.col("x.part").alias("pa"), F.col("y.part").alias("pb"))
+    side = lambda of: placed.select("shingle", F.col("part").alias(f"p{of}"), F.col("node").alias(of), F.col("n").alias(f"n{of}"), F.col("most").alias(f"most_{of}"))
     between = (
-        mixed.join(placed.select("shingle", F.col("part").alias("pa"), F.col("node").alias("a")), ["shingle", "pa"])
-        .join(placed.select("shingle", F.col("part").alias("pb"), F.col("node").alias("b")), ["shingle", "pb"])
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("overlap"))
+        mixed.join(side("a"), ["shingle", "pa"])
+        .join(side("b"), ["shingle", "pb"])
+        .where(possible(F.col("na"), F.col("most_a"), F.col("nb"), F.col("most_b")))
+        .groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("overlap"))
     )
-    others = _links(can_reach(between), docs, sizes, size, percent)
+    # The overlap still missing must fit into the columns that were not multiplied.
+    need = percent * (F.col("na") + F.col("nb")) / (100.0 + percent) - 1e-6
+    between = between.where(F.col("overlap") + F.greatest("na", "nb") * percent / 100.0 >= need).select("a", "b")
+    others = _links(between, docs, sizes, size, percent)
     whole_graph = connected_components(near_hub.unionByName(others))
 
     placed_nodes = nodes.join(whole_graph, "node", "left").withColumn("part", F.coalesce("component", "node"))
