@@ -15,13 +15,18 @@ def name_key(name) -> Column:
     return F.lower(F.rtrim(_col(name)))
 
 
+def _stripped(text) -> Column:
+    """Text without white space at either end: spaces, tabs, line ends and form feeds."""
+    return F.btrim(_col(text), F.lit(" \t\n\x0b\f\r"))
+
+
 def account_key(key) -> Column:
-    """Account keys match after trimming spaces and upper-casing; other characters must agree."""
-    return F.upper(F.trim(_col(key)))
+    """Account keys match after trimming white space and upper-casing; other characters must agree."""
+    return F.upper(_stripped(key))
 
 
 def segment_key(segment) -> Column:
-    return F.lower(F.trim(_col(segment)))
+    return F.lower(_stripped(segment))
 
 
 def utc_day(ts) -> Column:

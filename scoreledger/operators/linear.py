@@ -111,7 +111,8 @@ def retrain_by_period(df: DataFrame, group: str, ts: str, label: str, feature: s
         F.max(feature).alias("xmax"),
     )
     months = F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
-    grid = rows.select(group).distinct().select(group, F.explode(months).alias("month"))
+    # Every group has its months, also one without a single usable row.
+    grid = df.where(F.col(group).isNotNull()).select(group).distinct().select(group, F.explode(months).alias("month"))
     full = grid.join(per, [group, "month"], "left").na.fill(0, ["n"])
     w = Window.partitionBy(group).orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.sum("n").over(w)

@@ -301,9 +301,27 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
     """Score a whole table as consecutive logged requests of ``size`` rows (ids m+1..m+size, ...).
 
     Batches are a column, not a driver loop: predictions, begin calls and end calls are each one write.
-    Returns one row per batch with its id range and first and last obs_id.
+    Returns one row per batch with its id range and first and last obs_id. A failure before any batch is open
+    is logged as one failed request, a later one closes every batch with the error text; both raise.
     """
-    mid, version, params = require_model(current_model(store, name), name)
+    found = current_model(store, name)
+    try:
+        return _score_batches(store, observations, require_model(found, name), size, clock)
+    except _Logged as failure:
+        raise failure.__cause__ from None
+    except Exception as exc:
+        log_id = store.max_of("request_begins", "log_id") + 1
+        store.append_rows("request_begins", [(log_id, found and found[0], DEFAULT_DESTINATION, clock())], batch=f"log-{log_id}")
+        _end(store, log_id, None, None, clock(), format_error(exception_code(exc), str(exc)))
+        raise
+
+
+class _Logged(Exception):
+    """Carries an error whose requests are closed already."""
+
+
+def _score_batches(store: LedgerStore, observations: DataFrame, model: tuple, size: int, clock: Clock) -> DataFrame:
+    mid, version, params = model
     coefficients = params.get("coefficients") or {}
     pred = lin.linear_prediction(params.get("intercept"), coefficients)
     last_id = store.max_of("predictions", "id")
@@ -337,18 +355,27 @@ def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "s
         F.lit(DEFAULT_DESTINATION).alias("destination_table"), ntz(started).alias("started_at"),
     )
     store.append("request_begins", begins, batch=tag)
-    store.append("predictions", scored, batch=tag, sort_by="id")
-    ended = clock()
-    written = store.read_appended("predictions", batch=tag)
-    done = written.select(F.expr(f"(id - {last_id} - 1) div {int(size)} + 1").alias("batch"), "id").groupBy("batch").agg(
-        F.min("id").alias("lo"), F.max("id").alias("hi")
-    )
-    ends = done.select(
-        (F.col("batch") + F.lit(last_call)).alias("call_id"), (F.col("batch") + F.lit(last_log)).alias("log_id"),
-        F.col("lo").alias("earliest_destination_id"), F.col("hi").alias("latest_destination_id"),
-        ntz(ended).alias("ended_at"), F.lit(None).cast("string").alias("errors"),
-    )
-    store.append("request_ends", ends, batch=tag)
+    try:
+        store.append("predictions", scored, batch=tag, sort_by="id")
+        ended = clock()
+        written = store.read_appended("predictions", batch=tag)
+        done = written.select(F.expr(f"(id - {last_id} - 1) div {int(size)} + 1").alias("batch"), "id").groupBy("batch").agg(
+            F.min("id").alias("lo"), F.max("id").alias("hi")
+        )
+        ends = done.select(
+            (F.col("batch") + F.lit(last_call)).alias("call_id"), (F.col("batch") + F.lit(last_log)).alias("log_id"),
+            F.col("lo").alias("earliest_destination_id"), F.col("hi").alias("latest_destination_id"),
+            ntz(ended).alias("ended_at"), F.lit(None).cast("string").alias("errors"),
+        )
+        store.append("request_ends", ends, batch=tag)
+    except Exception as exc:
+        failed = begins.select(
+            (F.col("log_id") - last_log + last_call).alias("call_id"), "log_id",
+            F.lit(None).cast("bigint").alias("earliest_destination_id"), F.lit(None).cast("bigint").alias("latest_destination_id"),
+            ntz(clock()).alias("ended_at"), F.lit(format_error(exception_code(exc), str(exc))).alias("errors"),
+        )
+        store.append("request_ends", failed, batch=f"{tag}-failed")
+        raise _Logged from exc
     return summary
 
 
@@ -491,8 +518,8 @@ def load_observations(observations: DataFrame, rules: list[dict], out_root: str,
     spark.createDataFrame(errored, "rule_id BIGINT, target_column STRING").coalesce(1).write.parquet(
         f"{out_root}/errored_rules"
     )
-    clean = spark.read.parquet(f"{out_root}/observations_checked/accepted=true")
-    return clean.select(*observations.columns)
+    checked = spark.read.schema(tagged.schema).parquet(f"{out_root}/observations_checked")
+    return checked.where("accepted").select(*observations.columns)
 
 
 def request_log_table(begins: DataFrame, ends: DataFrame, out_root: str) -> DataFrame:

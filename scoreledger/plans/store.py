@@ -5,10 +5,9 @@ predictions are appended, and the registry and request log are derived from them
 top of a read-only base folder of the same tables (``<table>.parquet``); reads return the base rows plus
 everything appended under ``root/<table>/``.
 
-Each append goes to its own sub-folder ``batch=<label>``. Nothing is deleted or overwritten: an append
-whose folder already holds a committed write (Spark's ``_SUCCESS`` marker) is skipped, so a replayed
-batch adds no rows; an attempt that crashed before committing left no visible files (Spark's output
-committer only publishes files at job commit), so the retry simply writes them.
+Each append goes to its own sub-folder ``batch=<label>``. Nothing is deleted or overwritten. A batch is written
+into a hidden folder first, which readers skip, and gets its own name only when it is complete; a batch whose
+folder exists is skipped. So a replayed batch adds no rows, whenever the first attempt ended.
 The store assumes one writer at a time.
 """
 
@@ -46,6 +45,19 @@ def _footer_aggregates(spark: SparkSession):
                 spark.conf.set(k, v)
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write a folder as a whole, unless it exists. An attempt that fails leaves a hidden folder at most."""
+    target = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target):
+        return
+    parent = path.rstrip("/").rpartition("/")[0]
+    attempt = f"{parent}/_writing-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    if not fs.rename(df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"could not publish {path}")
+
+
 class LedgerStore:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
@@ -64,7 +76,7 @@ class LedgerStore:
         return bool(fs.exists(p))
 
     def has_parquet(self, path: str) -> bool:
-        """True when the folder holds at least one finished Parquet file (a _SUCCESS marker)."""
+        """True when the folder holds at least one Parquet file."""
         fs, p = self._fs_path(path)
         if not fs.exists(p):
             return False
@@ -75,9 +87,6 @@ class LedgerStore:
                 return True
         return False
 
-    def committed(self, path: str) -> bool:
-        return self.exists(f"{path}/_SUCCESS")
-
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -145,18 +154,18 @@ class LedgerStore:
                schema: str | None = None) -> str:
         """Append rows (cast to the declared schema) as one new part; returns the part folder.
 
-        With a ``batch`` label the write happens at most once: a committed folder is left as it is.
+        With a ``batch`` label the write happens at most once: an existing folder is left as it is.
         Tables outside the ledger pass their own ``schema``.
         """
         cols = [c.split(" ", 1) for c in (schema or SCHEMAS[name]).split(", ")]
         label = batch if batch is not None else f"part-{uuid.uuid4().hex[:12]}"
         path = self.batch_path(name, label)
-        if self.committed(path):
+        if self.exists(path):
             return path
         shaped = df.select(*[F.col(c).cast(t).alias(c) for c, t in cols])
         if sort_by:
             shaped = shaped.sortWithinPartitions(sort_by)
-        shaped.write.mode("append").parquet(path)
+        write_once(shaped, path)
         return path
 
     def append_rows(self, name: str, rows: list[tuple], batch: str | None = None, schema: str | None = None) -> str:

@@ -1,13 +1,14 @@
 """Session settings and the shared work folder.
 
 Every job that must cut lineage or write intermediate tables uses the folder the cluster names in
-``spark.checkpoint.dir``. Only when that setting is absent (a laptop or a test run) does the library pick
-a private local folder and register it as the checkpoint directory.
+``spark.checkpoint.dir``. Only in local mode (a laptop or a test run) may that setting be absent: the library
+then picks a private local folder and registers it as the checkpoint directory.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,8 +49,8 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset, creates a private folder and
-    sets it, which is only suitable for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. When it is unset, a local session gets a private folder;
+    on a cluster that would scatter files over its machines, so it is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -59,6 +60,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="scoreledger-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

@@ -11,17 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import registry as reg
 from ..operators.requests import request_log
-
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
-def _write_once(df: DataFrame, path: str) -> None:
-    if not _committed(df.sparkSession, path):
-        df.write.mode("append").parquet(path)
+from ..plans.store import write_once
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -84,7 +74,7 @@ def _as_log(merged: DataFrame) -> DataFrame:
 
 def request_log_batch(merged: DataFrame, batch_id: int, out_root: str) -> None:
     """Write the log rows of the requests a micro-batch changed (merged state from the stream)."""
-    _write_once(_as_log(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/log/batch={batch_id}")
+    write_once(_as_log(merged).withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/log/batch={batch_id}")
 
 
 def request_log_stream(begins: DataFrame, ends: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
@@ -125,13 +115,13 @@ def publication_batch(pubs: DataFrame, batch_id: int, out_root: str) -> None:
     """
     spark = pubs.sparkSession
     checked = reg.validate_publications(pubs)
-    _write_once(checked.filter(F.col("refusal").isNull()).drop("refusal", "name_key"),
+    write_once(checked.filter(F.col("refusal").isNull()).drop("refusal", "name_key"),
                 f"{out_root}/history_feed/batch={batch_id}")
-    _write_once(checked.filter(F.col("refusal").isNotNull()).drop("name_key"),
+    write_once(checked.filter(F.col("refusal").isNotNull()).drop("name_key"),
                 f"{out_root}/quarantine/batch={batch_id}")
     feed = _read_parts(spark, f"{out_root}/history_feed", FEED_SCHEMA)
     current = reg.current_registry(reg.model_history(feed)).drop("name_key")
-    _write_once(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/registry/batch={batch_id}")
+    write_once(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/registry/batch={batch_id}")
 
 
 def publication_stream(pubs: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
@@ -169,7 +159,7 @@ def request_workload_stream(begins: DataFrame, out_root: str, checkpoint: str, a
     counts = hourly_request_counts(begins)
 
     def handle(df, bid):
-        _write_once(df.withColumn("batch_id", F.lit(bid).cast("bigint")), f"{out_root}/counts/batch={bid}")
+        write_once(df.withColumn("batch_id", F.lit(bid).cast("bigint")), f"{out_root}/counts/batch={bid}")
 
     return _run(counts, handle, checkpoint, available_now, mode="update")
 
