@@ -322,6 +322,36 @@ SELECT l.model_id, v.version, count(*) AS n_requests, count(*) FILTER (WHERE sta
   END AS error_rate
 FROM log l JOIN req_versions v USING (log_id) WHERE v.version IS NOT NULL GROUP BY ALL"""
 
+PREDICTIONS_BY_IDS = _with(LOG_CTES) + """
+SELECT * FROM predictions WHERE id IN (
+  SELECT unnest([earliest_destination_id, latest_destination_id]) FROM log
+  WHERE status = 'ok' AND destination_table = 'ledger.predictions')"""
+
+SPLIT_LEAKAGE = _with(HISTORY_CTES) + """
+SELECT id, version, pub_id, n_train, n_test, n_both, n_both / nullif(n_test, 0)::DOUBLE AS leaked_share
+FROM history JOIN (
+  SELECT pub_id, count(DISTINCT obs_id) FILTER (WHERE part = 'train') AS n_train,
+    count(DISTINCT obs_id) FILTER (WHERE part = 'test') AS n_test,
+    count(DISTINCT obs_id) FILTER (WHERE part = 'test' AND (pub_id, obs_id) IN (
+      SELECT (pub_id, obs_id) FROM training_rows WHERE part = 'train')) AS n_both
+  FROM training_rows GROUP BY pub_id) USING (pub_id)"""
+
+MODEL_INPUT_RANGES = _with(HISTORY_CTES) + """,
+seen AS (
+  SELECT DISTINCT t.pub_id, t.obs_id, o.tenure_months, o.spend_monthly, o.visits_weekly, o.tickets_open
+  FROM training_rows t JOIN observations o USING (obs_id) WHERE t.part = 'train'
+),
+long AS (
+  SELECT pub_id, unnest(['tenure_months', 'spend_monthly', 'visits_weekly', 'tickets_open']) AS feature,
+    unnest([tenure_months, spend_monthly, visits_weekly, tickets_open]) AS v
+  FROM seen
+),
+names AS (SELECT unnest(['tenure_months', 'spend_monthly', 'visits_weekly', 'tickets_open']) AS feature)
+SELECT h.id, h.version, n.feature, count(v) AS n, min(v) AS min_value, max(v) AS max_value
+FROM history h CROSS JOIN names n
+LEFT JOIN (SELECT * FROM long WHERE NOT isnan(v)) l ON l.pub_id = h.pub_id AND l.feature = n.feature
+GROUP BY h.id, h.version, n.feature"""
+
 MULTI_END_REQUESTS = """
 WITH calls AS (SELECT DISTINCT * FROM request_ends WHERE log_id IN (SELECT log_id FROM request_begins)),
 o AS (
@@ -773,6 +803,9 @@ _QUERIES = {
     "request_workload_stream": REQUEST_WORKLOAD_HOURLY,
     "refused_publications": REFUSED_PUBLICATIONS,
     "unmatched_end_calls": UNMATCHED_END_CALLS,
+    "predictions_by_ids": PREDICTIONS_BY_IDS,
+    "split_leakage": SPLIT_LEAKAGE,
+    "model_input_ranges": MODEL_INPUT_RANGES,
 }
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.jsontext import features_json
 from ..functions.keys import segment_key
 from ..operators import audit, checks, classification, features as feat, kmeans as km, linear as lin
-from ..operators import monitor, registry as reg, requests as rq
+from ..operators import monitor, registry as reg, requests as rq, training
 from ..session import configure, fresh_dir
 from ..sources.query import fallback_source as _fallback, query_source as _query
 from ..sources.tables import PRIMARY_KEYS, read_table
@@ -261,6 +261,23 @@ def subject_predictions(spark, root, account: str = SUBJECT_ACCOUNT):
     return audit.subject_predictions(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root), account)
 
 
+def predictions_by_ids(spark, root):
+    """The first and last stored prediction of every successful request."""
+    ok = _log(spark, root).where((F.col("status") == "ok") & (F.col("destination_table") == "ledger.predictions"))
+    ids = ok.select(F.explode(F.array("earliest_destination_id", "latest_destination_id")).alias("id"))
+    return rq.predictions_by_ids(_t(spark, root, "predictions"), ids)
+
+
+def split_leakage(spark, root):
+    """Model versions with the rows they were trained on, tested on, and both."""
+    return training.split_leakage(_t(spark, root, "training_rows"), _history(spark, root))
+
+
+def model_input_ranges(spark, root):
+    """The range of each input feature that each model version saw in training."""
+    return training.input_ranges(_t(spark, root, "training_rows"), _t(spark, root, "observations"), _history(spark, root))
+
+
 def prediction_drift(spark, root):
     """Daily mean and spread of predictions per model version, and the shift from the day before."""
     reqs = audit.request_versions(_log(spark, root), _history(spark, root))

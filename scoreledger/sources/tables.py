@@ -33,6 +33,7 @@ SCHEMAS = {
         "rule_id BIGINT, suite STRING, target_table STRING, target_column STRING, rule_kind STRING, "
         "argument STRING"
     ),
+    "training_rows": "entry_id BIGINT, pub_id BIGINT, obs_id BIGINT, part STRING",
 }
 
 # The first column of each raw table is its primary key.

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["model_publications", "request_begins", "request_ends", "predictions", "observations", "column_rules"]
+TABLES = ["model_publications", "request_begins", "request_ends", "predictions", "observations", "column_rules", "training_rows"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
