@@ -8,8 +8,13 @@ of documents, and pairs whose sum cannot reach the overlap that their sizes ask
 pairs left are checked on their whole sets, so the links are exact.
 
 Large groups of near copies would have a pair for every two members. So each document is first compared only
-with one hub per shared shingle, the document with the fewest shingles of its own; documents already joined through hubs need no further comparison, and the
-second product runs only between different components. Texts with equal shingle sets count as one document.
+with one hub per shared shingle, the document with the fewest shingles of its own. Documents joined through
+hubs need no further comparison: the second product takes, for each shingle, only the documents outside its
+largest component and looks for partners in other components. Texts with equal shingle sets count as one.
+
+Each set also has a parity bitmap: a bit is on if an odd number of its shingles falls on it. Every shingle that
+only one of two sets has flips one bit, so two bitmaps never differ in more bits than the sets in shingles.
+Pairs whose bitmaps differ too much are discarded inside the join, before they become rows.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import Shingler
-from .tables import saved
+from .tables import saved, sent_if_small
 
 # Shingles found this often within one block of shingles are counted over all blocks, and the most frequent
 # ones are ordered last. Their table is all that is sent to every task: 16 bytes for each, 2 MB at
@@ -29,7 +34,9 @@ from .tables import saved
 FREQUENT_IN_BLOCK = 3
 MOST_FREQUENT = 1 << 17
 BLOCK = 4_000_000
-MOST_SENT = 1_000_000
+# 64-bit words in a parity bitmap.
+PARITY_WORDS = 8
+PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -64,31 +71,39 @@ def _node(found: np.ndarray) -> int | None:
     return int(np.bitwise_xor.reduce(mixed)) - 2**63 if len(found) else None
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    """Parity bitmap of a set as PARITY_WORDS integers."""
+    times = np.bincount((found >> np.uint64(11)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
+    return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
+
+
 def _kept(n: int, percent: int) -> int:
     """How many shingles of a set of n must be looked at."""
     return n - -(-percent * n // 100) + 1
 
 
 def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty) and the shingles to
-    join on, split into ``rare`` and ``common``. Copies within a batch carry them only once."""
+    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), the parity bitmap and
+    the shingles to join on, split into ``rare`` and ``common``. Copies within a batch carry these only once."""
     order = np.argsort(frequent)
     by_value = frequent[order]
 
     def sign(batches):
         shingler = Shingler(size)
         for batch in batches:
-            seen, n, nodes, rare, common = set(), [], [], [], []
+            seen, n, nodes, parity, rare, common = set(), [], [], [], [], []
             for value in batch.column(1):
                 found = shingler(value.as_py())
                 n.append(len(found))
                 node = _node(found)
                 nodes.append(node)
                 if node is None or node in seen:
+                    parity.append([None] * PARITY_WORDS)
                     rare.append(None)
                     common.append(None)
                     continue
                 seen.add(node)
+                parity.append(_parity(found).tolist())
                 keep = _kept(len(found), percent)
                 if len(by_value):
                     at = np.minimum(np.searchsorted(by_value, found), len(by_value) - 1)
@@ -101,11 +116,13 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                 common.append(many.view(np.int64))
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists)],
-                ["id", "n_shingles", "node", "rare", "common"],
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists)]
+                + [pa.array([p[i] for p in parity], pa.int64()) for i in range(PARITY_WORDS)],
+                ["id", "n_shingles", "node", "rare", "common", *PARITY],
             )
 
-    return docs.select("id", "text").mapInArrow(sign, "id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>")
+    bitmap = ", ".join(f"{c} bigint" for c in PARITY)
+    return docs.select("id", "text").mapInArrow(sign, f"id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>, {bitmap}")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -122,10 +139,7 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
 
     pairs = saved(pairs, "candidates")
     needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("first").alias("id")), "needed")
-    # Two numbers a row: up to 16 MB are sent to every executor, which spares a shuffle of all texts.
-    if needed.count() <= MOST_SENT:
-        needed = F.broadcast(needed)
-    sets = saved(docs.join(needed, "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
+    sets = saved(docs.join(sent_if_small(needed), "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -143,7 +157,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     frequent = frequent_shingles(docs, size)
     signed = saved(signatures(docs, frequent, size, percent), "shingles")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"))
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), *[F.max(c).alias(c) for c in PARITY])
 
     # Columns that hold one document only cannot add to any overlap.
     rare = signed.select("node", F.explode("rare").alias("shingle"))
@@ -154,7 +168,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # Columns of a document that no other has cannot be in an overlap: at most ``most`` of its n shingles can.
     met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node")
     seen = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    sizes = saved(met.select("node", "first", "n", (F.col("n") - seen + F.col("met")).alias("most")), "set-sizes")
+    sizes = saved(met.select("node", "first", "n", (F.col("n") - seen + F.col("met")).alias("most"), *PARITY), "set-sizes")
     shared = shared.join(sizes.select("node", "n", "most"), "node")
 
     def possible(n1, most1, n2, most2):
@@ -168,27 +182,28 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     near_hub = _links(stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), docs, sizes, size, percent)
     joined = connected_components(near_hub)
 
-    # Pairs from different components. Components are matched first, by bounds on their members' sizes.
+    # Pairs from different components. At least one of the two lies outside the largest component of the column.
     placed = saved(shared.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "incidence")
-    parts = placed.groupBy("shingle", "part").agg(F.min("n").alias("n"), F.max("most").alias("most"), F.max("n").alias("largest"))
-    smallest = parts.groupBy("shingle").agg(F.min("n").alias("smallest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    # A component whose best case with the smallest set of the column fails has no partner in it.
-    best = F.greatest(F.least("most", "largest"), F.lit(1))
-    parts = parts.join(smallest, "shingle").where(100 * best >= percent * (F.col("n") + F.greatest(F.col("smallest"), best) - best)).drop("smallest", "parts")
-    x, y = parts.alias("x"), parts.alias("y")
-    overlap = F.least("x.most", "y.most", "x.largest", "y.largest")
-    fits = 100 * overlap >= percent * (F.col("x.n") + F.col("y.n") - overlap)
-    mixed = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") < F.col("y.part")) & fits).select("x.shingle", F.col("x.part").alias("pa"), F.col("y.part").alias("pb"))
-    side = lambda of: placed.select("shingle", F.col("part").alias(f"p{of}"), F.col("node").alias(of), F.col("n").alias(f"n{of}"), F.col("most").alias(f"most_{of}"))
+    parts = placed.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("members"))
+    mixed = parts.groupBy("shingle").agg(F.max(F.struct("members", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    members = saved(placed.join(mixed.drop("parts"), "shingle").join(sizes.select("node", *PARITY), "node"), "mixed-columns")
+    x, y = members.where("part != largest").alias("x"), members.alias("y")
+    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY), F.lit(0))
     between = (
-        mixed.join(side("a"), ["shingle", "pa"])
-        .join(side("b"), ["shingle", "pb"])
-        .where(possible(F.col("na"), F.col("most_a"), F.col("nb"), F.col("most_b")))
-        .groupBy("a", "b", "na", "nb").agg(F.count(F.lit(1)).alias("overlap"))
+        x.join(
+            y,
+            (F.col("x.shingle") == F.col("y.shingle"))
+            & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
+            & possible(F.col("x.n"), F.col("x.most"), F.col("y.n"), F.col("y.most"))
+            # Similar sets differ in at most this share of their shingles.
+            & ((100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))),
+        )
+        .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"), F.greatest("x.n", "y.n").alias("larger"))
+        .agg(F.count(F.lit(1)).alias("overlap"))
     )
     # The overlap still missing must fit into the columns that were not multiplied.
-    need = percent * (F.col("na") + F.col("nb")) / (100.0 + percent) - 1e-6
-    between = between.where(F.col("overlap") + F.greatest("na", "nb") * percent / 100.0 >= need).select("a", "b")
+    need = percent * F.col("total") / (100.0 + percent) - 1e-6
+    between = between.where(F.col("overlap") + F.col("larger") * percent / 100.0 >= need).select("a", "b")
     others = _links(between, docs, sizes, size, percent)
     whole_graph = connected_components(near_hub.unionByName(others))
 

@@ -13,6 +13,9 @@ from ..session import fresh_dir
 # A word is a run of characters other than the ASCII space and the controls from tab to carriage return.
 WORD_BREAKS = r"[\x20\x09-\x0D]+"
 
+# Largest number of rows, of a few numbers each, that is sent to every executor to spare a shuffle of texts.
+MOST_SENT = 1_000_000
+
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the cluster's shared work folder and read it back.
@@ -24,6 +27,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcasting if it has at most ``MOST_SENT`` of them."""
+    return F.broadcast(table) if table.count() <= MOST_SENT else table
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; an empty array for a null or blank text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), WORD_BREAKS), lambda w: w != "")

@@ -85,6 +85,24 @@ def test_frequent_shingles_only_change_the_order(docs, monkeypatch):
     assert sorted(shingle_join.near_duplicates(docs).collect()) == expected
 
 
+def test_near_copies_that_miss_the_hub_are_still_compared(spark):
+    """Made-up copies of one text with up to a third of the words changed: many pairs lie close to the threshold."""
+    rnd = random.Random(11)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(5))
+    base, texts = [word() for _ in range(150)], []
+    for i in range(160):
+        near = list(base)
+        for at in rnd.sample(range(0, 150, 6), i % 9):
+            near[at] = word()
+        texts.append(near)
+    sets = {i: {tuple(t[k : k + 5]) for k in range(len(t) - 4)} for i, t in enumerate(texts)}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    low = components(links, sets)
+    assert 1 < len(set(low.values())) < len(texts)
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == low
+
+
 def test_statistics_match_plain_python(docs, rows):
     stats = {r["doc_id"]: r for r in quality.with_statistics(docs).collect()}
     for i, text, *_ in rows:
