@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreledger.llm import language, mixing, pieces, quality, shingle_join
-from scoreledger.llm.tables import saved, words
+from scoreledger.llm.tables import saved, sent_if_small, words
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,17 +29,17 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     found = shingle_join.near_duplicates(docs)
-    others = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    others = saved(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "others")
+    return docs.join(sent_if_small(others), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that sources meet their target weights."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    sized = docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("bigint").alias("size"))
-    taken = mixing.mix(saved(mixing.quality_weights(sized, labels), "sizes")).where("copies > 0")
-    copies = taken.select(F.col("doc_id").alias("taken_id"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("taken_id")).select(*docs.columns)
+    size = F.size(words(F.col("text"))).cast("bigint").alias("size")
+    sized = docs.select("doc_id", "source", size, mixing.text_weight("text").alias("weight"), F.struct(*docs.columns).alias("document"))
+    ends = mixing.plan(saved(sized.drop("document"), "sizes"))
+    taken = mixing.mix(sized, ends).select("document", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return taken.select("document.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -5,17 +5,22 @@ weighted sample in the manner of Efraimidis and Spirakis: every document draws a
 by its quality weight, and documents are taken in key order until their words reach the target.
 
 No source is sorted as a whole. Keys fall into fixed bins, the words per bin are summed first, and only
-the one bin in which the target is reached is sorted row by row.
+the one bin in which the target is reached is sorted row by row. What comes out is one row per source with the
+last key to take, so each document is decided on where it lies, and no document is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .tables import saved, sent_if_small
+
 SHARES = (5, 2, 1)
 MOST_PASSES = 3
 KEY_BINS = 4096
+# Characters that prose has few of.
+MARKS = "0123456789#*$%&|<>{}[]=_\\/"
 
 
 def source_targets(sizes: DataFrame, source: str = "source", shares=SHARES, most_passes: int = MOST_PASSES) -> DataFrame:
@@ -44,44 +49,75 @@ def source_targets(sizes: DataFrame, source: str = "source", shares=SHARES, most
     return levels.withColumn("target", target).withColumn("passes", passes.cast("bigint")).select(source, "source_size", "target", "passes")
 
 
-def mix(sizes: DataFrame, key: str = "doc_id", source: str = "source", weight: str = "weight", seed: int = 7) -> DataFrame:
-    """Decide how often each document enters the mix.
+def _draw(key: str, weight: str, seed: int) -> Column:
+    """1 - exp(-k) for an exponential key k divided by the weight: the same order, but within 0 and 1."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "size"), 11).cast("double") + 1) / float(2**53 + 1)
+    return 1 - F.pow(uniform, 1 / F.coalesce(F.col(weight), F.lit(1.0)))
+
+
+def _bin(draw: str) -> Column:
+    return F.least(F.floor(F.col(draw) * KEY_BINS), F.lit(KEY_BINS - 1)).cast("int")
 
-    ``sizes`` has the key, the source, ``size`` in words and a positive quality weight (null counts as 1).
-    Adds source_size, target, ``copies`` and ``taken`` (words, repeats counted). The draw depends only on the
-    key, the size and ``seed``, so reruns agree; equal rows are interchangeable.
+
+def plan(sizes: DataFrame, key: str = "doc_id", source: str = "source", weight: str = "weight", seed: int = 7) -> DataFrame:
+    """One row per source: its target, the whole passes over it, and where the sample after them ends.
+
+    The sample takes the bins before ``cut_bin``, and of that bin the documents up to ``last`` (draw and key).
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "size"), 11).cast("double") + 1) / float(2**53 + 1)
-    # 1 - exp(-key) for an exponential key: the same order, but within 0 and 1, so that it can be binned.
-    drawn = sizes.withColumn("draw", 1 - F.pow(uniform, 1 / F.coalesce(F.col(weight), F.lit(1.0))))
-    drawn = drawn.withColumn("bin", F.least(F.floor(F.col("draw") * KEY_BINS), F.lit(KEY_BINS - 1)).cast("int"))
-    targets = source_targets(sizes, source).withColumn("still", F.col("target") - F.col("passes") * F.col("source_size"))
-    bins = drawn.groupBy(source, "bin").agg(F.sum("size").alias("words"))
-    running = F.sum("words").over(Window.partitionBy(source).orderBy("bin"))
+    drawn = sizes.select(F.col(source).alias("of"), F.col(key).alias("key"), "size", _draw(key, weight, seed).alias("draw")).withColumn("bin", _bin("draw"))
+    targets = saved(source_targets(sizes, source).withColumnRenamed(source, "of").withColumn("still", F.col("target") - F.col("passes") * F.col("source_size")), "targets")
     reached = (
-        bins.withColumn("upto", running)
-        .join(targets.select(F.col(source).alias("of"), "still"), F.col(source).eqNullSafe(F.col("of")))
+        drawn.groupBy("of", "bin").agg(F.sum("size").alias("words"))
+        .withColumn("upto", F.sum("words").over(Window.partitionBy("of").orderBy("bin")))
+        .join(targets.select(F.col("of").alias("t"), "still"), F.col("of").eqNullSafe(F.col("t")))
         .where(F.col("upto") > F.col("still"))
-        .groupBy("of")
+        .groupBy("of", "still")
         .agg(F.min(F.struct("bin", (F.col("upto") - F.col("words")).alias("before"))).alias("cut"))
+        .select(F.col("of").alias("t"), "still", F.col("cut.bin").alias("cut_bin"), "cut.before")
     )
-    plan = targets.join(reached, F.col(source).eqNullSafe(F.col("of")), "left").select(
-        F.col(source).alias("of"), "source_size", "target", "passes", "still",
-        F.coalesce("cut.bin", F.lit(KEY_BINS)).alias("cut_bin"), F.coalesce("cut.before", F.lit(0)).alias("before"),
-    )
-    planned = drawn.join(plan, F.col(source).eqNullSafe(F.col("of")))
-    whole = planned.where(F.col("bin") != F.col("cut_bin")).withColumn("once", F.col("bin") < F.col("cut_bin"))
+    reached = saved(reached, "cut-bins")
     # The document that crosses the target is taken if that brings the sum nearer to it.
-    upto = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("draw", key).rowsBetween(Window.unboundedPreceding, 0))
-    edge = planned.where(F.col("bin") == F.col("cut_bin")).withColumn("once", upto - F.col("size") / 2 <= F.col("still"))
+    edge = drawn.join(sent_if_small(reached), F.col("of").eqNullSafe(F.col("t")) & (F.col("bin") == F.col("cut_bin")))
+    edge = edge.groupBy("of", "still", "before", "draw", "key").agg(F.sum("size").alias("size"))
+    upto = F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("draw", "key"))
+    last = edge.withColumn("upto", upto).where(F.col("upto") - F.col("size") / 2 <= F.col("still")).groupBy(F.col("of").alias("l")).agg(F.max(F.struct("draw", "key")).alias("last"))
     return (
-        whole.unionByName(edge)
-        .withColumn("copies", F.least(F.col("passes") + F.col("once").cast("int"), F.lit(MOST_PASSES)).cast("int"))
+        targets.join(reached.drop("still"), F.col("of").eqNullSafe(F.col("t")), "left")
+        .join(last, F.col("of").eqNullSafe(F.col("l")), "left")
+        .select("of", "source_size", "target", "passes", F.coalesce("cut_bin", F.lit(KEY_BINS)).alias("cut_bin"), "last")
+    )
+
+
+def mix(sizes: DataFrame, ends: DataFrame | None = None, key: str = "doc_id", source: str = "source", weight: str = "weight", seed: int = 7) -> DataFrame:
+    """Decide how often each document enters the mix.
+
+    ``sizes`` has the key, the source, ``size`` in words and a positive quality weight (null counts as 1); other
+    columns, such as the text, are passed through. ``ends`` is the ``plan`` for them, made here if missing. Adds source_size, target, ``copies`` and ``taken`` (words,
+    repeats counted). The draw depends only on the key, the size and ``seed``, so reruns agree; rows that agree
+    in key, size and source are taken together.
+    """
+    planned = sizes.withColumn("_draw", _draw(key, weight, seed)).withColumn("_bin", _bin("_draw"))
+    ends = sent_if_small(saved((plan(sizes, key, source, weight, seed) if ends is None else ends).select(F.struct("*").alias("_plan")), "mix-plan"))
+    planned = planned.join(ends, F.col(source).eqNullSafe(F.col("_plan.of")))
+    upto_last = F.coalesce(F.struct(F.col("_draw").alias("draw"), F.col(key).alias("key")) <= F.col("_plan.last"), F.lit(False))
+    once = (F.col("_bin") < F.col("_plan.cut_bin")) | ((F.col("_bin") == F.col("_plan.cut_bin")) & upto_last)
+    return (
+        planned.withColumn("source_size", F.col("_plan.source_size"))
+        .withColumn("target", F.col("_plan.target"))
+        .withColumn("copies", F.least(F.col("_plan.passes") + once.cast("int"), F.lit(MOST_PASSES)).cast("int"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .drop("of", "draw", "bin", "cut_bin", "before", "still", "passes", "once")
+        .drop("_draw", "_bin", "_plan")
     )
 
 
+def text_weight(text: str) -> Column:
+    """Quality weight of a text by itself, from 1 for plain prose down to 0.2 for one with a fifth of digits,
+    symbols and brackets or more. A null or empty text weighs 1."""
+    t = F.col(text)
+    marks = (F.length(t) - F.length(F.translate(t, MARKS, ""))) / F.nullif(F.length(t), F.lit(0))
+    return F.greatest(1 - 4 * F.coalesce(marks, F.lit(0.0)), F.lit(0.2))
+
+
 def quality_weights(sizes: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """Add ``weight`` from quality labels: good documents draw twice as early as unlabelled ones, bad ones
     half as early. A document with several labels gets its best one."""
