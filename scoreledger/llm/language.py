@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import in_parts, saved
+from .tables import in_parts, saved, sent_if_small
 
 SAMPLE = 512
 CENTROIDS = 4
@@ -85,8 +85,9 @@ def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str
     """Learn from all rows with a language and a letter in their text, up to ``SAMPLE`` rows a language."""
     usable = docs.where(F.col(language).isNotNull() & F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     picked = usable.groupBy(language, F.pmod(F.xxhash64(key), F.lit(SAMPLE)).alias("slot")).agg(F.min(key).alias("picked"))
-    picked = picked.groupBy("picked").agg(F.first(language).alias("known"))
-    sample = saved(docs.join(picked, F.col(key) == F.col("picked")).select("known", text).where(F.col(text).isNotNull()), "language-sample")
+    picked = saved(picked.groupBy("picked").agg(F.first(language).alias("known")), "picked")
+    # At most SAMPLE ids a language: sent to the texts, so that these are not shuffled.
+    sample = saved(docs.join(sent_if_small(picked), F.col(key) == F.col("picked")).select("known", text).where(F.col(text).isNotNull()), "language-sample")
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:
         count = NgramCounter()
