@@ -7,10 +7,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.jsontext import is_strict_json
+from .ordered import with_block_context
+
+# Width of the ranges of arrival numbers that check_history compares in one task.
+ARRIVAL_BLOCK = 65_536
 
 
 def check_json(df: DataFrame, table: str, row_id: str, cols: list[str]) -> DataFrame:
@@ -72,13 +76,18 @@ def check_columns(df: DataFrame, table: str, row_id: str, declared: list[tuple])
 
 
 def check_history(valid_pubs_with_ids: DataFrame) -> DataFrame:
-    """Publications stamped earlier than a publication of the same model that arrived before them."""
-    from pyspark.sql import Window
+    """Publications stamped earlier than a publication of the same model that arrived before them.
 
-    w = Window.partitionBy("id").orderBy("pub_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        valid_pubs_with_ids.select("id", "pub_id", "published_at", F.max("published_at").over(w).alias("latest_before"))
-        .filter(F.col("published_at") < F.col("latest_before"))
+    A task looks at ``ARRIVAL_BLOCK`` arrivals; earlier ones count by the latest stamp of their block.
+    """
+    earlier_rows = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = with_block_context(
+        valid_pubs_with_ids.select("id", "pub_id", "published_at"), ["id"], F.expr(f"pub_id div {ARRIVAL_BLOCK}"),
+        [F.max("published_at").alias("_latest")], {"_before": lambda w: F.max("_latest").over(earlier_rows(w))},
+    )
+    inside = F.max("published_at").over(earlier_rows(Window.partitionBy("id", "_block").orderBy("pub_id")))
+    return blocks.select("id", "pub_id", "published_at", F.greatest(inside, "_before").alias("latest_before")).filter(
+        F.col("published_at") < F.col("latest_before")
     )
 
 

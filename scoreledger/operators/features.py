@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ..functions.jsontext import features_json
 from ..functions.keys import finite
-from .ordered import with_positions
+
+# Hexadecimal digits by which the split counts keys: 65,536 counts.
+SPLIT_DIGITS = 4
 
 # The account features the models use, in table order.
 ACCOUNT_FEATURES = ["tenure_months", "spend_monthly", "visits_weekly", "tickets_open"]
@@ -23,25 +25,46 @@ def train_test_split(df: DataFrame, key: str = "obs_id", proportion: float = 0.7
                      exact: bool = True) -> DataFrame:
     """Seeded, repeatable split: keys ordered by (md5('<seed>:<key>'), key); the first floor(p*n) train.
 
-    The order comes from a hash of the key, so it does not depend on row order or partitioning, and the
-    ranking is a distributed dense numbering rather than a global sort into one task. With
-    ``exact=False`` a key trains when its hash falls below the proportion: no numbering and no
-    checkpoint, and the training share is ``proportion`` only in expectation.
+    The order comes from a hash of the key, so it does not depend on row order or partitioning. With
+    ``exact=False`` a key trains when its hash falls below the proportion: nothing is counted first, and the
+    training share is ``proportion`` only in expectation.
     """
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
     if not exact:
-        unit = F.conv(F.substring(digest, 1, 12), 16, 10).cast("double") / F.lit(float(16 ** 12))
+        unit = F.conv(F.substring(_split_hash(key, seed), 1, 12), 16, 10).cast("double") / F.lit(float(16 ** 12))
         return keys.select(key, F.when(unit < F.lit(proportion), F.lit("train")).otherwise(F.lit("test")).alias("part"))
-    hashed = keys.withColumn("_h", digest)
-    ranked = with_positions(hashed, ["_h", key], name="_pos", total_name="_n")
-    n_train = F.floor(F.col("_n") * F.lit(proportion))
-    return ranked.select(key, F.when(F.col("_pos") <= n_train, F.lit("train")).otherwise(F.lit("test")).alias("part"))
+    return keys.select(key, split_part(df, key, proportion, seed).alias("part"))
+
+
+def _split_hash(key: str, seed: int) -> Column:
+    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+
+
+def split_part(df: DataFrame, key: str, proportion: float, seed: int) -> Column:
+    """The part of each row as an expression on its key: 'train' up to the last training key, else 'test'.
+
+    Keys are counted by the first ``SPLIT_DIGITS`` digits of their hash. The counts show which digits the last
+    training key starts with, and only the keys that start so are sorted. One row reaches the driver.
+    """
+    digest = _split_hash(key, seed)
+    keys = df.select(key).filter(F.col(key).isNotNull()).distinct().select(key, digest.alias("_h"))
+    start = F.substring("_h", 1, SPLIT_DIGITS)
+    counts = keys.groupBy(start.alias("_start")).agg(F.count(F.lit(1)).alias("_n"))
+    upto = counts.select("_start", "_n", F.sum("_n").over(Window.orderBy("_start")).alias("_upto"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    n_train = F.floor(F.col("_all") * F.lit(proportion))
+    edge = upto.filter((n_train > 0) & (F.col("_upto") >= n_train)).orderBy("_start").select(
+        "_start", (n_train - F.col("_upto") + F.col("_n")).alias("place")
+    ).first()
+    if edge is None:
+        return F.lit("test")
+    last = keys.filter(start == edge["_start"]).orderBy("_h", key).offset(edge["place"] - 1).first()
+    trains = (digest < last["_h"]) | ((digest == last["_h"]) & (F.col(key) <= F.lit(last[key])))
+    return F.when(trains, F.lit("train")).otherwise(F.lit("test"))
 
 
 def with_split(df: DataFrame, key: str = "obs_id", proportion: float = 0.75, seed: int = 42) -> DataFrame:
-    """The distinct rows of ``df`` with their ``part``."""
-    return distinct_rows(df, key).join(train_test_split(df, key, proportion, seed), key)
+    """The distinct rows of ``df`` that have a key, with their ``part``."""
+    return distinct_rows(df.filter(F.col(key).isNotNull()), key).withColumn("part", split_part(df, key, proportion, seed))
 
 
 def split_counts(split: DataFrame) -> DataFrame:

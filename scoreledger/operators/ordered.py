@@ -15,33 +15,33 @@ the same dense 1..n numbering at any scale:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..session import work_dir
 
 _LOW_BITS = 33
 
-# Range partitions are sized from the optimizer's estimate of the input: about this many bytes each,
-# never fewer than the session's shuffle partitions and never more than the cap.
+# Range partitions are sized from the tables that the input reads: about this many bytes each, and never
+# fewer than the session's shuffle partitions.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_RANGE_PARTITIONS = 50_000
+# Spark gives inputs of unknown size this many bytes or more.
+_UNKNOWN_BYTES = 1 << 62
 
 
 def range_partitions(df: DataFrame, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Number of range partitions for ``df``: its estimated size over ``target_bytes``.
+    """Number of range partitions for ``df``: the size of the tables it reads over ``target_bytes``.
 
     Adaptive execution can merge small shuffle partitions but cannot split a range partition, so the
-    count must grow with the data; the estimate comes from the optimized plan, without running it.
+    count must grow with the data. Sizes of tables are used, not the estimate for the whole plan, which
+    multiplies the sides of a join.
     """
-    spark = df.sparkSession
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
-        size = 0
-    wanted = -(-size // target_bytes)
-    return int(max(base, min(wanted, MAX_RANGE_PARTITIONS)))
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    known = sum(size for size in sizes if size < _UNKNOWN_BYTES)
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-known // target_bytes))
 
 
 def with_positions(
@@ -85,6 +85,32 @@ def with_positions(
     return out.drop("_mid", "_part", "_local", "_offset", "_total")
 
 
+def with_block_context(df: DataFrame, group: list[str], block: Column, summary: list[Column],
+                       context: dict[str, Callable[[WindowSpec], Column]]) -> DataFrame:
+    """Add values that depend on a whole group without bringing the group into one task.
+
+    ``block`` cuts each group into blocks and must rise with the order in question. ``summary`` lists
+    aggregates per block, and ``context`` makes new columns from them over a window on the group's blocks
+    in order. Only the small table of blocks is sorted by group; each row then receives the values of its
+    block. The block stays in the column ``_block``, for windows inside it.
+    """
+    marked = df.withColumn("_block", block)
+    keys = [*group, "_block"]
+    in_order = Window.partitionBy(*group).orderBy("_block")
+    placed = marked.groupBy(*keys).agg(*summary).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], *[make(in_order).alias(name) for name, make in context.items()]
+    )
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return marked.join(placed, same).drop(*[f"_of_{k}" for k in keys])
+
+
+def total_before(column: str) -> Callable[[WindowSpec], Column]:
+    """Sum of ``column`` over the blocks before this one, for ``with_block_context``."""
+    return lambda w: F.coalesce(F.sum(column).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first k rows of each group in ``order_cols`` order, numbered 1..k.
 

@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 
 from ..functions.artifacts import parse_artifact, unreadable_reason
 from ..functions.jsontext import is_strict_json
-from ..functions.keys import name_key, ntz
-from .ordered import with_positions
+from ..functions.keys import name_key, ntz, utc_day
+from .ordered import total_before, with_block_context, with_positions
 
 # Declared widths of the registry table.
 NAME_WIDTH = 50
 KEY_METRIC_WIDTH = 50
 
+# Versions of one model that a task compares with each other.
+VERSION_BLOCK = 4096
+
 PAYLOAD = [
     "model",
     "training_observations",
@@ -54,56 +57,31 @@ def refused_publications(pubs: DataFrame) -> DataFrame:
     return validate_publications(pubs).filter(F.col("refusal").isNotNull())
 
 
-# Largest group (publications of one model, or number of models) that one task may order on its own.
-WINDOW_ROWS_LIMIT = 2_000_000
-
-
-def _versions_by_window(valid: DataFrame) -> DataFrame:
-    w = Window.partitionBy("name_key").orderBy("published_at", "pub_id")
-    return valid.withColumn("version", F.row_number().over(w).cast("bigint")).withColumn(
-        "sys_end", F.lead("published_at").over(w)
-    )
-
-
-def _versions_by_position(valid: DataFrame) -> DataFrame:
-    """Versions without a per-model task: one global numbering in (name key, published_at, pub_id)
-    order; a version is the position minus its name key's first position (a partial aggregation),
-    and the next stamp comes from an equi-join on position + 1, whose keys are unique."""
-    ranked = with_positions(valid, ["name_key", "published_at", "pub_id"], name="_pos")
-    starts = ranked.groupBy("name_key").agg(F.min("_pos").alias("_first"))
-    following = ranked.select(
-        (F.col("_pos") - 1).alias("_pos"), F.col("name_key").alias("_next_key"),
-        F.col("published_at").alias("_next_at"),
-    )
-    return (
-        ranked.join(starts, "name_key")
-        .join(following, "_pos", "left")
-        .withColumn("version", (F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-        .withColumn("sys_end", F.when(F.col("_next_key") == F.col("name_key"), F.col("_next_at")))
-        .drop("_pos", "_first", "_next_key", "_next_at")
+def _numbered(df: DataFrame, group: list[str], name: str) -> DataFrame:
+    """Number rows from 1 within ``group`` by (published_at, pub_id), and add the next row's stamp as
+    ``next_at``. A task orders one day of a group; days are put together by their row counts."""
+    days = with_block_context(
+        df, group, utc_day("published_at"),
+        [F.count(F.lit(1)).alias("_n"), F.min("published_at").alias("_first_at")],
+        {"_earlier": total_before("_n"), "_next_day_at": lambda w: F.lead("_first_at").over(w)},
     )
+    w = Window.partitionBy(*group, "_block").orderBy("published_at", "pub_id")
+    following = F.coalesce(F.lead(F.struct(F.col("published_at").alias("at"))).over(w), F.struct(F.col("_next_day_at").alias("at")))
+    return days.withColumn(name, (F.col("_earlier") + F.row_number().over(w)).cast("bigint")).withColumn(
+        "next_at", following["at"]
+    ).drop("_block", "_earlier", "_next_day_at")
 
 
-def model_history(pubs: DataFrame, window_rows_limit: int = WINDOW_ROWS_LIMIT) -> DataFrame:
+def model_history(pubs: DataFrame) -> DataFrame:
     """Every valid version: id, version, pub_id, name, payload, sys_start, sys_end (+ name_key).
 
-    One aggregation first measures the feed: the number of models and the largest model's number of
-    publications. Within ``window_rows_limit`` (a checked bound) versions come from a window per model
-    and ids from a window over the list of models; beyond it both come from ``with_positions``, so no
-    task ever holds more than its share of the feed.
+    Versions number the publications of a model, and ids number the models by their first publication.
+    Both are counted day by day, so a model with very many publications is spread over tasks.
     """
     valid = validate_publications(pubs).filter(F.col("refusal").isNull()).drop("refusal")
-    sizes = valid.groupBy("name_key").agg(F.count(F.lit(1)).alias("n")).agg(
-        F.count(F.lit(1)).alias("models"), F.max("n").alias("largest")
-    ).collect()[0]
-    small_groups = (sizes["largest"] or 0) <= window_rows_limit
-    few_models = (sizes["models"] or 0) <= window_rows_limit
-    versions = _versions_by_window(valid) if small_groups else _versions_by_position(valid)
-    firsts = versions.filter(F.col("version") == 1).select("name_key", "published_at", "pub_id")
-    if few_models:
-        ids = firsts.select("name_key", F.row_number().over(Window.orderBy("published_at", "pub_id")).cast("bigint").alias("id"))
-    else:
-        ids = with_positions(firsts, ["published_at", "pub_id"], name="id").select("name_key", "id")
+    versions = _numbered(valid, ["name_key"], "version").withColumnRenamed("next_at", "sys_end")
+    firsts = valid.groupBy("name_key").agg(F.min(F.struct("published_at", "pub_id")).alias("first")).select("name_key", "first.*")
+    ids = _numbered(firsts, [], "id").select("name_key", "id")
     return versions.join(ids, "name_key").select(
         "id",
         "version",
@@ -227,16 +205,25 @@ def model_summary(pubs: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def metric_drift(history: DataFrame) -> DataFrame:
-    """Change of the key metric from the previous and from the first version with the same metric name."""
-    w = Window.partitionBy("id", "key_metric").orderBy("version")
-    first = F.first("key_metric_value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return history.filter(F.col("key_metric").isNotNull()).select(
+    """Change of the key metric from the previous and from the first version with the same metric name.
+
+    A task looks at ``VERSION_BLOCK`` versions of a model; the values at the edges of blocks link them.
+    """
+    rows = history.filter(F.col("key_metric").isNotNull()).select("id", "version", "key_metric", "key_metric_value")
+    blocks = with_block_context(
+        rows, ["id", "key_metric"], F.expr(f"version div {VERSION_BLOCK}"),
+        [F.min_by("key_metric_value", "version").alias("_start"), F.max_by("key_metric_value", "version").alias("_last")],
+        {"_first": lambda w: F.first("_start").over(w), "_before": lambda w: F.lag("_last").over(w)},
+    )
+    w = Window.partitionBy("id", "key_metric", "_block").orderBy("version")
+    previous = F.coalesce(F.lag(F.struct(F.col("key_metric_value").alias("v"))).over(w), F.struct(F.col("_before").alias("v")))
+    return blocks.select(
         "id",
         "version",
         "key_metric",
         "key_metric_value",
-        (F.col("key_metric_value") - F.lag("key_metric_value").over(w)).alias("delta_prev"),
-        (F.col("key_metric_value") - first).alias("delta_first"),
+        (F.col("key_metric_value") - previous["v"]).alias("delta_prev"),
+        (F.col("key_metric_value") - F.col("_first")).alias("delta_first"),
     )
 
 

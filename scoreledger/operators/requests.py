@@ -21,7 +21,7 @@ from .tasks import GAP_SCHEMA, scan_gaps
 
 END_FIELDS = ["earliest_destination_id", "latest_destination_id", "ended_at", "errors"]
 
-# Width of an id bucket in the range join; a request range is split into (range / width + 1) buckets.
+# Width of an id bucket in the range join.
 ID_BUCKET = 4096
 
 
@@ -75,27 +75,36 @@ def _ranged(log: DataFrame, destination: str | None) -> DataFrame:
     return out
 
 
+def _held_buckets(reqs: DataFrame, predictions: DataFrame, bucket: int) -> DataFrame:
+    """One row per request and id bucket ``_b`` that lies in its range [_lo, _hi] and holds predictions.
+
+    Buckets are grouped into blocks of 1, 256, 65,536 and so on. A request looks for them in the blocks of
+    the size at which its range touches 257 blocks at most.
+    """
+    shifts = range(0, 56, 8)
+    held = predictions.filter(F.col("id").isNotNull()).select(F.expr(f"id div {bucket}").alias("_b")).distinct()
+    held = held.select("_b", F.explode(F.array(*[F.lit(s) for s in shifts])).alias("_bs")).withColumn("_bk", F.expr("shiftright(_b, _bs)"))
+    reqs = reqs.withColumn("_b0", F.expr(f"_lo div {bucket}")).withColumn("_b1", F.expr(f"_hi div {bucket}"))
+    reqs = reqs.withColumn("_rs", F.coalesce(*[F.when(F.col("_b1") - F.col("_b0") < F.lit(256 << s), F.lit(s)) for s in shifts]))
+    reqs = reqs.withColumn("_rk", F.explode(F.expr("sequence(shiftright(_b0, _rs), shiftright(_b1, _rs))")))
+    inside = F.expr("_rs = _bs AND _rk = _bk AND _b BETWEEN _b0 AND _b1")
+    return reqs.join(held, inside).drop("_b0", "_b1", "_rs", "_rk", "_bs", "_bk")
+
+
 def covering_pairs(log: DataFrame, predictions: DataFrame, destination: str = DEFAULT_DESTINATION,
                    bucket: int = ID_BUCKET, how: str = "inner", keep_bucket: bool = False) -> DataFrame:
     """(request, prediction) pairs where the request's inclusive id range covers the prediction id.
 
-    Range join as a bucketed equi-join: each range is clamped to the ids present and exploded into the
-    id buckets it touches; each prediction falls in exactly one bucket. The exploded side grows with
-    (covered ids / bucket), never with the prediction table, and AQE broadcasts it when it is small.
-    Request-level columns should be attached to ``log`` before the call, so the large side is
+    Range join as a bucketed equi-join: each request is first matched with the id buckets in its range
+    that hold predictions; each prediction falls in exactly one bucket. The request side grows with the
+    stored rows it covers (over ``bucket``), whatever the width of its range, and AQE broadcasts it when it
+    is small. Request-level columns should be attached to ``log`` before the call, so the large side is
     shuffled once. With ``how='left'`` uncovered predictions are kept with NULL request columns; with
     ``keep_bucket`` the bucket column ``_pb`` is kept, so a later grouping by (``_pb``, id) reuses the
     join's partitioning instead of shuffling again.
     """
-    ids = predictions.select("id")
-    lo_all = ids.select(F.min("id")).scalar()
-    hi_all = ids.select(F.max("id")).scalar()
-    lo = F.greatest(F.col("earliest_destination_id"), lo_all)
-    hi = F.least(F.col("latest_destination_id"), hi_all)
-    reqs = _ranged(log, destination).withColumn("_lo", lo).withColumn("_hi", hi).filter(
-        lo_all.isNotNull() & (F.col("_lo") <= F.col("_hi"))
-    )
-    reqs = reqs.withColumn("_b", F.explode(F.sequence(F.expr(f"_lo div {bucket}"), F.expr(f"_hi div {bucket}"))))
+    reqs = _ranged(log, destination).withColumn("_lo", F.col("earliest_destination_id")).withColumn("_hi", F.col("latest_destination_id"))
+    reqs = _held_buckets(reqs, predictions, bucket)
     preds = predictions.withColumn("_pb", F.expr(f"id div {bucket}"))
     cond = (preds["_pb"] == reqs["_b"]) & (preds["id"] >= reqs["_lo"]) & (preds["id"] <= reqs["_hi"])
     out = preds.join(reqs, cond, how).drop("_b", "_lo", "_hi")

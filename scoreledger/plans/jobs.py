@@ -198,12 +198,15 @@ def fail_requests(store: LedgerStore, failures: DataFrame, clock: Clock = utc_no
 
 
 def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame], order_by: list[str],
-                   clock: Clock = utc_now, destination: str = DEFAULT_DESTINATION) -> DataFrame:
+                   clock: Clock = utc_now, destination: str = DEFAULT_DESTINATION, on_error: str = "raise") -> DataFrame:
     """Open a request, append the predictions ``build()`` returns with consecutive new ids, close it.
 
     The begin call is written before any scoring. On failure the request is closed with the error text
-    and no range, and the error is raised again. Returns the rows as stored.
+    and no range; then the error is raised again or, with ``on_error='log'``, no rows are returned.
+    Otherwise returns the rows as stored.
     """
+    if on_error not in ("raise", "log"):
+        raise ValueError(f"on_error must be 'raise' or 'log', not {on_error!r}")
     log_id = store.max_of("request_begins", "log_id") + 1
     store.append_rows("request_begins", [(log_id, model_id, destination, clock())], batch=f"log-{log_id}")
     try:
@@ -213,7 +216,9 @@ def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame],
         return written
     except Exception as exc:
         _end(store, log_id, None, None, clock(), format_error(exception_code(exc), str(exc)))
-        raise
+        if on_error == "raise":
+            raise
+        return store.spark.createDataFrame([], SCHEMAS["predictions"])
 
 
 def _end(store: LedgerStore, log_id: int, lo, hi, at: datetime, errors: str | None) -> None:
@@ -232,8 +237,12 @@ def require_model(found, name: str):
 
 
 def score_linear(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast",
-                 clock: Clock = utc_now) -> DataFrame:
-    """Score every distinct observation with the current linear model as one logged request."""
+                 clock: Clock = utc_now, key: str = "obs_id", row_key: str = "account_key", on_error: str = "raise") -> DataFrame:
+    """Score every distinct row with the current linear model as one logged request.
+
+    The rows may come from any query: ``key`` names their unique column and ``row_key`` the one stored with
+    each prediction. See ``logged_request`` for ``on_error``.
+    """
     found = current_model(store, name)
     model_id = found[0] if found else None
 
@@ -241,18 +250,18 @@ def score_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
         mid, version, params = require_model(found, name)
         coefficients = params.get("coefficients") or {}
         pred = lin.linear_prediction(params.get("intercept"), coefficients)
-        rows = feat.distinct_rows(observations)
+        rows = feat.distinct_rows(observations, key)
         extra = F.to_json(F.struct(F.lit(version).alias("model_version")))
         return rows.select(
-            "obs_id",
+            F.col(key).alias("scored_key"),
             pred.alias("numeric_prediction"),
             F.lit(None).cast("string").alias("string_prediction"),
             features_json(list(coefficients)).alias("features"),
             extra.alias("extra"),
-            F.col("account_key").alias("row_key"),
+            F.col(row_key).cast("string").alias("row_key"),
         )
 
-    return logged_request(store, model_id, build, ["obs_id"], clock).drop("obs_id")
+    return logged_request(store, model_id, build, ["scored_key"], clock, on_error=on_error)
 
 
 def score_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str = "acct_scaling",

@@ -556,6 +556,19 @@ def score_linear(spark, root):
     return jobs.score_linear(_store(spark, root), _t(spark, root, "observations"))
 
 
+def score_query(spark, root, segment: str = "retail"):
+    """Score what a caller's query returns, under the query's own column names; returns the stored rows.
+
+    If scoring fails, the request log holds the error and no rows are returned.
+    """
+    rows = _query(
+        spark,
+        "SELECT obs_id AS reading, account_key AS customer, spend_monthly FROM {observations} WHERE lower(trim(segment)) = :segment",
+        {"observations": _t(spark, root, "observations")}, {"segment": segment},
+    )
+    return jobs.score_linear(_store(spark, root), rows, key="reading", row_key="customer", on_error="log")
+
+
 def score_cluster(spark, root):
     """Scale and cluster all observations as one logged request; returns the stored rows."""
     return jobs.score_cluster(_store(spark, root), _t(spark, root, "observations"))

@@ -30,19 +30,13 @@ SCORED = "stream_scored_keys"
 SCORED_SCHEMA = "obs_id BIGINT, batch_id BIGINT"
 
 
-# Largest number of micro-batch keys sent to every task to look up earlier scores (checked per batch).
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
 def _already_scored(store: LedgerStore, keys: DataFrame, batch_id: int) -> DataFrame:
     """Keys of this micro-batch that an earlier micro-batch scored.
 
-    When the batch's key count is under the checked limit the keys are broadcast and the scored-key
-    table is only scanned (no shuffle of the growing table); otherwise both sides are shuffled.
+    Adaptive execution broadcasts the batch's keys when it measures them to be small; the growing table of
+    scored keys is then only scanned.
     """
     scored = store.read_appended(SCORED, schema=SCORED_SCHEMA).filter(F.col("batch_id") != batch_id).select("obs_id")
-    if keys.count() <= BROADCAST_KEYS_LIMIT:
-        return scored.join(F.broadcast(keys), "obs_id", "left_semi")
     return scored.join(keys, "obs_id", "left_semi")
 
 

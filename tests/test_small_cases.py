@@ -290,11 +290,69 @@ def test_id_gaps_matches_brute_force_across_partitions(spark):
     assert got == want
 
 
-def test_history_is_the_same_on_both_plans(publications):
-    cols = ["id", "version", "pub_id", "sys_start", "sys_end"]
-    small = sorted(tuple(r) for r in registry.model_history(publications).select(*cols).collect())
-    large = sorted(tuple(r) for r in registry.model_history(publications, window_rows_limit=0).select(*cols).collect())
-    assert small == large
+def test_hot_model_is_numbered_across_days_and_metrics_across_blocks(spark, monkeypatch):
+    from datetime import timedelta
+
+    from scoreledger.sources.tables import SCHEMAS
+
+    monkeypatch.setattr(registry, "VERSION_BLOCK", 3)
+    monkeypatch.setattr(checks, "ARRIVAL_BLOCK", 4)
+    start = datetime(2024, 1, 1)
+    # One model with many publications, some on one day, and a second model in between.
+    stamps = [start + timedelta(hours=7 * (i * 5 % 23)) for i in range(23)]
+    rows = [(i, "hot" if i % 6 else "cold", b"x", 1, 1, "m", None if i == 9 else float(i), None, None, t) for i, t in enumerate(stamps)]
+    pubs = spark.createDataFrame(rows, SCHEMAS["model_publications"])
+    history = registry.model_history(pubs)
+    got = sorted((r["name"], r["version"], r["pub_id"], r["sys_end"]) for r in history.collect())
+    want, drift, late = [], [], []
+    for name in ("cold", "hot"):
+        mine = sorted((r for r in rows if r[1] == name), key=lambda r: (r[-1], r[0]))
+        want += [(name, v + 1, r[0], mine[v + 1][-1] if v + 1 < len(mine) else None) for v, r in enumerate(mine)]
+        values = [r[6] for r in mine]
+        minus = lambda a, b: None if a is None or b is None else a - b
+        drift += [(r[0], minus(r[6], values[v - 1]) if v else None, minus(r[6], values[0])) for v, r in enumerate(mine)]
+        for r in mine:
+            before = [o[-1] for o in mine if o[0] < r[0]]
+            late += [(r[0], max(before))] if before and r[-1] < max(before) else []
+    by_name = lambda r: (r[0], r[1])
+    assert sorted(got, key=by_name) == sorted(want, key=by_name)
+    found = {r["pub_id"]: (r["delta_prev"], r["delta_first"]) for r in registry.metric_drift(history).join(history.select("id", "version", "pub_id"), ["id", "version"]).collect()}
+    assert found == {p: (a, b) for p, a, b in drift}
+    stamped = history.select("id", "pub_id", F.col("sys_start").alias("published_at"))
+    assert sorted((r["pub_id"], r["latest_before"]) for r in checks.check_history(stamped).collect()) == sorted(late)
+
+
+def test_range_join_does_not_depend_on_the_width_of_a_range(spark):
+    log = spark.createDataFrame(
+        [(1, "ledger.predictions", 1, 10 ** 12), (2, "ledger.predictions", 5, 5), (3, "ledger.predictions", 4_000, 3_000_000), (4, "ledger.predictions", -(2 ** 62), 2 ** 62)],
+        "log_id long, destination_table string, earliest_destination_id long, latest_destination_id long",
+    )
+    ids = [-7, 0, 1, 5, 4_095, 4_096, 3_000_000, 3_000_001, 10 ** 12, 10 ** 12 + 1]
+    found = requests.covering_pairs(log, spark.createDataFrame([(i,) for i in ids], "id long"))
+    want = {(r["log_id"], i) for r in log.collect() for i in ids if r["earliest_destination_id"] <= i <= r["latest_destination_id"]}
+    assert sorted((r["log_id"], r["id"]) for r in found.collect()) == sorted(want)
+
+
+def test_split_trains_the_first_share_of_keys_by_hash(spark):
+    import hashlib
+
+    keys = [*range(1, 402), 7, 7, None]
+    df = spark.createDataFrame([(k,) for k in keys], "obs_id long")
+    order = sorted({k for k in keys if k is not None}, key=lambda k: (hashlib.md5(f"42:{k}".encode()).hexdigest(), k))
+    for share in (0.0, 0.001, 0.75, 1.0):
+        parts = {r["obs_id"]: r["part"] for r in features.with_split(df, "obs_id", share).collect()}
+        assert parts == {k: "train" if i < int(len(order) * share) else "test" for i, k in enumerate(order)}
+    assert features.with_split(df.limit(0)).count() == 0
+
+
+def test_failed_scoring_of_a_query_is_logged_and_returns_no_rows(spark, tmp_path):
+    from scoreledger.plans import jobs
+    from scoreledger.plans.store import LedgerStore
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"))
+    rows = spark.createDataFrame([(1, "a", 2.0)], "reading long, customer string, spend_monthly double")
+    assert jobs.score_linear(store, rows, key="reading", row_key="customer", on_error="log").count() == 0
+    assert store.read("request_ends").first()["errors"].startswith("LookupError")
 
 
 def test_range_join_with_no_predictions(spark):
