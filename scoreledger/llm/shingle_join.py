@@ -83,15 +83,16 @@ def _kept(n: int, percent: int) -> int:
 
 
 def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), the parity bitmap and
-    the shingles to join on, split into ``rare`` and ``common``. Copies within a batch carry these only once."""
+    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), the parity bitmap, the
+    shingles to join on, split into ``rare`` and ``common``, and ``reach``, the place of the last of them in the
+    common order. Copies within a batch carry these only once."""
     order = np.argsort(frequent)
     by_value = frequent[order]
 
     def sign(batches):
         shingler = Shingler(size)
         for batch in batches:
-            seen, n, nodes, parity, rare, common = set(), [], [], [], [], []
+            seen, n, nodes, parity, rare, common, reach = set(), [], [], [], [], [], []
             for value in batch.column(1):
                 found = shingler(value.as_py())
                 n.append(len(found))
@@ -101,6 +102,7 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                     parity.append([None] * PARITY_WORDS)
                     rare.append(None)
                     common.append(None)
+                    reach.append(None)
                     continue
                 seen.add(node)
                 parity.append(_parity(found).tolist())
@@ -109,20 +111,23 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                     at = np.minimum(np.searchsorted(by_value, found), len(by_value) - 1)
                     often = by_value[at] == found
                     few = found[~often][:keep]
-                    many = frequent[np.sort(order[at[often]])[: keep - len(few)]]
+                    places = np.sort(order[at[often]])[: keep - len(few)]
+                    many = frequent[places]
                 else:
-                    few, many = found[:keep], found[:0]
+                    few, many, places = found[:keep], found[:0], found[:0]
+                # Rare shingles are ordered by value and come before all frequent ones.
+                reach.append(int(places[-1]) if len(places) else int(few[-1] >> np.uint64(1)) - 2**63)
                 rare.append(few.view(np.int64))
                 common.append(many.view(np.int64))
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists)]
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(reach, pa.int64())]
                 + [pa.array([p[i] for p in parity], pa.int64()) for i in range(PARITY_WORDS)],
-                ["id", "n_shingles", "node", "rare", "common", *PARITY],
+                ["id", "n_shingles", "node", "rare", "common", "reach", *PARITY],
             )
 
     bitmap = ", ".join(f"{c} bigint" for c in PARITY)
-    return docs.select("id", "text").mapInArrow(sign, f"id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>, {bitmap}")
+    return docs.select("id", "text").mapInArrow(sign, f"id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>, reach bigint, {bitmap}")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -157,7 +162,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     frequent = frequent_shingles(docs, size)
     signed = saved(signatures(docs, frequent, size, percent), "shingles")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), *[F.max(c).alias(c) for c in PARITY])
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("reach").alias("reach"), *[F.max(c).alias(c) for c in PARITY])
 
     # Columns that hold one document only cannot add to any overlap.
     rare = signed.select("node", F.explode("rare").alias("shingle"))
@@ -165,20 +170,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     rare = rare.withColumn("low", F.min("node").over(of)).withColumn("high", F.max("node").over(of)).where("low < high").select("node", "shingle")
     shared = saved(rare.unionByName(signed.select("node", F.explode("common").alias("shingle"))).distinct(), "incidence")
 
-    # Columns of a document that no other has cannot be in an overlap: at most ``most`` of its n shingles can.
+    # A shingle looked at in one document only may still lie behind those looked at in another, but not in one whose
+    # looked-at shingles reach further. With those, at most ``most`` of its n shingles can overlap.
     met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node")
     seen = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    sizes = saved(met.select("node", "first", "n", (F.col("n") - seen + F.col("met")).alias("most"), *PARITY), "set-sizes")
-    shared = shared.join(sizes.select("node", "n", "most"), "node")
-
-    def possible(n1, most1, n2, most2):
-        """Whether sets of these sizes can be similar enough."""
-        overlap = F.least(most1, most2, n1, n2)
+    sizes = saved(met.select("node", "first", "n", "reach", (F.col("n") - seen + F.col("met")).alias("most"), *PARITY), "set-sizes")
+    shared = shared.join(sizes.select("node", "n", "most", "reach"), "node")
+
+    def possible(x, y):
+        """Whether the sets of two documents can be similar enough."""
+        (n1, most1, reach1), (n2, most2, reach2) = ([F.col(f"{side}{c}") for c in ("n", "most", "reach")] for side in (x, y))
+        most = F.when(reach1 < reach2, most1).when(reach1 > reach2, most2).otherwise(F.greatest(most1, most2))
+        overlap = F.least(most, n1, n2)
         return 100 * overlap >= percent * (n1 + n2 - overlap)
 
     # The hub of a column is the document with the largest part of its shingles in others.
-    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", "n", "most")).alias("hub"))
-    stars = shared.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible(F.col("n"), F.col("most"), F.col("hub.n"), F.col("hub.most")))
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", "n", "most", "reach")).alias("hub"))
+    stars = shared.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible("", "hub."))
     near_hub = _links(stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), docs, sizes, size, percent)
     joined = connected_components(near_hub)
 
@@ -194,7 +202,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             y,
             (F.col("x.shingle") == F.col("y.shingle"))
             & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
-            & possible(F.col("x.n"), F.col("x.most"), F.col("y.n"), F.col("y.most"))
+            & possible("x.", "y.")
             # Similar sets differ in at most this share of their shingles.
             & ((100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))),
         )

@@ -103,6 +103,22 @@ def test_near_copies_that_miss_the_hub_are_still_compared(spark):
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == low
 
 
+def test_texts_with_added_passages_are_linked(spark):
+    """Made-up pairs in which one text is the other plus 20 to 33 % more words, half of them with a passage that many share."""
+    rnd = random.Random(23)
+    word = lambda: "".join(rnd.choice("abcdefghij") for _ in range(6))
+    passage, texts = [word() for _ in range(12)], []
+    for i in range(300):
+        short = [*(passage if i % 2 else []), *(word() for _ in range(rnd.randint(12, 60)))]
+        at, more = rnd.choice((0, len(short))), [word() for _ in range(int(len(short) * rnd.uniform(0.2, 0.33)))]
+        texts += [short, short[:at] + more + short[at:]]
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert 50 < len(links) < 300
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == components(links, range(len(texts)))
+
+
 def test_statistics_match_plain_python(docs, rows):
     stats = {r["doc_id"]: r for r in quality.with_statistics(docs).collect()}
     for i, text, *_ in rows:
