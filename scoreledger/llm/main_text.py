@@ -4,8 +4,9 @@ A page is read as a sequence of text blocks, each with the path of tags from the
 length and punctuation are summed per path: an article's paragraphs share one path with much text and many
 sentence marks per block, while menus and notices have short, unpunctuated ones. Both ratios are multiplied,
 smoothed over neighbouring blocks and compared with a threshold for the page. The element that holds most of
-the selected text is the article, and all of its blocks are returned, short ones included. Elements that by
-name are never part of an article's text (navigation, forms, adverts, comments and so on) are left out.
+the selected text is widened to the article or main element around it and to all blocks whose own path passes
+the threshold. All of its blocks are returned, short ones included. Elements that by name are never part of an
+article's text (navigation, forms, adverts, comments and so on) are left out.
 """
 
 from __future__ import annotations
@@ -66,6 +67,11 @@ def _is_frame(tag: str, attributes: str, inside_article: bool) -> bool:
     return bool(_HIDES.search(attributes)) or not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
 
 
+def _landmark(element: _Element) -> _Element | None:
+    """The outermost article or main element at or above an element."""
+    return next((e for e in reversed(_line(element)) if e.tag in ("article", "main")), None)
+
+
 def text_blocks(page: str) -> list[tuple[_Element, str]]:
     """Blocks of text in page order with the block-level element that holds each, frames left out."""
     here = _Element("", "", False, None)
@@ -156,6 +162,11 @@ def main_text(page: str | None) -> str:
     article = max((e for e, n in chosen.items() if n >= 0.9 * total), key=lambda e: e.path.count("/"))
     if article.above and all(e is article for e, _ in blocks if article in _line(e)):
         article = article.above
+    # What else the article has: its title and lead, or a short section next to a long one.
+    article = _landmark(article) or article
+    rest = [e for (e, _), score in zip(blocks, fused) if score >= threshold and (article.tag not in ("article", "main") or _landmark(e))]
+    while not all(article in _line(e) for e in rest):
+        article = article.above
     return "\n\n".join(text for e, text in blocks if article in _line(e))
 
 

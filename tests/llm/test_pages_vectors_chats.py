@@ -28,6 +28,24 @@ def test_article_is_found_and_the_frame_left_out(spark):
     assert len(out[8]) == 100_000 * 11 - 1
 
 
+def paragraphs(n, about):
+    return [f"Paragraph {i} about {about}, with a clause, and a second one. It ends here, at last." for i in range(n)]
+
+
+def tagged(texts):
+    return "".join(f"<p>{t}</p>" for t in texts)
+
+
+def test_no_part_of_a_long_article_is_lost():
+    body, rest = paragraphs(60, "rivers"), paragraphs(4, "lakes")
+    lead = f"<h1>Water</h1><p>A short lead.</p><div class='body'>{tagged(body)}</div>"
+    menu = "<div><div>Home</div><div>News</div></div>"
+    assert main_text(f"<body>{menu}<article>{lead}</article></body>") == "\n\n".join(["Water", "A short lead.", *body])
+    assert main_text(f"<body>{menu}<main><h1>Water</h1><article>{tagged(body)}</article></main></body>") == "\n\n".join(["Water", *body])
+    sections = f"<section>{tagged(body)}</section><section>{tagged(rest)}</section>"
+    assert main_text(f"<body>{menu}<div>{sections}</div></body>") == "\n\n".join(body + rest)
+
+
 def made_up_vectors():
     """Random vectors with groups of near and exact copies, and odd ones, all made up for the test."""
     rnd = np.random.default_rng(2)
