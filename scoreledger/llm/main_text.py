@@ -6,7 +6,9 @@ sentence marks per block, while menus and notices have short, unpunctuated ones.
 smoothed over neighbouring blocks and compared with a threshold for the page. The element that holds most of
 the selected text is widened to the article or main element around it and to all blocks whose own path passes
 the threshold. All of its blocks are returned, short ones included. Elements that by name are never part of an
-article's text (navigation, forms, adverts, comments and so on) are left out.
+article's text (navigation, forms, adverts, comments and so on) are left out. A form or a class, id or role
+name does not count if most of the page's article text is directly in that element: it is a wrapper, such as
+``<div class="has-sidebar">``.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 # Elements whose content is not text of the page.
 HIDDEN = frozenset("script style noscript template iframe svg canvas object head title textarea select option button".split())
 # Elements that hold the frame of a page, not its article.
-FRAME = frozenset("nav aside footer form menu dialog".split())
+FRAME = frozenset("nav aside footer menu dialog".split())
 # Words in class, id or role names that mark such parts.
 FRAME_WORDS = frozenset(
     "nav navbar navigation menu sidebar aside footer breadcrumb breadcrumbs ad ads adv advert adverts advertisement "
@@ -52,19 +54,37 @@ _MARKS = re.compile(r"[.,;:!?。，！？]")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "framed", "above")
+    """``framed`` if it or an element above is surely frame; ``named`` is the nearest one that its name makes frame."""
 
-    def __init__(self, tag: str, path: str, framed: bool, above: _Element | None):
+    __slots__ = ("tag", "path", "framed", "named", "above")
+
+    def __init__(self, tag: str, path: str, framed: bool, named: bool, above: _Element | None):
         self.tag, self.path, self.framed, self.above = tag, path, framed, above
+        self.named = self if named else above and above.named
 
 
 def _is_frame(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in HIDDEN or tag in FRAME or (tag == "header" and not inside_article):
         return True
+    return tag not in ("html", "body", "article", "main") and bool(_HIDES.search(attributes))
+
+
+def _is_named_frame(tag: str, attributes: str) -> bool:
+    if tag == "form":
+        return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return bool(_HIDES.search(attributes)) or not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    return not FRAME_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+
+
+def _without_frames(blocks: list[tuple[_Element, str]]) -> list[tuple[_Element, str]]:
+    """Leave out what is in elements that are frame by name, unless most of the text is directly in one."""
+    length: Counter[_Element | None] = Counter()
+    for element, text in [b for b in blocks if _landmark(b[0])] or blocks:
+        length[element.named] += len(text)
+    wrapper = next((e for e, n in length.items() if 2 * n > length.total()), None)
+    return [b for b in blocks if b[0].named is None or b[0].named in _line(wrapper)]
 
 
 def _landmark(element: _Element) -> _Element | None:
@@ -74,7 +94,7 @@ def _landmark(element: _Element) -> _Element | None:
 
 def text_blocks(page: str) -> list[tuple[_Element, str]]:
     """Blocks of text in page order with the block-level element that holds each, frames left out."""
-    here = _Element("", "", False, None)
+    here = _Element("", "", False, False, None)
     blocks, held, at = [], [], 0
 
     def flush():
@@ -101,7 +121,7 @@ def text_blocks(page: str) -> list[tuple[_Element, str]]:
         if tag in INLINE:
             if tag == "br":
                 held.append(" ")
-            elif not m[1] and _is_frame(tag, m[3], True):  # an inline advert or share link is left out whole
+            elif not m[1] and (_is_frame(tag, m[3], True) or _is_named_frame(tag, m[3])):  # an inline advert or share link is left out whole
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = end.end() if end else at
             continue
@@ -132,9 +152,10 @@ def text_blocks(page: str) -> list[tuple[_Element, str]]:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
-        close(_Element(tag, f"{here.path}/{tag}", here.framed or _is_frame(tag, m[3], "/article" in here.path or "/main" in here.path), here))
+        framed = here.framed or _is_frame(tag, m[3], "/article" in here.path or "/main" in here.path)
+        close(_Element(tag, f"{here.path}/{tag}", framed, _is_named_frame(tag, m[3]), here))
     flush()
-    return blocks
+    return _without_frames(blocks)
 
 
 def main_text(page: str | None) -> str:

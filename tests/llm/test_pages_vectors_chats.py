@@ -46,6 +46,17 @@ def test_no_part_of_a_long_article_is_lost():
     assert main_text(f"<body>{menu}<div>{sections}</div></body>") == "\n\n".join(body + rest)
 
 
+def test_wrappers_named_like_frames_keep_their_article():
+    body = paragraphs(12, "rivers")
+    comments = f"<div class='comments'>{tagged(paragraphs(30, 'the article'))}</div>"
+    for inner in (f"<article>{tagged(body)}</article>", f"<div>{tagged(body)}</div>"):
+        for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<div id='page' class='with-comments'><div class='has-sidebar'>", "</div></div>"), ("<form action='/'>", "</form>")):
+            short = comments if "article" in inner else "<div class='comments'><p>Nice, I liked it.</p></div>"
+            assert main_text(f"<body><nav>Home</nav>{start}{inner}{short}{end}</body>") == "\n\n".join(body)
+    cards = f"<div class='related'><article>{tagged(paragraphs(2, 'lakes'))}</article></div>"
+    assert main_text(f"<body><article>{tagged(body)}</article>{cards}{comments}</body>") == "\n\n".join(body)
+
+
 def made_up_vectors():
     """Random vectors with groups of near and exact copies, and odd ones, all made up for the test."""
     rnd = np.random.default_rng(2)
