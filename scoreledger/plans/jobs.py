@@ -264,12 +264,17 @@ def score_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
     return logged_request(store, model_id, build, ["scored_key"], clock, on_error=on_error)
 
 
-def score_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str = "acct_scaling",
-                  model_name: str = "acct_segments", mode: str = "assign", clock: Clock = utc_now) -> DataFrame:
+def score_cluster(store: LedgerStore, observations: DataFrame | Callable[[], DataFrame], recipe_name: str = "acct_scaling",
+                  model_name: str = "acct_segments", mode: str = "assign", clock: Clock = utc_now, key: str = "obs_id",
+                  row_key: str = "account_key", on_error: str = "raise") -> DataFrame:
     """Scale with the current recipe and cluster with the current centres, as one logged request.
 
     ``mode='assign'`` scores each row alone (nearest stored centre); ``mode='refit'`` re-clusters the
     whole batch from the stored centres first, so a label depends on the batch.
+
+    The rows may come from any query: ``key`` names their unique column and ``row_key`` the one stored with
+    each prediction. A function that returns them is called once the request is open, so that its errors are
+    logged too. See ``logged_request`` for ``on_error``.
     """
     current = current_models(store, model_name, recipe_name)
     found, recipe = current[model_name], current[recipe_name]
@@ -283,26 +288,26 @@ def score_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str
         if not centres:
             raise KeyError("model artifact has no centres")
         scale = rparams.get("scale") or {}
-        rows = feat.distinct_rows(observations)
-        scaled = feat.recipe_apply(rows, scale, cols, keep=["obs_id", "account_key"])
+        rows = feat.distinct_rows(observations() if callable(observations) else observations, key)
+        scaled = feat.recipe_apply(rows, scale, cols, keep=[F.col(key).alias("scored_key"), F.col(row_key).cast("string").alias("row_key")])
         if mode == "refit":
-            labelled, _, _ = km.kmeans_refit(scaled, cols, centres, key="obs_id")
-            scaled = scaled.join(labelled.select("obs_id", "cluster"), "obs_id", "left")
+            labelled, _, _ = km.kmeans_refit(scaled, cols, centres, key="scored_key")
+            scaled = scaled.join(labelled.select("scored_key", "cluster"), "scored_key", "left")
             cluster = F.col("cluster")
         else:
             cluster = km.nearest(cols, centres)["cluster"]
         extra = F.to_json(F.struct(F.lit(version).alias("model_version"), F.lit(recipe_version).alias("recipe_version"),
                                    F.lit(mode).alias("mode")))
         return scaled.select(
-            "obs_id",
+            "scored_key",
             cluster.cast("double").alias("numeric_prediction"),
             F.lit(None).cast("string").alias("string_prediction"),
             features_json(cols).alias("features"),
             extra.alias("extra"),
-            F.col("account_key").alias("row_key"),
+            "row_key",
         )
 
-    return logged_request(store, model_id, build, ["obs_id"], clock).drop("obs_id")
+    return logged_request(store, model_id, build, ["scored_key"], clock, on_error=on_error)
 
 
 def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast",

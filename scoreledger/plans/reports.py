@@ -556,17 +556,27 @@ def score_linear(spark, root):
     return jobs.score_linear(_store(spark, root), _t(spark, root, "observations"))
 
 
-def score_query(spark, root, segment: str = "retail"):
-    """Score what a caller's query returns, under the query's own column names; returns the stored rows.
+# One row per account with the mean of each feature; repeated loads of an observation count once.
+ACCOUNT_MEANS = r"""
+SELECT account, avg(nanvl(tenure_months, NULL)) AS tenure_months, avg(nanvl(spend_monthly, NULL)) AS spend_monthly,
+       avg(nanvl(visits_weekly, NULL)) AS visits_weekly, avg(nanvl(tickets_open, NULL)) AS tickets_open
+FROM (SELECT DISTINCT obs_id, upper(btrim(account_key, ' \t\n\u000B\u000C\r')) AS account,
+             tenure_months, spend_monthly, visits_weekly, tickets_open
+      FROM {observations} WHERE observed_at >= TIMESTAMP_NTZ '2026-06-01 00:00:00')
+GROUP BY account
+"""
+
+
+def score_query(spark, root, sql: str = ACCOUNT_MEANS, key: str = "account", recipe_name: str = CLUSTER_RECIPE,
+                model_name: str = CLUSTER_MODEL, args: dict | None = None):
+    """Scale and cluster what a caller's query over ``{observations}`` returns; returns the stored rows.
 
-    If scoring fails, the request log holds the error and no rows are returned.
+    ``key`` names the query's unique column, which is stored with each prediction. If the query or its scoring
+    fails, the request log holds the error and no rows are returned.
     """
-    rows = _query(
-        spark,
-        "SELECT obs_id AS reading, account_key AS customer, spend_monthly FROM {observations} WHERE lower(trim(segment)) = :segment",
-        {"observations": _t(spark, root, "observations")}, {"segment": segment},
-    )
-    return jobs.score_linear(_store(spark, root), rows, key="reading", row_key="customer", on_error="log")
+    observations = _t(spark, root, "observations")
+    return jobs.score_cluster(_store(spark, root), lambda: _query(spark, sql, {"observations": observations}, args),
+                              recipe_name, model_name, key=key, row_key=key, on_error="log")
 
 
 def score_cluster(spark, root):

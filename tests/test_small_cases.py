@@ -355,6 +355,47 @@ def test_failed_scoring_of_a_query_is_logged_and_returns_no_rows(spark, tmp_path
     assert store.read("request_ends").first()["errors"].startswith("LookupError")
 
 
+def test_query_scoring_gives_every_account_its_cluster(spark, data_root):
+    import json
+    import math
+    from collections import defaultdict
+
+    from scoreledger.functions.keys import account_key
+    from scoreledger.plans import reports
+    from scoreledger.sources.tables import read_table
+
+    root, names = f"{data_root}/sf0.001", ["tenure_months", "spend_monthly", "visits_weekly", "tickets_open"]
+    scale = reports._params(spark, root, "acct_scaling")["scale"]
+    centres = reports._params(spark, root, "acct_segments")["centers"]
+    rows = read_table(spark, root, "observations").where("observed_at >= TIMESTAMP_NTZ '2026-06-01 00:00:00'")
+    values = defaultdict(lambda: {n: [] for n in names})
+    for r in {r["obs_id"]: r for r in rows.withColumn("account", account_key("account_key")).collect()}.values():
+        for n in names:
+            values[r["account"]][n] += [] if r[n] is None or math.isnan(r[n]) else [r[n]]
+    found = {r["row_key"]: r for r in reports.score_query(spark, root).collect()}
+    assert len(found) > 10 and set(found) == set(values)
+    for account, of in values.items():
+        means = [sum(of[n]) / len(of[n]) / scale[n] if of[n] else None for n in names]
+        stored = json.loads(found[account]["features"])
+        assert [stored[n] for n in names] == [m if m is None else pytest.approx(m) for m in means]
+        apart = None if None in means else [sum((a - b) ** 2 for a, b in zip(means, c)) for c in centres]
+        assert found[account]["numeric_prediction"] == (apart and apart.index(min(apart)) + 1)
+
+
+def test_query_scoring_logs_failures_and_empty_results(spark, tmp_path, data_root):
+    from scoreledger.plans import jobs
+    from scoreledger.plans.store import LedgerStore
+
+    store = LedgerStore(spark, str(tmp_path / "ledger"), base=f"{data_root}/sf0.001")
+    last = store.max_of("request_begins", "log_id")
+    none = "SELECT 'a' AS customer, 1D AS tenure_months, 1D AS spend_monthly, 1D AS visits_weekly, 1D AS tickets_open WHERE false"
+    for sql in (none, "SELECT no_such_column"):
+        assert jobs.score_cluster(store, lambda: spark.sql(sql), key="customer", row_key="customer", on_error="log").count() == 0
+    ends = {r["log_id"] - last: r for r in store.read("request_ends").where(F.col("log_id") > last).collect()}
+    assert ends[1]["errors"] is None and "no_such_column" in ends[2]["errors"]
+    assert all(r["earliest_destination_id"] is None and r["latest_destination_id"] is None for r in ends.values())
+
+
 def test_range_join_with_no_predictions(spark):
     log = spark.createDataFrame([(1, "ledger.predictions", 1, 10 ** 15)],
                                 "log_id long, destination_table string, earliest_destination_id long, latest_destination_id long")
