@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -60,6 +60,15 @@ class Template:
         return self.marks[role][1] if role in self.marks else self.other[2]
 
 
+def _named(conv: Column) -> list[Column]:
+    """A conversation's id as two columns without nulls, which pandas would turn into inexact numbers."""
+    return [conv.isNull().alias("unnamed"), F.coalesce(conv, F.lit(0)).alias("conv_id")]
+
+
+def _with_null_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("conv_id", F.when(~F.col("unnamed"), F.col("conv_id"))).drop("unnamed")
+
+
 SEGMENTS = "conv_id bigint, turn_no bigint, part int, text string, loss boolean, in_order boolean"
 
 
@@ -68,7 +77,8 @@ def format_chats(turns: DataFrame, template: Template | None = None, conv: str =
     loss and in_order.
 
     Turns are ordered by number (null first), then role and text. A null role counts as a role with an empty
-    name, a null text as empty; repeated turns are kept. ``in_order`` is false from the first turn that the
+    name, a null text as empty; repeated turns are kept. Turns without a conv_id form one conversation, whose
+    conv_id is null. ``in_order`` is false from the first turn that the
     order does not allow. The texts of a conversation, joined in order, are its formatted form.
     """
     template = template or Template()
@@ -78,22 +88,22 @@ def format_chats(turns: DataFrame, template: Template | None = None, conv: str =
         current, number, last, fine = None, 0, "", True
         for batch in batches:
             out = []
-            for conv_id, who, said in zip(batch["conv_id"], batch["role"], batch["text"]):
-                if conv_id != current:
-                    current, number, last, fine = conv_id, 0, "", True
+            for unnamed, conv_id, who, said in zip(batch["unnamed"], batch["conv_id"], batch["role"], batch["text"]):
+                if (unnamed, conv_id) != current:
+                    current, number, last, fine = (unnamed, conv_id), 0, "", True
                 fine = fine and who in template.order.get(last, ())
                 loss = who in template.trained
                 for part, value in enumerate((template.opening(who, controls), template.escape(said, controls), template.closing(who))):
-                    out.append((conv_id, number, part, value, loss and part == 1, fine))
+                    out.append((unnamed, conv_id, number, part, value, loss and part == 1, fine))
                 last, number = who, number + 1
-            yield pd.DataFrame(out, columns=["conv_id", "turn_no", "part", "text", "loss", "in_order"])
+            yield pd.DataFrame(out, columns=["unnamed", "conv_id", "turn_no", "part", "text", "loss", "in_order"])
 
     rows = turns.select(
-        F.col(conv).cast("bigint").alias("conv_id"), F.col(turn).alias("turn"),
+        *_named(F.col(conv).cast("bigint")), F.col(turn).alias("turn"),
         F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"),
-    ).where("conv_id is not null")
-    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "role", "text")
-    return ordered.select("conv_id", "role", "text").mapInPandas(segments, SEGMENTS)
+    )
+    ordered = rows.repartition("conv_id").sortWithinPartitions("unnamed", "conv_id", F.col("turn").asc_nulls_first(), "role", "text")
+    return _with_null_ids(ordered.select("unnamed", "conv_id", "role", "text").mapInPandas(segments, f"unnamed boolean, {SEGMENTS}"))
 
 
 READ_BACK = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, valid boolean"
@@ -114,18 +124,18 @@ def read_back(segments: DataFrame, template: Template | None = None) -> DataFram
         openings = {marks[0]: role for role, marks in template.marks.items()}
         closings = {marks[1] for marks in template.marks.values()} | {template.other[2]}
         controls = template.controls()
-        current, names = None, [c.split()[0] for c in READ_BACK.split(", ")]
+        current, names = None, ["unnamed", *(c.split()[0] for c in READ_BACK.split(", "))]
 
         def result():
-            return (current, n, turns.hexdigest(), chars, loss.hexdigest(), length, fine and role in template.ends)
+            return (*current, n, turns.hexdigest(), chars, loss.hexdigest(), length, fine and role in template.ends)
 
         for batch in batches:
             done = []
-            for conv_id, text, trained, in_order in zip(batch["conv_id"], batch["text"], batch["loss"], batch["in_order"]):
-                if conv_id != current:
+            for unnamed, conv_id, text, trained, in_order in zip(batch["unnamed"], batch["conv_id"], batch["text"], batch["loss"], batch["in_order"]):
+                if (unnamed, conv_id) != current:
                     if current is not None:
                         done.append(result())
-                    current, n, chars, length, fine, role = conv_id, 0, 0, 0, True, ""
+                    current, n, chars, length, fine, role = (unnamed, conv_id), 0, 0, 0, True, ""
                     turns, loss = hashlib.sha256(), hashlib.sha256()
                 length += len(text)
                 fine = fine and in_order
@@ -152,4 +162,5 @@ def read_back(segments: DataFrame, template: Template | None = None) -> DataFram
         if current is not None:
             yield pd.DataFrame([result()], columns=names)
 
-    return segments.select("conv_id", "text", "loss", "in_order").mapInPandas(digests, READ_BACK)
+    named = segments.select(*_named(F.col("conv_id")), "text", "loss", "in_order")
+    return _with_null_ids(named.mapInPandas(digests, f"unnamed boolean, {READ_BACK}"))

@@ -110,3 +110,12 @@ def test_chats_read_back_exactly(spark):
         assert (r["loss_chars"], r["loss_sha256"], r["formatted_chars"]) == (len(said), sha(said), lengths[conv])
     assert {c: r["valid"] for c, r in out.items()} == {1: True, 2: False, 3: False, 4: True, 5: True}
     assert chat.read_back(chat.format_chats(table.where("false"))).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_kept(spark):
+    # Made-up turns; the large ids would not survive a conversion to floating point.
+    ids = [None, 0, 2**60, 2**60 + 1]
+    rows = [(c, i, who, f"turn {i}") for c in ids for i, who in enumerate(("user", "assistant"))]
+    segments = chat.format_chats(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string").repartition(1))
+    assert {(r["conv_id"], r["n_turns"], r["valid"]) for r in chat.read_back(segments).collect()} == {(c, 2, True) for c in ids}
+    assert segments.where("conv_id is null").count() == 6
