@@ -27,10 +27,20 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = shingle_join.near_duplicates(docs)
-    others = saved(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "others")
-    return docs.join(sent_if_small(others), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by id and text, because ids may be null or repeat. Equal rows count as one.
+    """
+    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.near_duplicates(marked, "_row").select("_row", "component_id").distinct()
+    ids = marked.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
+    rows = saved(groups.join(ids, "_row"), "rows")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
+    others = saved(rows.join(first, "_row", "left_anti").select("_row"), "others")
+    repeated = sent_if_small(saved(rows.where("times > 1").select("_row"), "repeated"))
+    kept = marked.join(sent_if_small(others), "_row", "left_anti")
+    once = kept.join(repeated, "_row", "left_anti")
+    return once.unionByName(kept.join(repeated, "_row").dropDuplicates(["_row"]).select(*once.columns)).select(*docs.columns)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from scoreledger.llm import language, mixing, pieces, quality, sharding, shingle_join, token_counts
 from scoreledger.llm.tables import saved, words
 
@@ -119,6 +120,14 @@ def test_texts_with_added_passages_are_linked(spark):
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == components(links, range(len(texts)))
 
 
+def test_one_row_of_each_group_stays(spark):
+    """Made-up rows: repeated rows, null ids and one id with two texts, next to ordinary copies."""
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcde")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, e), (4, e), (5, e + " more"), (6, ""), (7, None)]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (None, d), (4, e), (6, ""), (7, None)])
+
+
 def test_statistics_match_plain_python(docs, rows):
     stats = {r["doc_id"]: r for r in quality.with_statistics(docs).collect()}
     for i, text, *_ in rows:
