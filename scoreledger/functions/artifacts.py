@@ -3,6 +3,7 @@
 * recipe: ``{"kind": "recipe", "drop": [cols], "scale": {feature: sd}}``
 * kmeans: ``{"kind": "kmeans", "features": [names], "centers": [[doubles]], "iterations": n}``
 * linear: ``{"kind": "linear", "label": name, "intercept": a, "coefficients": {feature: b}}``
+* logistic: as linear, for the likelihood that the label is 1; stored for callers, not scored by the ledger's reports
 
 Anything else (opaque bytes from other runtimes) is stored but cannot be read here.
 """
@@ -61,6 +62,16 @@ def linear_artifact(intercept: float, coefficients: dict[str, float], label: str
     ).encode("utf-8")
 
 
+def linear_artifact_column(label: str, intercept: str, coefficients: str) -> Column:
+    """The artifact of a linear model whose intercept and coefficients (a map) are columns."""
+    fields = [F.lit("linear").alias("kind"), F.lit(label).alias("label"), F.col(intercept).alias("intercept"), F.col(coefficients).alias("coefficients")]
+    return F.encode(F.to_json(F.struct(*fields)), "UTF-8")
+
+
+def logistic_artifact(intercept: float, coefficients: dict[str, float], label: str) -> bytes:
+    return json.dumps({"kind": "logistic", "label": label, "intercept": intercept, "coefficients": coefficients}).encode("utf-8")
+
+
 def recipe_artifact(drop: list[str], scale: dict[str, float | None]) -> bytes:
     return json.dumps({"kind": "recipe", "drop": drop, "scale": scale}).encode("utf-8")
 

@@ -15,6 +15,9 @@ SPLIT_DIGITS = 4
 # The account features the models use, in table order.
 ACCOUNT_FEATURES = ["tenure_months", "spend_monthly", "visits_weekly", "tickets_open"]
 
+# Columns of the observations that say who, when and what came of it; clusters are formed on the rest.
+NOT_CLUSTERED = ["account_key", "observed_at", "loaded_at", "segment", "spend_next", "churned", "risk_score"]
+
 
 def distinct_rows(df: DataFrame, key: str = "obs_id") -> DataFrame:
     """One row per key; rows equal in the key are identical copies of one load."""

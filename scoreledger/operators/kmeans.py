@@ -2,15 +2,15 @@
 
 Assignment is one projection of built-in expressions with the centres inlined as literals, so it stays
 in whole-stage code generation. A Lloyd round is one aggregation per cluster; only k x d numbers come
-back to the driver each round. Rows are cached once for the rounds.
+back to the driver each round. Rows are written to the work folder once and read in every round.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .features import all_finite
 
 
@@ -61,21 +61,25 @@ def _round_stats(rows: DataFrame, cols: list[str], centres, previous):
     ]
 
 
-def lloyd(rows: DataFrame, cols: list[str], start: list[list[float]], max_assignments: int = 10):
-    """Lloyd's rounds from ``start``; stops when no assignment changed or after ``max_assignments``.
+def lloyd(rows: DataFrame, cols: list[str], start: list[list[float]], max_assignments: int | None = None):
+    """Lloyd's rounds from ``start`` until no assignment changes, or for ``max_assignments`` at most.
 
     Returns (centres used by the last assignment, number of assignments). An empty cluster keeps its
-    centre.
+    centre. Rounding can let rows that lie between two centres change sides for ever; such a run ends when
+    centres come back that it had before.
     """
     centres = [list(map(float, c)) for c in start]
     previous = None
     assignments = 0
+    had = set()
     while True:
         stats = _round_stats(rows, cols, centres, previous)
         assignments += 1
         changed = sum(int(r["ch"] or 0) for r in stats)
-        if (previous is not None and changed == 0) or assignments >= max_assignments:
+        again = tuple(map(tuple, centres)) in had
+        if (previous is not None and changed == 0) or again or assignments == max_assignments:
             return centres, assignments
+        had.add(tuple(map(tuple, centres)))
         moved = [list(c) for c in centres]
         for r in stats:
             k = r["k"]
@@ -84,14 +88,14 @@ def lloyd(rows: DataFrame, cols: list[str], start: list[list[float]], max_assign
         previous, centres = centres, moved
 
 
-def _cached(df: DataFrame, cols: list[str], key: str) -> DataFrame:
-    return df.select(key, *cols).filter(all_finite(cols)).persist(StorageLevel.MEMORY_AND_DISK)
+def _usable(df: DataFrame, cols: list[str], key: str) -> DataFrame:
+    return stored(df.select(key, *cols).filter(all_finite(cols)), "cluster-rows")
 
 
 def kmeans_refit(df: DataFrame, cols: list[str], centres: list[list[float]], key: str = "obs_id",
                  max_assignments: int = 10):
     """Re-cluster rows from stored centres; returns (rows with cluster, final centres, assignments)."""
-    rows = _cached(df, cols, key)
+    rows = _usable(df, cols, key)
     final, n = lloyd(rows, cols, centres, max_assignments)
     out = rows.select(key, *cols, nearest(cols, final)["cluster"].cast("int").alias("cluster"))
     return out, final, n
@@ -130,19 +134,18 @@ def hash_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int =
 
 
 def kmeans_fit(df: DataFrame, cols: list[str], k: int = 3, key: str = "obs_id", seed: int = 42,
-               max_rounds: int = 10, init: str = "k-means++"):
-    """Fit k clusters: seeded k-means++ (or ``init='hash'``: k distinct rows by seeded hash) then at
-    most ``max_rounds`` Lloyd rounds.
+               init: str = "k-means++"):
+    """Fit k clusters: seeded k-means++ (or ``init='hash'``: k distinct rows by seeded hash), then Lloyd rounds
+    until no row changes its cluster.
 
-    Returns (centres, assignments, cached rows). When fewer than ``max_rounds + 1`` assignments were
-    needed, the last assignment changed nothing, so each centre is the mean of the rows nearest to it.
+    Returns (centres, assignments, the rows fitted). Each centre is the mean of the rows nearest to it.
     """
-    rows = _cached(df, cols, key)
+    rows = _usable(df, cols, key)
     if init == "hash":
         start = hash_centres(df.filter(all_finite(cols)), cols, k, key, seed)
     else:
         start = seed_centres(rows, cols, k, key, seed)
-    centres, n = lloyd(rows, cols, start, max_rounds + 1)
+    centres, n = lloyd(rows, cols, start)
     return centres, n, rows
 
 

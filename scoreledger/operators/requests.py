@@ -235,7 +235,7 @@ def stale_open_requests(log: DataFrame, begins: DataFrame, ends: DataFrame, olde
     ).select("log_id", "model_id", "started_at", age.cast("bigint").alias("age_minutes"))
 
 
-def _dyadic_cover(lo: str, hi: str) -> Column:
+def dyadic_cover(lo: str, hi: str) -> Column:
     """Array of (level, block) pairs: the canonical dyadic blocks [b*2^L, (b+1)*2^L - 1] covering [lo, hi].
 
     At each level at most the first and the last fully-covered block are kept, and only when their
@@ -271,7 +271,7 @@ def overlapping_ranges(log: DataFrame) -> DataFrame:
     cover = ranges.select(
         F.col("log_id").alias("x_id"), F.col("destination_table").alias("x_dest"),
         F.col("lo").alias("x_lo"), F.col("hi").alias("x_hi"),
-        F.inline(_dyadic_cover("lo", "hi")),
+        F.inline(dyadic_cover("lo", "hi")),
     )
     points = ranges.select(
         F.col("log_id").alias("y_id"), F.col("destination_table").alias("y_dest"),

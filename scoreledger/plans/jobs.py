@@ -17,12 +17,15 @@ import pyspark
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.artifacts import kmeans_artifact, linear_artifact, recipe_artifact
+from ..functions.artifacts import artifact_kind, kmeans_artifact, linear_artifact, logistic_artifact, parse_artifact, recipe_artifact
 from ..functions.errors import DELIMITER, exception_code, format_error
 from ..functions.jsontext import features_json
 from ..functions.keys import account_key, ntz, segment_key
 from ..operators import checks, features as feat, kmeans as km, linear as lin, registry as reg
+from ..operators.classification import classification_metrics
+from ..operators.logistic import likelihood, logistic_fit
 from ..operators.ordered import with_positions
+from ..session import stored
 from ..sources.tables import DEFAULT_DESTINATION, SCHEMAS
 from .store import LedgerStore
 
@@ -45,22 +48,29 @@ def run_info(seed: int, **params) -> str:
 
 # ---------------------------------------------------------------------- registry
 
+class ModelChanged(RuntimeError):
+    """A model got a new version while its replacement was being judged against the old one."""
+
+
 def publish(store: LedgerStore, rows: list[dict], clock: Clock = utc_now) -> list[int]:
     """Append publications in one write, all with one stamp; returns their pub_ids.
 
     A publication stamped before the model's latest version is refused, which keeps arrival order and
-    version order the same.
+    version order the same. With ``replaces`` a row also names the version it was compared with (0 for none), and
+    is refused if the model has another one by now.
     """
     stamp = clock()
     spark = store.spark
     history = reg.model_history(store.read("model_publications"))
-    latest = history.groupBy("name_key").agg(F.max("sys_start").alias("latest"))
-    asked = spark.createDataFrame([(r["name"],) for r in rows], "name STRING").withColumn(
+    latest = history.groupBy("name_key").agg(F.max("sys_start").alias("latest"), F.max("version").alias("version"))
+    asked = spark.createDataFrame([(r["name"], r.get("replaces")) for r in rows], "name STRING, replaces BIGINT").withColumn(
         "name_key", reg.name_key("name")
     )
-    for r in asked.join(latest, "name_key").collect():
-        if stamp < r["latest"]:
+    for r in asked.join(latest, "name_key", "left").collect():
+        if r["latest"] is not None and stamp < r["latest"]:
             raise ValueError(f"publication of {r['name']!r} at {stamp} is older than version at {r['latest']}")
+        if r["replaces"] is not None and r["replaces"] != (r["version"] or 0):
+            raise ModelChanged(f"{r['name']!r} is at version {r['version']} now, not at version {r['replaces']}")
     first = store.max_of("model_publications", "pub_id") + 1
     out = []
     for i, r in enumerate(rows):
@@ -395,10 +405,8 @@ def _score_batches(store: LedgerStore, observations: DataFrame, model: tuple, si
 
 # ---------------------------------------------------------------------- training
 
-def train_linear(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast",
-                 label: str = "spend_next", feature: str = "spend_monthly", seed: int = 42,
-                 proportion: float = 0.75, clock: Clock = utc_now) -> DataFrame:
-    """Split, fit ``label`` on ``feature`` on training rows, publish with R squared; return test rows."""
+def fit_linear(observations: DataFrame, name: str, label: str, feature: str, seed: int, proportion: float) -> tuple[dict, DataFrame]:
+    """The publication of a line fitted on the training rows, and the test rows with its predictions."""
     rows = feat.with_split(observations, "obs_id", proportion, seed).filter(feat.all_finite([feature, label]))
     train = rows.filter(F.col("part") == "train")
     fit = lin.linear_fit(train, label, feature).collect()[0]
@@ -408,48 +416,103 @@ def train_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
     scored = rows.withColumn(pred_col, lin.linear_prediction(fit["intercept"], {feature: fit["slope"]}))
     m = {r["part"]: r for r in lin.linear_metrics(scored, label, pred_col).collect()}
     test = m.get("test")
-    n_test = scored.filter(F.col("part") == "test").count()
     metrics = {
         "r.squared.test": test["r_squared"] if test else None,
         "rmse": test["rmse"] if test else None,
         "mae": test["mae"] if test else None,
     }
-    publish(store, [{
+    publication = {
         "name": name,
         "model": linear_artifact(fit["intercept"], {feature: fit["slope"]}, label),
         "training_observations": int(fit["n"]),
-        "test_observations": int(n_test),
+        "test_observations": int(test["n"]) if test else 0,
         "key_metric": "r.squared",
         "key_metric_value": fit["r_squared"],
         "metrics": json.dumps(metrics),
         "info": run_info(seed, proportion=proportion, label=label, feature=feature),
+    }
+    return publication, scored.filter(F.col("part") == "test")
+
+
+def train_linear(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast",
+                 label: str = "spend_next", feature: str = "spend_monthly", seed: int = 42,
+                 proportion: float = 0.75, clock: Clock = utc_now) -> DataFrame:
+    """Split, fit ``label`` on ``feature`` on training rows, publish with R squared; return test rows."""
+    publication, test = fit_linear(observations, name, label, feature, seed, proportion)
+    publish(store, [publication], clock)
+    return test.select("obs_id", feature, label, f"{label}_pred")
+
+
+def retrain_if_better(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast", label: str = "spend_next",
+                      feature: str = "spend_monthly", seed: int = 42, proportion: float = 0.75, clock: Clock = utc_now) -> DataFrame:
+    """Fit a challenger, judge it and the current model on the same test rows, publish it if its R squared is higher.
+
+    Returns one row per model: role, n_rows, r_squared, rmse and whether it is the current one from now on. Without a
+    readable linear model of that name whose inputs the rows have, the challenger is published unopposed. If
+    someone publishes another version in the meantime, nothing is published and ``ModelChanged`` is raised.
+    """
+    registry = reg.current_registry(reg.model_history(store.read("model_publications"))).where(F.col("name_key") == reg.name_key(F.lit(name)))
+    current = registry.select("version", artifact_kind("model").alias("kind"), parse_artifact("model").alias("m")).first()
+    publication, test = fit_linear(observations, name, label, feature, seed, proportion)
+    predictions = {"challenger": F.col(f"{label}_pred")}
+    if current is not None and current["kind"] == "linear" and set(current["m"]["coefficients"] or {}) <= set(test.columns):
+        predictions["champion"] = lin.linear_prediction(current["m"]["intercept"], current["m"]["coefficients"] or {})
+    both = test.select(label, F.inline(F.array(*[F.struct(F.lit(role).alias("role"), p.alias("p")) for role, p in predictions.items()])))
+    judged = {r["role"]: r for r in lin.linear_metrics(both, label, "p", by="role").collect()}
+    r2 = {role: judged[role]["r_squared"] if role in judged else None for role in predictions}
+    if "champion" not in predictions or (r2["challenger"] is not None and (r2["champion"] is None or r2["challenger"] > r2["champion"])):
+        chosen = "challenger"
+        publish(store, [{**publication, "replaces": current["version"] if current else 0}], clock)
+    else:
+        chosen = "champion"
+    rows = [(role, judged[role]["n"] if role in judged else 0, r2[role], judged[role]["rmse"] if role in judged else None, role == chosen) for role in predictions]
+    return store.spark.createDataFrame(rows, "role STRING, n_rows BIGINT, r_squared DOUBLE, rmse DOUBLE, chosen BOOLEAN")
+
+
+def train_likelihood(store: LedgerStore, observations: DataFrame, name: str = "churn_likelihood", label: str = "churned",
+                     cols: list[str] | None = None, seed: int = 42, proportion: float = 0.75, clock: Clock = utc_now) -> DataFrame:
+    """Split, fit how likely ``label`` is 1 on training rows, publish with its AUC on test rows; return the test rows."""
+    cols = cols or feat.ACCOUNT_FEATURES
+    usable = feat.all_finite(cols) & F.col(label).isNotNull()
+    rows = stored(feat.with_split(observations, "obs_id", proportion, seed).where(usable).select("obs_id", "part", label, *cols), "likelihood-rows")
+    fit = logistic_fit(rows.where("part = 'train'"), label, cols)
+    test = rows.where("part = 'test'").select("obs_id", label, likelihood(fit["intercept"], fit["coefficients"]).alias(name))
+    judged = classification_metrics(test.withColumn("part", F.lit("test")), "part", name, label).where("segment = 'test'").first()
+    metrics = {"accuracy": judged["accuracy"], "false.negative.rate": judged["fnr"]} if judged else {}
+    publish(store, [{
+        "name": name,
+        "model": logistic_artifact(fit["intercept"], fit["coefficients"], label),
+        "training_observations": fit["n"],
+        "test_observations": judged["n"] if judged else 0,
+        "key_metric": "auc",
+        "key_metric_value": judged["auc"] if judged else None,
+        "metrics": json.dumps(metrics),
+        "info": run_info(seed, proportion=proportion, label=label, features=cols),
     }], clock)
-    return scored.filter(F.col("part") == "test").select("obs_id", feature, label, pred_col)
+    return test
 
 
 def train_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str = "acct_scaling",
-                  model_name: str = "acct_segments", cols: list[str] | None = None, k: int = 3,
-                  seed: int = 42, proportion: float = 0.75, clock: Clock = utc_now,
-                  max_rounds: int = 300) -> DataFrame:
+                  model_name: str = "acct_segments", k: int = 3, seed: int = 42, proportion: float = 0.75,
+                  clock: Clock = utc_now, key: str = "obs_id", drop: list[str] = feat.NOT_CLUSTERED) -> DataFrame:
     """Split, fit the scaling recipe and k-means on training rows, evaluate on test rows and publish
     the recipe and the clusters together. Returns the scaled test rows with their nearest centre.
 
-    Lloyd rounds run until no training row changes cluster, so the published centres are a fixed
-    point: each is the mean of the training rows nearest to it. ``max_rounds`` only guards against a
-    run that never settles, which raises instead of publishing a non-fixed point.
+    Works on any table: ``key`` is its unique column, and all numeric columns but the key and those in ``drop``
+    are features. Lloyd rounds run until no training row changes cluster, so the published centres are a fixed
+    point: each is the mean of the training rows nearest to it.
     """
-    cols = cols or feat.ACCOUNT_FEATURES
-    rows = feat.with_split(observations, "obs_id", proportion, seed).filter(feat.all_finite(cols))
+    cols = feat.select_features(observations, [key, *drop]).columns
+    table = observations.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+    rows = stored(feat.with_split(table, key, proportion, seed).filter(feat.all_finite(cols)), "split-rows")
     train = rows.filter(F.col("part") == "train")
     test = rows.filter(F.col("part") == "test")
     sd = {r["feature"]: r["sd"] for r in feat.scale_fit(train, cols).collect()}
-    scaled_train = feat.recipe_apply(train, sd, cols, keep=["obs_id"])
-    centres, rounds, cached = km.kmeans_fit(scaled_train, cols, k=k, key="obs_id", seed=seed, max_rounds=max_rounds)
-    if rounds > max_rounds:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
-    n_train = cached.count()
-    scaled_test = feat.recipe_apply(test, sd, cols, keep=["obs_id"])
-    refit_rows, refit_centres, refit_rounds = km.kmeans_refit(scaled_test, cols, centres, key="obs_id")
+    scaled_train = feat.recipe_apply(train, sd, cols, keep=[key])
+    centres, rounds, fitted = km.kmeans_fit(scaled_train, cols, k=k, key=key, seed=seed)
+    n_train = fitted.count()
+    scaled_test = feat.recipe_apply(test, sd, cols, keep=[key])
+    refit_rows, refit_centres, refit_rounds = km.kmeans_refit(scaled_test, cols, centres, key=key)
     summary = km.kmeans_metrics(refit_rows, cols, refit_centres).collect()
     n_test = sum(int(r["size"]) for r in summary)
     tot_within = summary[0]["tot_withinss"] if summary else None
@@ -463,13 +526,13 @@ def train_cluster(store: LedgerStore, observations: DataFrame, recipe_name: str
     info = run_info(seed, proportion=proportion, k=k, features=cols, training_rounds=rounds)
     common = {"training_observations": n_train, "test_observations": n_test, "info": info}
     publish(store, [
-        {"name": recipe_name, "model": recipe_artifact(["obs_id", "account_key", "observed_at", "loaded_at", "segment"], sd),
+        {"name": recipe_name, "model": recipe_artifact([key, *drop], sd),
          **common},
         {"name": model_name, "model": kmeans_artifact(cols, centres, rounds), "key_metric": "tot.withinss",
          "key_metric_value": tot_within, "metrics": json.dumps(metrics), **common},
     ], clock)
     best = km.nearest(cols, centres)["cluster"].cast("int")
-    return scaled_test.select("obs_id", *cols, best.alias("cluster"))
+    return scaled_test.select(key, *cols, best.alias("cluster"))
 
 
 def retrain_by_period(store: LedgerStore | None, observations: DataFrame, first_month: date = date(2026, 1, 1),

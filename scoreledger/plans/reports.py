@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from ..functions.jsontext import features_json
 from ..functions.keys import segment_key
-from ..operators import audit, checks, classification, features as feat, kmeans as km, linear as lin
+from ..operators import accuracy, audit, checks, classification, decisions, features as feat, kmeans as km, linear as lin
 from ..operators import monitor, registry as reg, requests as rq, training
 from ..session import configure, fresh_dir
 from ..sources.query import fallback_source as _fallback, query_source as _query
 from ..sources.tables import PRIMARY_KEYS, read_table
-from . import jobs
+from . import erasure, jobs
 from .store import LedgerStore
 
 CLUSTER_RECIPE = "acct_scaling"
@@ -278,6 +278,28 @@ def model_input_ranges(spark, root):
     return training.input_ranges(_t(spark, root, "training_rows"), _t(spark, root, "observations"), _history(spark, root))
 
 
+def reproduce_decisions(spark, root):
+    """Every stored prediction recomputed from its logged features by the model version of the time."""
+    return decisions.reproduce_decisions(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root))
+
+
+def explain_decisions(spark, root):
+    """What each feature contributed to each stored prediction."""
+    return decisions.explain_decisions(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root))
+
+
+def inputs_outside_range(spark, root):
+    """Inputs of stored linear predictions outside the range that their model version was trained on."""
+    history = _history(spark, root)
+    ranges = training.input_ranges(_t(spark, root, "training_rows"), _t(spark, root, "observations"), history)
+    return decisions.inputs_outside_range(_log(spark, root), _t(spark, root, "predictions"), history, ranges)
+
+
+def live_accuracy(spark, root):
+    """Per version of each spend model: its error on what was observed while it was in force."""
+    return accuracy.live_accuracy(_t(spark, root, "observations"), _history(spark, root))
+
+
 def prediction_drift(spark, root):
     """Daily mean and spread of predictions per model version, and the shift from the day before."""
     reqs = audit.request_versions(_log(spark, root), _history(spark, root))
@@ -551,6 +573,43 @@ def train_cluster(spark, root):
     return jobs.train_cluster(_store(spark, root), _t(spark, root, "observations"))
 
 
+def train_churn(spark, root):
+    """Fit and publish how likely an account leaves; returns the test rows with their likelihoods."""
+    return jobs.train_likelihood(_store(spark, root), _t(spark, root, "observations"))
+
+
+def retrain_if_better(spark, root):
+    """Fit the spend model again and publish it only if it beats the current one on the same unseen rows."""
+    return jobs.retrain_if_better(_store(spark, root), _t(spark, root, "observations"))
+
+
+# One row per customer: balance, number of orders and what they came to.
+CUSTOMER_ORDERS = """
+SELECT c_custkey, c_nationkey, c_mktsegment, c_acctbal, coalesce(n_orders, 0) AS n_orders, coalesce(total_spend, 0) AS total_spend
+FROM {customer} LEFT JOIN (
+    SELECT o_custkey, count(*) AS n_orders, sum(o_totalprice) AS total_spend FROM {orders} GROUP BY o_custkey
+) ON o_custkey = c_custkey
+"""
+
+
+def train_customer_segments(spark, root):
+    """Cluster customers by balance and orders: scaling and clusters trained on the rows of a query."""
+    store = _store(spark, root)
+    tables = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in ("customer", "orders")}
+    return jobs.train_cluster(store, _query(spark, CUSTOMER_ORDERS, tables), "customer_scaling", "customer_segments",
+                              key="c_custkey", drop=["c_nationkey", "c_mktsegment"])
+
+
+def erase_subject(spark, root, account: str = SUBJECT_ACCOUNT):
+    """Erase an account from observations and predictions; returns the model versions fitted on its data."""
+    return erasure.erase_subject(_store(spark, root), account, fresh_dir(spark, "erasure"))
+
+
+def retrain_without_subject(spark, root, account: str = SUBJECT_ACCOUNT):
+    """Fit the current linear models that learned from an account again, without its data."""
+    return erasure.retrain_without_subject(_store(spark, root), account)
+
+
 def score_linear(spark, root):
     """Score all observations with the current linear model as one logged request; returns the stored rows."""
     return jobs.score_linear(_store(spark, root), _t(spark, root, "observations"))

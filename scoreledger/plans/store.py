@@ -91,7 +91,9 @@ class LedgerStore:
         return f"{self.root}/{name}"
 
     # ------------------------------------------------------------------ reads
-    def _parts(self, name: str, schema: str) -> list[DataFrame]:
+    def parts(self, name: str, schema: str | None = None) -> list[DataFrame]:
+        """The base table and the appended rows, each as read from its own files."""
+        schema = schema or SCHEMAS[name]
         parts = []
         if self.base and self.exists(table_path(self.base, name)):
             parts.append(self.spark.read.schema(schema).parquet(table_path(self.base, name)))
@@ -107,7 +109,7 @@ class LedgerStore:
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """Base rows plus every appended part of one table, with the declared schema."""
         schema = schema or SCHEMAS[name]
-        parts = self._parts(name, schema)
+        parts = self.parts(name, schema)
         if not parts:
             return self.spark.createDataFrame([], schema)
         out = parts[0]
@@ -136,7 +138,7 @@ class LedgerStore:
         schema = schema or SCHEMAS[name]
 
         def largest() -> list:
-            return [p.agg(F.max(col)).collect()[0][0] for p in self._parts(name, schema)]
+            return [p.agg(F.max(col)).collect()[0][0] for p in self.parts(name, schema)]
 
         try:
             with _footer_aggregates(self.spark):

@@ -296,7 +296,7 @@ def test_within_cluster_sum_never_rises_across_rounds(spark):
     df = spark.range(400).select(
         F.col("id").alias("obs_id"), (F.rand(1) * 10).alias("x"), (F.rand(2) * 10 + (F.col("id") % 3) * 8).alias("y")
     )
-    rows = kmeans._cached(df, ["x", "y"], "obs_id")
+    rows = kmeans._usable(df, ["x", "y"], "obs_id")
     start = [[0.0, 0.0], [1.0, 1.0], [2.0, 2.0]]
     totals = []
     for n in range(1, 7):

@@ -175,7 +175,7 @@ def test_kmeans_hash_initialisation_reaches_a_fixed_point(spark):
     from scoreledger.operators import kmeans
 
     df = spark.range(300).select(F.col("id").alias("obs_id"), (F.col("id") % 3 * 10 + F.rand(5)).alias("x"))
-    centres, n, rows = kmeans.kmeans_fit(df, ["x"], k=3, init="hash", max_rounds=50)
+    centres, n, rows = kmeans.kmeans_fit(df, ["x"], k=3, init="hash")
     table = kmeans.cluster_table(rows, ["x"], centres).orderBy("cluster").collect()
     for r, c in zip(table, centres):
         assert r["centre"][0] == pytest.approx(c[0], rel=1e-9)
