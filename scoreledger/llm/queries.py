@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import language, main_text, mixing, pieces, quality, sharding, shingle_join, token_counts, vectors
+from . import fill_middle, language, main_text, mixing, neighbours, pieces, quality, sharding, shingle_join, token_counts, vectors
 from .tables import saved, words
 
 
@@ -80,3 +80,16 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = table(spark, folder, "pages").select("page_id", "url", main_text.extract("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def cut_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the sample and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    restored = fill_middle.restore(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    every = table(spark, folder, "embeddings")
+    return neighbours.nearest_vectors(every, every.where(F.col("vec_id") % 20 == 0))
