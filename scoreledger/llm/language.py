@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import in_parts, saved, sent_if_small
+from .tables import in_parts, joined_in_place, saved
 
 SAMPLE = 512
 CENTROIDS = 4
@@ -82,31 +82,43 @@ def _cluster(x: np.ndarray, k: int, rounds: int = 10) -> tuple[np.ndarray, np.nd
 
 
 def fit(docs: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> LanguageModel:
-    """Learn from all rows with a language and a letter in their text, up to ``SAMPLE`` rows a language."""
+    """Learn from all rows with a language and a letter in their text, up to ``SAMPLE`` rows a language.
+
+    A key that repeats with several languages counts for the first of them in code point order. Without any such row,
+    the model knows no language and rejects every text.
+    """
+    docs = docs.select(key, text, language)
     usable = docs.where(F.col(language).isNotNull() & F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
     picked = usable.groupBy(language, F.pmod(F.xxhash64(key), F.lit(SAMPLE)).alias("slot")).agg(F.min(key).alias("picked"))
-    picked = saved(picked.groupBy("picked").agg(F.first(language).alias("known")), "picked")
-    # At most SAMPLE ids a language: sent to the texts, so that these are not shuffled.
-    sample = saved(docs.join(sent_if_small(picked), F.col(key) == F.col("picked")).select("known", text).where(F.col(text).isNotNull()), "language-sample")
+    picked = saved(picked.groupBy("picked").agg(F.min(language).alias("known")), "picked")
+    picked = picked.withColumnRenamed("picked", key)
 
-    def frequencies(group: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf("binary")
+    def profile(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         count = NgramCounter()
-        found = sum((count(t) > 0).astype(np.int64) for t in group.iloc[:, 1])
+        for texts in in_parts(batches):
+            yield pd.Series([np.minimum(count(t), 65_535).astype(np.uint16).tobytes() for t in texts], dtype=object)
+
+    # A text of any length is reduced to its counts before it leaves its task.
+    sampled = joined_in_place(docs.select(key, text).where(F.col(text).isNotNull()), picked, key)
+    sample = saved(sampled.select("known", profile(text).alias("counts")), "language-sample")
+
+    def frequencies(group: pd.DataFrame) -> pd.DataFrame:
+        found = sum((np.frombuffer(c, np.uint16) > 0).astype(np.int64) for c in group["counts"])
         return pd.DataFrame({"rows": [len(group)], "found": [found.tobytes()]})
 
     counted = sample.groupBy("known").applyInPandas(frequencies, "rows bigint, found binary").collect()
     if not counted:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.ones(BUCKETS, np.float32), np.zeros((1, BUCKETS), np.float32), ["und"], np.array([2.0]))
     rows = sum(r["rows"] for r in counted)
     found = sum(np.frombuffer(r["found"], np.int64) for r in counted)
     weights = np.log((1 + rows) / (1 + found)).astype(np.float32) + np.float32(0.1)
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
-        count = NgramCounter()
-        x = _vectors(np.stack([count(t) for t in group.iloc[:, 1]]), weights)
+        x = _vectors(np.stack([np.frombuffer(c, np.uint16) for c in group["counts"]]).astype(np.float32), weights)
         c, cosine = _cluster(x, CENTROIDS)
         typical = [float(np.median(cosine[cosine.argmax(axis=1) == i, i])) if (cosine.argmax(axis=1) == i).any() else 1.0 for i in range(len(c))]
-        return pd.DataFrame({"known": group.iloc[0, 0], "centre": [v.astype(np.float32).tobytes() for v in c], "typical": typical})
+        return pd.DataFrame({"known": group["known"].iloc[0], "centre": [v.astype(np.float32).tobytes() for v in c], "typical": typical})
 
     learned = sorted(sample.groupBy("known").applyInPandas(centres, "known string, centre binary, typical double").collect())
     return LanguageModel(

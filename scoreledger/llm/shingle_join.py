@@ -7,6 +7,11 @@ in the order used here, so passages that many documents share hardly ever meet.
 of documents, and pairs whose sum cannot reach the overlap that their sizes ask for are discarded. The few
 pairs left are checked on their whole sets, so the links are exact.
 
+A long set shows fewer. Rare shingles are ordered by hash, which is as good as drawing them at random, so the first
+few hundred tell how many of all of them two sets share. What is looked at and asked for is set so that a similar pair
+is missed with a chance below 2^-60, which is also what comparing hashes instead of words costs. Without this, chance
+meetings of long texts would grow with the square of the corpus.
+
 Large groups of near copies would have a pair for every two members. So each document is first compared only
 with one hub per shared shingle, the document with the fewest shingles of its own. Documents joined through
 hubs need no further comparison: the second product takes, for each shingle, only the documents outside its
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .shingles import Shingler
-from .tables import saved, sent_if_small
+from .tables import joined_in_place, saved
 
 # Shingles found this often within one block of shingles are counted over all blocks, and the most frequent
 # ones are ordered last. Their table is all that is sent to every task: 16 bytes for each, 2 MB at
@@ -37,6 +42,10 @@ BLOCK = 4_000_000
 # 64-bit words in a parity bitmap.
 PARITY_WORDS = 8
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
+# By Hoeffding's bound, a sample of k shingles holds sqrt(DOUBT * k) fewer shared ones than expected with a chance of 2^-64.
+DOUBT = 22.2
+# Shingles looked at in a long set without frequent ones.
+LOOKED_AT = 64
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -77,57 +86,71 @@ def _parity(found: np.ndarray) -> np.ndarray:
     return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
 
 
-def _kept(n: int, percent: int) -> int:
-    """How many shingles of a set of n must be looked at."""
-    return n - -(-percent * n // 100) + 1
+def _kept(n: int, rare: int, percent: int) -> tuple[int, int]:
+    """How many shingles of a set of n must be looked at, and how many of them a similar set shares at least.
+
+    All but ``100 - percent`` percent of the n are shared. If these others are all among the ``rare`` ones, at least a
+    share ``sure`` of the rare ones is common to both sets.
+    """
+    whole = n - -(-percent * n // 100) + 1
+    sure = 1 - (100 - percent) * n / (100 * rare) if rare else 0
+    if sure > 0:
+        few = int(np.ceil(LOOKED_AT * (percent / 100 / sure) ** 2))
+        if few < min(whole, rare):
+            return few, max(1, int(np.ceil(few * sure - np.sqrt(DOUBT * few))))
+    return whole, 1
 
 
 def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), the parity bitmap, the
-    shingles to join on, split into ``rare`` and ``common``, and ``reach``, the place of the last of them in the
-    common order. Copies within a batch carry these only once."""
+    shingles to join on, split into ``rare`` and ``common``, ``seen``, their number, ``asked``, how many of them a similar
+    set must share, and ``reach``, the place of the last of them in the common order. Copies within a batch carry these
+    only once."""
     order = np.argsort(frequent)
     by_value = frequent[order]
 
     def sign(batches):
         shingler = Shingler(size)
         for batch in batches:
-            seen, n, nodes, parity, rare, common, reach = set(), [], [], [], [], [], []
+            known, n, nodes, parity, rare, common, reach, seen, asked = set(), [], [], [], [], [], [], [], []
             for value in batch.column(1):
                 found = shingler(value.as_py())
                 n.append(len(found))
                 node = _node(found)
                 nodes.append(node)
-                if node is None or node in seen:
+                if node is None or node in known:
                     parity.append([None] * PARITY_WORDS)
-                    rare.append(None)
-                    common.append(None)
-                    reach.append(None)
+                    for column in (rare, common, reach, seen, asked):
+                        column.append(None)
                     continue
-                seen.add(node)
+                known.add(node)
                 parity.append(_parity(found).tolist())
-                keep = _kept(len(found), percent)
                 if len(by_value):
                     at = np.minimum(np.searchsorted(by_value, found), len(by_value) - 1)
                     often = by_value[at] == found
+                    keep, least = _kept(len(found), int((~often).sum()), percent)
                     few = found[~often][:keep]
                     places = np.sort(order[at[often]])[: keep - len(few)]
                     many = frequent[places]
                 else:
+                    keep, least = _kept(len(found), len(found), percent)
                     few, many, places = found[:keep], found[:0], found[:0]
+                seen.append(len(few) + len(many))
+                asked.append(least)
                 # Rare shingles are ordered by value and come before all frequent ones.
                 reach.append(int(places[-1]) if len(places) else int(few[-1] >> np.uint64(1)) - 2**63)
                 rare.append(few.view(np.int64))
                 common.append(many.view(np.int64))
             lists = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists), pa.array(reach, pa.int64())]
+                [batch.column(0), pa.array(n, pa.int64()), pa.array(nodes, pa.int64()), pa.array(rare, lists), pa.array(common, lists)]
+                + [pa.array(c, pa.int64()) for c in (reach, seen, asked)]
                 + [pa.array([p[i] for p in parity], pa.int64()) for i in range(PARITY_WORDS)],
-                ["id", "n_shingles", "node", "rare", "common", "reach", *PARITY],
+                ["id", "n_shingles", "node", "rare", "common", "reach", "seen", "asked", *PARITY],
             )
 
     bitmap = ", ".join(f"{c} bigint" for c in PARITY)
-    return docs.select("id", "text").mapInArrow(sign, f"id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>, reach bigint, {bitmap}")
+    return docs.select("id", "text").mapInArrow(sign, f"id bigint, n_shingles bigint, node bigint, rare array<bigint>, common array<bigint>, reach bigint, seen bigint, asked bigint, {bitmap}")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,7 +167,7 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, size: int, perce
 
     pairs = saved(pairs, "candidates")
     needed = saved(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("first").alias("id")), "needed")
-    sets = saved(docs.join(sent_if_small(needed), "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
+    sets = saved(joined_in_place(docs, needed, "id").select("node", "text").mapInArrow(whole, "node bigint, shingles array<bigint>"), "sets")
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
@@ -162,7 +185,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     docs = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).alias("text"))
     frequent = frequent_shingles(docs, size)
     signed = saved(signatures(docs, frequent, size, percent), "shingles")
-    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), F.max("reach").alias("reach"), *[F.max(c).alias(c) for c in PARITY])
+    nodes = signed.where("node is not null").groupBy("node").agg(F.min("id").alias("first"), F.max("n_shingles").alias("n"), *[F.max(c).alias(c) for c in ("reach", "seen", "asked", *PARITY)])
 
     # Columns that hold one document only cannot add to any overlap.
     rare = signed.select("node", F.explode("rare").alias("shingle"))
@@ -171,21 +194,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     shared = saved(rare.unionByName(signed.select("node", F.explode("common").alias("shingle"))).distinct(), "incidence")
 
     # A shingle looked at in one document only may still lie behind those looked at in another, but not in one whose
-    # looked-at shingles reach further. With those, at most ``most`` of its n shingles can overlap.
+    # looked-at shingles reach further. With those, at most ``most`` of its n shingles can overlap, and it has to share
+    # ``asked`` of those looked at.
     met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node")
-    seen = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    sizes = saved(met.select("node", "first", "n", "reach", (F.col("n") - seen + F.col("met")).alias("most"), *PARITY), "set-sizes")
-    shared = shared.join(sizes.select("node", "n", "most", "reach"), "node")
+    unseen = (F.col("n") - F.col("seen")).alias("unseen")
+    sizes = saved(met.select("node", "first", "n", "reach", "asked", unseen, (F.col("n") - F.col("seen") + F.col("met")).alias("most"), (F.col("met") >= F.col("asked")).alias("enough"), *PARITY), "set-sizes")
+    bounds = ["n", "most", "reach", "enough", "asked", "unseen"]
+    shared = shared.join(sizes.select("node", *bounds), "node")
+
+    def shorter(x, y, column):
+        """A column of that document of a pair whose looked-at shingles end first."""
+        return F.when(F.col(f"{x}reach") <= F.col(f"{y}reach"), F.col(f"{x}{column}")).otherwise(F.col(f"{y}{column}"))
 
     def possible(x, y):
         """Whether the sets of two documents can be similar enough."""
         (n1, most1, reach1), (n2, most2, reach2) = ([F.col(f"{side}{c}") for c in ("n", "most", "reach")] for side in (x, y))
         most = F.when(reach1 < reach2, most1).when(reach1 > reach2, most2).otherwise(F.greatest(most1, most2))
         overlap = F.least(most, n1, n2)
-        return 100 * overlap >= percent * (n1 + n2 - overlap)
+        return shorter(x, y, "enough") & (100 * overlap >= percent * (n1 + n2 - overlap))
 
     # The hub of a column is the document with the largest part of its shingles in others.
-    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", "n", "most", "reach")).alias("hub"))
+    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", *bounds)).alias("hub"))
     stars = shared.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible("", "hub."))
     near_hub = _links(stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), docs, sizes, size, percent)
     joined = connected_components(near_hub)
@@ -206,12 +235,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
             # Similar sets differ in at most this share of their shingles.
             & ((100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))),
         )
-        .groupBy(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"), F.greatest("x.n", "y.n").alias("larger"))
+        .groupBy(
+            F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"),
+            shorter("x.", "y.", "asked").alias("asked"), shorter("x.", "y.", "unseen").alias("unseen"),
+        )
         .agg(F.count(F.lit(1)).alias("overlap"))
     )
     # The overlap still missing must fit into the columns that were not multiplied.
     need = percent * F.col("total") / (100.0 + percent) - 1e-6
-    between = between.where(F.col("overlap") + F.col("larger") * percent / 100.0 >= need).select("a", "b")
+    between = between.where((F.col("overlap") >= F.col("asked")) & (F.col("overlap") + F.col("unseen") >= need)).select("a", "b")
     others = _links(between, docs, sizes, size, percent)
     whole_graph = connected_components(near_hub.unionByName(others))
 
