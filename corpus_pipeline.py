@@ -5,25 +5,30 @@ Stages take and return documents (doc_id, text, lang, source, n_chars); the last
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreledger.llm import language, mixing, pieces, quality, shingle_join
-from scoreledger.llm.tables import saved, sent_if_small, words
+from scoreledger.llm.tables import joined_in_place, saved, without, words
+
+
+def whole(docs: DataFrame) -> Column:
+    """A row's own columns as one, apart from those that a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in none of the languages that the corpus is labelled with."""
-    found = docs.withColumn("_found", language.identify("text", language.fit(docs)))
-    return found.where(~F.col("_found.rejected")).select(*docs.columns)
+    found = docs.select(whole(docs), language.identify("text", language.fit(docs)).alias("found"))
+    return found.where(~F.col("found.rejected")).select("document.*")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the basic limits or the rules learned from quality labels reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    stats = saved(quality.with_statistics(docs), "statistics")
-    rules = quality.learn_rules(quality.labelled_statistics(stats.drop("text"), labels))
-    return stats.where(~quality.base_failed() & quality.verdict(rules)).select(*docs.columns)
+    stats = saved(quality.with_statistics(docs.select("doc_id", "text", whole(docs))).drop("text"), "statistics")
+    rules = quality.learn_rules(quality.labelled_statistics(stats.drop("document"), labels))
+    return stats.where(~quality.base_failed() & quality.verdict(rules)).select("document.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,16 +36,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are told apart by id and text, because ids may be null or repeat. Equal rows count as one.
     """
-    marked = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
-    groups = shingle_join.near_duplicates(marked, "_row").select("_row", "component_id").distinct()
-    ids = marked.groupBy("_row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
-    rows = saved(groups.join(ids, "_row"), "rows")
-    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row"))
-    others = saved(rows.join(first, "_row", "left_anti").select("_row"), "others")
-    repeated = sent_if_small(saved(rows.where("times > 1").select("_row"), "repeated"))
-    kept = marked.join(sent_if_small(others), "_row", "left_anti")
-    once = kept.join(repeated, "_row", "left_anti")
-    return once.unionByName(kept.join(repeated, "_row").dropDuplicates(["_row"]).select(*once.columns)).select(*docs.columns)
+    marked = docs.select("doc_id", "text", whole(docs), F.xxhash64("doc_id", "text").alias("row"))
+    groups = shingle_join.near_duplicates(marked, "row").select("row", "component_id").distinct()
+    ids = marked.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
+    rows = saved(groups.join(ids, "row"), "rows")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    others = rows.join(first, "row", "left_anti").select("row", F.lit(False).alias("first"))
+    repeated = rows.join(first, "row", "left_semi").where("times > 1").select("row", F.lit(True).alias("first"))
+    special = saved(others.unionByName(repeated), "not-single")
+    once = without(marked, special, "row")
+    return once.unionByName(joined_in_place(marked, special.where("first"), "row").dropDuplicates(["row"]).select(*once.columns)).select("document.*")
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
