@@ -1,6 +1,7 @@
 """Web pages, vectors and chats: small made-up inputs against plain expectations."""
 
 import hashlib
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,6 +58,28 @@ def test_wrappers_named_like_frames_keep_their_article():
     assert main_text(f"<body><article>{tagged(body)}</article>{cards}{comments}</body>") == "\n\n".join(body)
 
 
+def test_menus_without_a_name_are_left_out_by_their_ratios(monkeypatch):
+    body = paragraphs(8, "rivers")
+    article = f"<h1>Water</h1>{tagged(body[:4])}<ul><li>one<li>two</ul>{tagged(body[4:])}"
+    expected = "\n\n".join(["Water", *body[:4], "one", "two", *body[4:]])
+    pages = [
+        f"<main><div><a href='/'>Home</a> <a href='/n'>News</a></div>{article}</main>",
+        f"<article><div><div>Home</div><div>News</div></div>{article}</article>",
+        f"<body><ul><li><a>Home</a><li><a>News</a></ul>{article}<div>Copyright by the makers</div></body>",
+    ]
+    assert [main_text(p) for p in pages] == [expected] * 3
+    monkeypatch.setattr("scoreledger.llm.main_text.path_scores", lambda blocks: [1.0] * len(blocks))
+    assert all(main_text(p) != expected for p in pages)
+
+
+def test_broken_pages_take_linear_time():
+    pages = ["<a " * 300_000, "<div>x" * 100_000, "<div>" * 50_000 + "</b></x>y" * 50_000, "<span class=ad>buy " * 50_000, '<p title="a>b ' * 70_000]
+    start = time.process_time()
+    for page in pages:
+        main_text(page)
+    assert time.process_time() - start < 20
+
+
 def made_up_vectors():
     """Random vectors with groups of near and exact copies, and odd ones, all made up for the test."""
     rnd = np.random.default_rng(2)
