@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsontext import features_json
 from ..functions.keys import segment_key
-from ..operators import accuracy, audit, checks, classification, decisions, features as feat, kmeans as km, linear as lin
+from ..operators import accuracy, asof, audit, backtest, checks, classification, decisions, features as feat, kmeans as km, linear as lin
 from ..operators import monitor, registry as reg, requests as rq, training
 from ..session import configure, fresh_dir
 from ..sources.query import fallback_source as _fallback, query_source as _query
@@ -278,6 +278,27 @@ def model_input_ranges(spark, root):
     return training.input_ranges(_t(spark, root, "training_rows"), _t(spark, root, "observations"), _history(spark, root))
 
 
+def backtest_forecast(spark, root):
+    """What the spend forecast's errors would have been, per segment and month, had it used all account features."""
+    rows = feat.distinct_rows(_t(spark, root, "observations")).withColumn("segment", segment_key("segment"))
+    return backtest.backtest(rows, "segment", "observed_at", "spend_next", training.FEATURES)
+
+
+def account_history_features(spark, root):
+    """Features of each observation from its account's history as it was known at the time."""
+    return asof.account_history_features(_t(spark, root, "observations"))
+
+
+def forecast_outcomes(spark, root, label: str = "spend_next"):
+    """Each stored forecast of ``label`` beside what the account then turned out to spend."""
+    history = _history(spark, root)
+    models = decisions.version_parameters(history).where((F.col("model.kind") == "linear") & (F.col("model.label") == label))
+    requests = rq.versions_at(_log(spark, root).select(*decisions.REQUEST), history).join(models.select("pub_id"), "pub_id", "left_semi")
+    pairs = rq.covering_pairs(requests, _t(spark, root, "predictions").select("id", "numeric_prediction", "row_key"))
+    forecasts = pairs.select("id", "log_id", "model_id", "version", "started_at", "numeric_prediction", "row_key")
+    return asof.forecast_outcomes(forecasts, _t(spark, root, "observations"), label)
+
+
 def reproduce_decisions(spark, root):
     """Every stored prediction recomputed from its logged features by the model version of the time."""
     return decisions.reproduce_decisions(_log(spark, root), _t(spark, root, "predictions"), _history(spark, root))
