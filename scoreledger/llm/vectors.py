@@ -20,12 +20,16 @@ from pyspark.sql import functions as F
 from .components import connected_components
 from .tables import saved
 
-TREES = 4
-SAMPLE = 20_000
-LEAF = 2_000
+TREES = 6
+# Numbers in the sample that the trees are fitted on, such as 65,536 vectors of 64 dimensions.
+SAMPLE_NUMBERS = 1 << 22
+LEAF = 500
 BLOCK = 2_048
 # A split is made only where the sample still has this many vectors.
-LEAST_SAMPLE = 64
+LEAST_SAMPLE = 24
+# Distance from a split, as a part of the typical distance of two linked vectors along it, within which a vector goes to
+# both sides. Two linked vectors part in all trees with a chance below one in a thousand.
+SPILL = 0.4
 
 
 class Tree:
@@ -125,16 +129,18 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     marked = usable.select("id", "label", "vector", *marks)
     classes = saved(marked.groupBy("h1", "h2").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("label").alias("label"), F.first("vector").alias("vector")), "vectors")
 
-    total = classes.count()
-    sample = [r["vector"] for r in classes.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect()]
+    # Only vectors with equal labels meet, so the most frequent label decides how small the leaves have to be.
+    labelled = classes.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("longest"))
+    most, longest = labelled.agg(F.coalesce(F.max("n"), F.lit(0)), F.coalesce(F.max("longest"), F.lit(1))).first()
+    sample = [r["vector"] for r in classes.orderBy(F.xxhash64("node")).limit(max(1, SAMPLE_NUMBERS // longest)).select("vector").collect()]
     sizes = {len(v) for v in sample}
     forest: dict[int, list[Tree]] = {}
     for size in sizes:
         x = _unit([v for v in sample if len(v) == size])
-        depth = int(np.ceil(np.log2(max(1.0, total / LEAF))))
+        depth = int(np.ceil(np.log2(max(1.0, most / LEAF))))
         # Two vectors at the threshold differ by a length of sqrt(2 - 2 * cosine), so their projections differ
         # by about that over the root of the dimensions.
-        margin = 1.25 * float(np.sqrt((2 - 2 * cosine) / size))
+        margin = SPILL * float(np.sqrt((2 - 2 * cosine) / size))
         forest[size] = [Tree(x, depth, margin, seed) for seed in range(TREES)]
     span = 1 << 32
 
