@@ -7,6 +7,7 @@ back to the driver each round. Rows are written to the work folder once and read
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,26 +102,53 @@ def kmeans_refit(df: DataFrame, cols: list[str], centres: list[list[float]], key
     return out, final, n
 
 
+# Passes over the rows that draw candidates for the first centres, and candidates per centre in each.
+SEED_PASSES = 3
+OVERSAMPLING = 4
+
+
+def _to_nearest(cols: list[str], centres: list[list[float]]) -> Column:
+    """struct(distance, place) of the nearest of any number of centres, which stay one literal."""
+    apart = lambda c: sum(((F.col(x) - c[j]) * (F.col(x) - c[j]) for j, x in enumerate(cols)), F.lit(0.0))
+    return F.array_min(F.transform(F.lit(centres), lambda c, i: F.struct(apart(c).alias("distance"), i.alias("place"))))
+
+
 def seed_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int = 42) -> list[list[float]]:
-    """k-means++ seeding with a reproducible draw: each pass picks one row with probability proportional
-    to its squared distance from the centres chosen so far, by the exponential-race method (smallest
-    -ln(u)/w, with u a hash of the seed, pass and key). One aggregation per centre."""
-    centres: list[list[float]] = []
-    for i in range(k):
+    """First centres by parallel seeding, in a number of passes that doesn't grow with ``k``.
+
+    Each pass draws a few rows per centre, with a chance that grows with their squared distance from those drawn before:
+    the smallest -ln(u) / distance, with u a hash of the seed, the pass and the key. One more pass counts the rows
+    nearest to each candidate. The candidates, a few dozen numbers per centre, are then clustered by themselves.
+    """
+    drawn: list[list[float]] = []
+    for i in range(SEED_PASSES):
         h = F.xxhash64(F.lit(seed), F.lit(i), F.col(key))
         u = (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
-        if centres:
-            w = nearest(cols, centres)["distance"]
-            race = F.when(w > 0, -F.log(u) / w)
-        else:
-            race = -F.log(u)
-        pick = rows.select(race.alias("r"), *cols).filter(F.col("r").isNotNull()).agg(
-            F.min_by(F.struct(*cols), "r").alias("p")
-        ).collect()[0]["p"]
-        if pick is None:
-            raise ValueError(f"fewer than {k} distinct rows to seed {k} clusters")
-        centres.append([float(pick[c]) for c in cols])
-    return centres
+        apart = _to_nearest(cols, drawn)["distance"] if drawn else F.lit(1.0)
+        raced = rows.select(*cols, apart.alias("_apart"), u.alias("_u")).where("_apart > 0").select(*cols, (-F.log("_u") / F.col("_apart")).alias("_race"))
+        picked = raced.orderBy("_race").limit(OVERSAMPLING * k).collect()
+        drawn += [list(p) for p in dict.fromkeys(tuple(float(r[c]) for c in cols) for r in picked) if list(p) not in drawn]
+    if len(drawn) < k:
+        # Repeated rows can fill a pass; distinct ones are drawn by hash instead.
+        return hash_centres(rows, cols, k, key, seed)
+    counts = rows.groupBy(_to_nearest(cols, drawn)["place"].alias("place")).count().collect()
+    weights = np.zeros(len(drawn))
+    weights[[r["place"] for r in counts]] = [r["count"] for r in counts]
+    return _cluster_candidates(np.array(drawn), weights, k, seed)
+
+
+def _cluster_candidates(x: np.ndarray, weights: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """The best of ten draws of k of the weighted candidates."""
+    random, best = np.random.default_rng(seed), (np.inf, None)
+    apart = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    for _ in range(10):
+        chosen = [int(random.choice(len(x), p=weights / weights.sum()))]
+        while len(chosen) < k:
+            chance = weights * apart[chosen].min(axis=0)
+            chance = np.where(np.isin(np.arange(len(x)), chosen), 0, chance if chance.sum() > 0 else 1.0)
+            chosen.append(int(random.choice(len(x), p=chance / chance.sum())))
+        best = min(best, (float((weights * apart[chosen].min(axis=0)).sum()), chosen), key=lambda b: b[0])
+    return x[best[1]].tolist()
 
 
 def hash_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int = 42) -> list[list[float]]:
@@ -135,7 +163,7 @@ def hash_centres(rows: DataFrame, cols: list[str], k: int, key: str, seed: int =
 
 def kmeans_fit(df: DataFrame, cols: list[str], k: int = 3, key: str = "obs_id", seed: int = 42,
                init: str = "k-means++"):
-    """Fit k clusters: seeded k-means++ (or ``init='hash'``: k distinct rows by seeded hash), then Lloyd rounds
+    """Fit k clusters: seeded parallel k-means++ (or ``init='hash'``: k distinct rows by seeded hash), then Lloyd rounds
     until no row changes its cluster.
 
     Returns (centres, assignments, the rows fitted). Each centre is the mean of the rows nearest to it.

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ..session import work_dir
+from ..session import stored, work_dir
 
 _LOW_BITS = 33
 
@@ -85,6 +85,22 @@ def with_positions(
     return out.drop("_mid", "_part", "_local", "_offset", "_total")
 
 
+def numbered_as_written(df: DataFrame, name: str, start: int, label: str = "numbered") -> DataFrame:
+    """Write ``df`` to the work folder and add ``name`` = start + 1, start + 2, ... by file and place in the file.
+
+    For new ids whose order doesn't matter: the input is computed once, and nothing is shuffled or sorted. The files
+    fix the numbers for all later reads. The table of offsets has one row per file.
+    """
+    # The row's own columns stay together, whatever their names.
+    placed = stored(df, label).select(
+        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("place")
+    )
+    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("file").agg(F.count(F.lit(1)).alias("n")).select("file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    number = F.lit(start) + F.col("offset") + F.col("place") + 1
+    return placed.join(F.broadcast(offsets), "file").select("row.*", number.cast("bigint").alias(name))
+
+
 def with_block_context(df: DataFrame, group: list[str], block: Column, summary: list[Column],
                        context: dict[str, Callable[[WindowSpec], Column]]) -> DataFrame:
     """Add values that depend on a whole group without bringing the group into one task.

@@ -24,7 +24,7 @@ from ..functions.keys import account_key, ntz, segment_key
 from ..operators import checks, features as feat, kmeans as km, linear as lin, registry as reg
 from ..operators.classification import classification_metrics
 from ..operators.logistic import likelihood, logistic_fit
-from ..operators.ordered import with_positions
+from ..operators.ordered import numbered_as_written, with_positions
 from ..session import stored
 from ..sources.tables import DEFAULT_DESTINATION, SCHEMAS
 from .store import LedgerStore
@@ -146,25 +146,24 @@ def prediction_violations(rows: DataFrame, row_id: str) -> DataFrame:
     return json_bad.unionByName(width_bad)
 
 
-def prediction_append(store: LedgerStore, rows: DataFrame, order_by: list[str], batch: str,
+def prediction_append(store: LedgerStore, rows: DataFrame, key: str, batch: str,
                       destination: str = DEFAULT_DESTINATION) -> DataFrame:
     """Append predictions with consecutive new ids after the destination's largest id.
 
     ``rows`` may carry numeric and/or string predictions, features, extra and row_key; omitted columns
-    are NULL. The batch is checked first and refused whole when any row breaks a rule. Returns the
-    rows as stored.
+    are NULL. The batch is computed once, into the work folder. It is checked there and refused whole when any row
+    breaks a rule; the error names the row by its ``key``. Returns the rows as stored.
     """
     for c, t in [("numeric_prediction", "double"), ("string_prediction", "string"), ("features", "string"),
                  ("extra", "string"), ("row_key", "string")]:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast(t))
-    bad = prediction_violations(rows, order_by[0])
-    if not bad.isEmpty():
-        first = bad.limit(1).collect()[0]
-        raise RefusedBatch(f"batch refused: {first['column_name']} of row {first['row_id']} breaks its rule")
     table = destination_table(destination)
     last = store.max_of(table, "id", schema=SCHEMAS["predictions"])
-    ided = with_positions(rows, order_by, name="id", start=last)
+    ided = numbered_as_written(rows, "id", last, "predictions")
+    bad = prediction_violations(ided, key).limit(1).collect()
+    if bad:
+        raise RefusedBatch(f"batch refused: {bad[0]['column_name']} of row {bad[0]['row_id']} breaks its rule")
     store.append(table, ided, batch=batch, sort_by="id", schema=SCHEMAS["predictions"])
     return store.read_appended(table, batch=batch, schema=SCHEMAS["predictions"])
 
@@ -207,7 +206,7 @@ def fail_requests(store: LedgerStore, failures: DataFrame, clock: Clock = utc_no
     return close_requests(store, failures.select("log_id", errors.alias("errors")), clock)
 
 
-def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame], order_by: list[str],
+def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame], key: str,
                    clock: Clock = utc_now, destination: str = DEFAULT_DESTINATION, on_error: str = "raise") -> DataFrame:
     """Open a request, append the predictions ``build()`` returns with consecutive new ids, close it.
 
@@ -220,7 +219,7 @@ def logged_request(store: LedgerStore, model_id, build: Callable[[], DataFrame],
     log_id = store.max_of("request_begins", "log_id") + 1
     store.append_rows("request_begins", [(log_id, model_id, destination, clock())], batch=f"log-{log_id}")
     try:
-        written = prediction_append(store, build(), order_by, f"log-{log_id}", destination)
+        written = prediction_append(store, build(), key, f"log-{log_id}", destination)
         lo, hi = written.agg(F.min("id"), F.max("id")).collect()[0]
         _end(store, log_id, lo, hi, clock(), None)
         return written
@@ -271,7 +270,7 @@ def score_linear(store: LedgerStore, observations: DataFrame, name: str = "spend
             F.col(row_key).cast("string").alias("row_key"),
         )
 
-    return logged_request(store, model_id, build, ["scored_key"], clock, on_error=on_error)
+    return logged_request(store, model_id, build, "scored_key", clock, on_error=on_error)
 
 
 def score_cluster(store: LedgerStore, observations: DataFrame | Callable[[], DataFrame], recipe_name: str = "acct_scaling",
@@ -317,7 +316,7 @@ def score_cluster(store: LedgerStore, observations: DataFrame | Callable[[], Dat
             "row_key",
         )
 
-    return logged_request(store, model_id, build, ["scored_key"], clock, on_error=on_error)
+    return logged_request(store, model_id, build, "scored_key", clock, on_error=on_error)
 
 
 def score_in_batches(store: LedgerStore, observations: DataFrame, name: str = "spend_forecast",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.errors import exception_code, format_error
 from ..functions.jsontext import features_json
 from ..operators import features as feat, linear as lin
-from ..operators.ordered import with_positions
+from ..operators.ordered import numbered_as_written
 from ..operators.requests import covering_pairs, request_log
 from ..plans.jobs import Clock, require_model, current_model, utc_now
 from ..plans.store import LedgerStore
@@ -83,7 +83,7 @@ def score_micro_batch(store: LedgerStore, batch: DataFrame, batch_id: int, name:
             F.to_json(F.struct(F.lit(version).alias("model_version"), F.lit(batch_id).alias("batch"))).alias("extra"),
             F.col("account_key").alias("row_key"),
         )
-        ided = with_positions(scored, ["obs_id"], name="id", start=first_id)
+        ided = numbered_as_written(scored, "id", first_id, "scored")
         store.append("predictions", ided, batch=tag, sort_by="id")
         store.append(SCORED, ided.select("obs_id", F.lit(batch_id).cast("bigint").alias("batch_id")), batch=tag,
                      schema=SCORED_SCHEMA)

@@ -69,14 +69,14 @@ def test_fit_with_several_predictors(spark):
 def test_checked_append_refuses_bad_batch(spark, tmp_path):
     store = LedgerStore(spark, str(tmp_path / "ledger"))
     good = spark.createDataFrame([(1, 1.0, '{"x": 1}'), (2, 2.0, None)], "k long, numeric_prediction double, features string")
-    out = jobs.prediction_append(store, good, ["k"], "b1")
+    out = jobs.prediction_append(store, good, "k", "b1")
     assert sorted(r["id"] for r in out.collect()) == [1, 2]
     # Made-up malformed JSON, to see the whole batch refused.
     bad = spark.createDataFrame([(3, 3.0, "{'x': 1}")], "k long, numeric_prediction double, features string")
     with pytest.raises(jobs.RefusedBatch):
-        jobs.prediction_append(store, bad, ["k"], "b2")
+        jobs.prediction_append(store, bad, "k", "b2")
     assert store.read("predictions").count() == 2
-    again = jobs.prediction_append(store, good, ["k"], "b3", destination="ledger.shadow")
+    again = jobs.prediction_append(store, good, "k", "b3", destination="ledger.shadow")
     assert sorted(r["id"] for r in again.collect()) == [1, 2]
 
 
@@ -206,3 +206,13 @@ def test_feature_drift_by_month_adds_up_the_days(spark, root):
     got = {(r["model_id"], r["feature"], r["period"]): r["n"] for r in monthly.collect()}
     want = {(r["model_id"], r["feature"], r["p"]): r["n"] for r in daily.collect()}
     assert got == want
+
+
+def test_ids_follow_files_without_gaps(spark):
+    from scoreledger.operators.ordered import numbered_as_written
+
+    rows = spark.range(1000).withColumn("_file", F.lit("kept")).repartition(7)
+    found = numbered_as_written(rows, "number", 50)
+    assert sorted(r["number"] for r in found.collect()) == list(range(51, 1051))
+    assert found.collect() == found.collect()
+    assert numbered_as_written(rows.limit(0), "number", 50).count() == 0

@@ -307,3 +307,20 @@ def test_models_are_fitted_again_without_the_account(spark, root, tmp_path):
     assert len(got) == expected
     after = registry.model_history(store.read("model_publications")).groupBy("id").agg(F.max("version").alias("v")).collect()
     assert all(r["v"] == before[r["id"]]["version"] + (r["id"] in got) for r in after)
+
+
+def test_seeding_takes_the_same_passes_for_any_number_of_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    middles = rng.uniform(-100, 100, size=(25, 2))
+    points = [(i, *map(float, middles[i % 25] + rng.normal(0, 0.1, 2))) for i in range(5000)]
+    rows = spark.createDataFrame(points, "k bigint, a double, b double").repartition(4)
+    passes, collect = [], type(rows).collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: passes.append(1) or collect(df))
+    centres = kmeans.seed_centres(rows, ["a", "b"], 25, "k")
+    assert len(passes) == kmeans.SEED_PASSES + 1
+    nearest = {int(np.argmin(((middles - c) ** 2).sum(axis=1))) for c in centres}
+    assert len(nearest) >= 23  # k rows drawn at random would hit about 16 of the 25 groups
+    few = spark.createDataFrame([(i, float(i % 3), 0.0) for i in range(50)], "k bigint, a double, b double")
+    assert sorted(kmeans.seed_centres(few, ["a", "b"], 3, "k")) == [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]
+    with pytest.raises(ValueError):
+        kmeans.seed_centres(few, ["a", "b"], 4, "k")
