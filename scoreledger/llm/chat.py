@@ -112,7 +112,7 @@ READ_BACK = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars big
 def read_back(segments: DataFrame, template: Template | None = None) -> DataFrame:
     """Digest of each conversation, read from its formatted text and loss flags alone.
 
-    Expects the segments as format_chats returns them. turns_sha256 covers role, newline, text and newline of
+    Segments may come in any order, such as from a stored table. turns_sha256 covers role, newline, text and newline of
     every turn; loss_chars and loss_sha256 cover the unescaped text under the loss flags; valid is true if all
     turns were in order and the last role may end a conversation.
     """
@@ -162,5 +162,6 @@ def read_back(segments: DataFrame, template: Template | None = None) -> DataFram
         if current is not None:
             yield pd.DataFrame([result()], columns=names)
 
-    named = segments.select(*_named(F.col("conv_id")), "text", "loss", "in_order")
-    return _with_null_ids(named.mapInPandas(digests, f"unnamed boolean, {READ_BACK}"))
+    named = segments.select(*_named(F.col("conv_id")), "turn_no", "part", "text", "loss", "in_order")
+    ordered = named.repartition("conv_id").sortWithinPartitions("unnamed", "conv_id", "turn_no", "part")
+    return _with_null_ids(ordered.drop("turn_no", "part").mapInPandas(digests, f"unnamed boolean, {READ_BACK}"))

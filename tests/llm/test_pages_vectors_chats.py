@@ -131,6 +131,7 @@ def test_chats_read_back_exactly(spark):
         r = out[conv]
         assert (r["n_turns"], r["turns_sha256"]) == (len(turns), sha("".join(f"{who}\n{s}\n" for _, who, s in turns)))
         assert (r["loss_chars"], r["loss_sha256"], r["formatted_chars"]) == (len(said), sha(said), lengths[conv])
+    assert {r["conv_id"]: r for r in chat.read_back(segments.orderBy("text")).collect()} == out
     assert {c: r["valid"] for c, r in out.items()} == {1: True, 2: False, 3: False, 4: True, 5: True}
     assert chat.read_back(chat.format_chats(table.where("false"))).count() == 0
 
