@@ -12,7 +12,7 @@ from .moments import product_names, product_sums, references, squared_error
 from .requests import dyadic_cover
 
 
-def _slots(bounds: DataFrame, horizon: Column) -> DataFrame:
+def time_slots(bounds: DataFrame, horizon: Column) -> DataFrame:
     """Per hour from the first bound to ``horizon``: how many bounds lie before the hour, and those inside it."""
     hours = bounds.groupBy(F.date_trunc("hour", "at").alias("hour")).agg(F.sort_array(F.collect_set("at")).alias("inside"))
     in_order = Window.orderBy("hour")  # one row per hour with publications
@@ -28,7 +28,7 @@ def _slots(bounds: DataFrame, horizon: Column) -> DataFrame:
     )
 
 
-def _in_slot(df: DataFrame, ts: str, slots: DataFrame, name: str) -> DataFrame:
+def in_slot(df: DataFrame, ts: str, slots: DataFrame, name: str) -> DataFrame:
     """Add the number of bounds at or before ``ts``; NULL before the first."""
     passed = F.coalesce(F.size(F.filter("inside", lambda b: b <= F.col(ts))), F.lit(0))
     joined = df.join(slots, F.date_trunc("hour", ts) == F.col("slot_hour"), "left")
@@ -57,11 +57,11 @@ def live_accuracy(observations: DataFrame, history: DataFrame, label: str = "spe
     shift = references(rows, columns)
     horizon = observations.select(F.max(ts)).scalar()
     bounds = versions.select(F.explode(F.array("sys_start", "sys_end")).alias("at")).where("at IS NOT NULL")
-    slots = _slots(bounds, horizon)
+    slots = time_slots(bounds, horizon)
     # One bit for each usable column.
     usable = sum((F.when(finite(c), F.lit(1 << i)).otherwise(0) for i, c in enumerate(terms)), F.lit(0)).cast("bigint")
     sums, y = product_names(len(columns)), F.col(label)
-    per_slot = _in_slot(rows, ts, slots, "slot").where("slot > 0").groupBy("slot", usable.alias("usable")).agg(
+    per_slot = in_slot(rows, ts, slots, "slot").where("slot > 0").groupBy("slot", usable.alias("usable")).agg(
         *product_sums(columns, shift), F.min(y).alias("lowest"), F.max(y).alias("highest")
     )
     merged = [*[F.sum(s).alias(s) for s in sums], F.min("lowest").alias("lowest"), F.max("highest").alias("highest")]
@@ -71,7 +71,7 @@ def live_accuracy(observations: DataFrame, history: DataFrame, label: str = "spe
     unknown = F.exists(F.map_keys("coefficients"), lambda name: ~name.isin(*terms) if terms else F.lit(True))
     needed = sum((F.when(F.map_contains_key("coefficients", c), F.lit(1 << i)).otherwise(0) for i, c in enumerate(terms)), F.lit(0)).cast("bigint")
     last = F.coalesce(F.col("end_slot"), slots.select(F.max(F.col("before") + F.coalesce(F.size("inside"), F.lit(0)))).scalar() + 1) - 1
-    timed = _in_slot(_in_slot(versions, "sys_start", slots, "start_slot"), "sys_end", slots, "end_slot")
+    timed = in_slot(in_slot(versions, "sys_start", slots, "start_slot"), "sys_end", slots, "end_slot")
     covers = timed.where(~unknown).select("id", "version", needed.alias("needed"), F.col("start_slot").cast("bigint").alias("lo"), last.cast("bigint").alias("hi"))
     covers = covers.select("id", "version", "needed", F.inline(dyadic_cover("lo", "hi")))
     judged = covers.join(blocks, ["level", "block"]).where("usable & needed = needed").groupBy("id", "version").agg(*merged)

@@ -12,7 +12,7 @@ from .moments import product_sums, references, solve
 FEATURES = ["tenure_months", "spend_monthly", "visits_weekly", "tickets_open"]
 
 
-def _uses(entries: DataFrame) -> DataFrame:
+def training_uses(entries: DataFrame) -> DataFrame:
     """One row per publication and observation: whether it was trained on and whether it was tested on."""
     used = lambda part: F.max((F.col("part") == part).cast("int")).alias(part)
     return entries.groupBy("pub_id", "obs_id").agg(used("train"), used("test"))
@@ -20,7 +20,7 @@ def _uses(entries: DataFrame) -> DataFrame:
 
 def split_leakage(entries: DataFrame, history: DataFrame) -> DataFrame:
     """Per version with logged rows: distinct training and test rows, and how many are both."""
-    counts = _uses(entries).groupBy("pub_id").agg(
+    counts = training_uses(entries).groupBy("pub_id").agg(
         F.sum("train").alias("n_train"), F.sum("test").alias("n_test"), F.sum(F.col("train") * F.col("test")).alias("n_both")
     )
     return history.select("id", "version", "pub_id").join(counts, "pub_id").select(
@@ -31,7 +31,7 @@ def split_leakage(entries: DataFrame, history: DataFrame) -> DataFrame:
 def input_ranges(entries: DataFrame, observations: DataFrame, history: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """Per version and feature: the usable training values, the smallest and the largest. Versions without
     training rows have n = 0."""
-    trained = _uses(entries).where("train = 1").select("pub_id", "obs_id")
+    trained = training_uses(entries).where("train = 1").select("pub_id", "obs_id")
     values = observations.select("obs_id", *[F.nanvl(f, F.lit(None).cast("double")).alias(f) for f in features]).dropDuplicates(["obs_id"])
     ranges = trained.join(values, "obs_id").groupBy("pub_id").agg(
         *[F.struct(F.count(f).alias("n"), F.min(f).alias("min_value"), F.max(f).alias("max_value")).alias(f) for f in features]
@@ -44,7 +44,7 @@ def input_ranges(entries: DataFrame, observations: DataFrame, history: DataFrame
 
 def versions_fitted_on(entries: DataFrame, own: DataFrame, history: DataFrame) -> DataFrame:
     """Per version fitted on at least one observation of ``own`` (obs_id): how many rows it was fitted on, and how many of these."""
-    trained = _uses(entries).where("train = 1").select("pub_id", "obs_id")
+    trained = training_uses(entries).where("train = 1").select("pub_id", "obs_id")
     marked = trained.join(own.select("obs_id", F.lit(1).alias("mine")).distinct(), "obs_id", "left")
     counts = marked.groupBy("pub_id").agg(F.count(F.lit(1)).alias("n_train"), F.count("mine").alias("n_subject")).where("n_subject > 0")
     latest = history.groupBy("id").agg(F.max("version").alias("latest"))
@@ -69,7 +69,7 @@ def refit_without(entries: DataFrame, own: DataFrame, observations: DataFrame, h
     shift = references(observations, columns)
     usable = F.array_compact(F.array(*[F.when(finite(f), F.lit(f)) for f in features]))
     values = observations.where(finite(label)).select("obs_id", *columns, usable.alias("usable")).dropDuplicates(["obs_id"]).join(own.select("obs_id").distinct(), "obs_id", "left_anti")
-    trained = _uses(entries).where("train = 1").join(models.select("pub_id", "used"), "pub_id").join(values, "obs_id")
+    trained = training_uses(entries).where("train = 1").join(models.select("pub_id", "used"), "pub_id").join(values, "obs_id")
     sums = trained.where(F.size(F.array_except("used", "usable")) == 0).groupBy("pub_id").agg(*product_sums(columns, shift))
     fitted = solve(models.select("pub_id", "used").join(sums, "pub_id", "left"), ["pub_id"], features, shift, used="used")
     return models.drop("used").join(fitted, "pub_id")

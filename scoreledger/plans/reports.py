@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.jsontext import features_json
 from ..functions.keys import segment_key
 from ..operators import accuracy, asof, audit, backtest, checks, classification, decisions, features as feat, kmeans as km, linear as lin
-from ..operators import monitor, registry as reg, requests as rq, training
+from ..operators import monitor, registry as reg, requests as rq, shift, training
 from ..session import configure, fresh_dir
 from ..sources.query import fallback_source as _fallback, query_source as _query
 from ..sources.tables import PRIMARY_KEYS, read_table
@@ -278,6 +278,11 @@ def model_input_ranges(spark, root):
     return training.input_ranges(_t(spark, root, "training_rows"), _t(spark, root, "observations"), _history(spark, root))
 
 
+def input_shift(spark, root):
+    """How far each current model's inputs have moved since it was trained, to decide which models to retrain."""
+    return shift.input_shift(_t(spark, root, "training_rows"), _t(spark, root, "observations"), _history(spark, root))
+
+
 def backtest_forecast(spark, root):
     """What the spend forecast's errors would have been, per segment and month, had it used all account features."""
     rows = feat.distinct_rows(_t(spark, root, "observations")).withColumn("segment", segment_key("segment"))

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from scoreledger.operators import accuracy, decisions, kmeans, logistic, moments, registry, requests
+from scoreledger.operators import accuracy, decisions, kmeans, logistic, moments, registry, requests, shift
 from scoreledger.plans import erasure, jobs, reports
 from scoreledger.plans.store import LedgerStore
 from scoreledger.sources.tables import SCHEMAS, read_table
@@ -324,3 +324,50 @@ def test_seeding_takes_the_same_passes_for_any_number_of_clusters(spark, monkeyp
     assert sorted(kmeans.seed_centres(few, ["a", "b"], 3, "k")) == [[0.0, 0.0], [1.0, 0.0], [2.0, 0.0]]
     with pytest.raises(ValueError):
         kmeans.seed_centres(few, ["a", "b"], 4, "k")
+
+
+# ---------------------------------------------------------------------- moved inputs
+
+def farthest(a, b):
+    """Largest difference between the shares of two lists up to any number."""
+    a, b = np.sort(a), np.sort(b)
+    at = np.concatenate([a, b])
+    return np.abs(np.searchsorted(a, at, "right") / len(a) - np.searchsorted(b, at, "right") / len(b)).max()
+
+
+def test_input_shift_equals_exact_distances(spark, root):
+    obs = read_table(spark, root, "observations").toPandas().drop_duplicates("obs_id").set_index("obs_id")
+    entries = read_table(spark, root, "training_rows").where("part = 'train'").toPandas()
+    history = registry.model_history(read_table(spark, root, "model_publications")).select("id", "version", "pub_id", "sys_start").toPandas()
+    latest = history.sort_values("version").groupby("id").tail(1)
+    got = {(r["id"], r["feature"]): r for r in reports.input_shift(spark, root).collect()}
+    assert len(got) == 4 * len(latest)
+    for v in latest.itertuples():
+        rows = obs.loc[obs.index.intersection(entries.loc[entries["pub_id"] == v.pub_id, "obs_id"].unique())]
+        live = obs[obs["observed_at"] >= v.sys_start]
+        for f in FEATURES:
+            r, a, b = got[v.id, f], rows[f].dropna().to_numpy(), live[f].dropna().to_numpy()
+            assert (r["version"], r["n_train"], r["n_live"]) == (v.version, len(a), len(b))
+            if len(a) and len(b):
+                assert r["shift"] == pytest.approx(farthest(a, b), abs=0.003)
+            else:
+                assert r["shift"] is None
+
+
+def test_input_shift_of_equal_apart_and_missing_distributions(spark):
+    day = lambda n: datetime(2026, 1, n)
+    # The first ten rows are trained on; those of 2 January repeat the values of `a`, while `b` has moved out of its range.
+    rows = [(i, day(1), float(i % 5), float(i), None, float("nan")) for i in range(10)]
+    rows += [(10 + i, day(2), float(i % 5), 100.0 + i, 1.0, 1.0) for i in range(20)]
+    obs = spark.createDataFrame(rows + rows[:3], "obs_id long, observed_at timestamp_ntz, a double, b double, c double, d double")
+    entries = spark.createDataFrame([(7, i, "train") for i in range(10)] + [(7, 3, "train"), (7, 12, "test"), (7, 999, "train")], "pub_id long, obs_id long, part string")
+    history = spark.createDataFrame(
+        [(1, 1, 6, day(1)), (1, 2, 7, day(2)), (2, 1, 8, day(2)), (3, 1, 9, day(3))], "id long, version long, pub_id long, sys_start timestamp_ntz"
+    )
+    got = {(r["id"], r["feature"]): tuple(r)[3:] for r in shift.input_shift(entries, obs, history, ["a", "b", "c", "d"]).collect()}
+    assert got[1, "a"] == (10, 20, 0.0) and got[1, "b"] == (10, 20, 1.0)
+    assert got[1, "c"] == got[1, "d"] == (0, 20, None)
+    assert got[2, "a"] == (0, 20, None) and got[3, "a"] == (0, 0, None)
+    assert len(got) == 12
+    assert {tuple(r)[3:] for r in shift.input_shift(entries, obs.limit(0), history, ["a"]).collect()} == {(0, 0, None)}
+    assert shift.input_shift(entries, obs, history.limit(0), ["a"]).isEmpty()
