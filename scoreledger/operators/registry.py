@@ -109,6 +109,25 @@ def current_registry(history: DataFrame) -> DataFrame:
     )
 
 
+def registry_changes(valid: DataFrame) -> DataFrame:
+    """What some valid publications add to the registry: per model their number, the first and the latest.
+
+    Changes of several batches add up in any order, see ``merge_changes``.
+    """
+    stamp = ["published_at", "pub_id"]
+    return valid.groupBy(name_key("name").alias("name_key")).agg(
+        F.count(F.lit(1)).alias("n"), F.min(F.struct(*stamp, "name")).alias("first"), F.max(F.struct(*stamp, *PAYLOAD)).alias("latest")
+    )
+
+
+def merge_changes(changes: DataFrame) -> DataFrame:
+    """The registry, as ``current_registry`` gives it, from the changes of all batches."""
+    models = changes.groupBy("name_key").agg(F.sum("n").alias("version"), F.min("first").alias("first"), F.max("latest").alias("latest"))
+    ids = _numbered(models.select("name_key", "first.published_at", "first.pub_id"), [], "id").select("name_key", "id")
+    payload = [F.col(f"latest.{c}").alias(c) for c in PAYLOAD]
+    return models.join(ids, "name_key").select("id", "first.name", *payload, "version", F.col("latest.published_at").alias("sys_start"), "name_key")
+
+
 def first_spellings(history: DataFrame) -> DataFrame:
     """id, name (spelling of version 1), name_key."""
     return history.filter(F.col("version") == 1).select("id", "name", "name_key")

@@ -100,28 +100,25 @@ FEED_SCHEMA = (
     "pub_id BIGINT, name STRING, model BINARY, training_observations BIGINT, test_observations BIGINT, "
     "key_metric STRING, key_metric_value DOUBLE, metrics STRING, info STRING, published_at TIMESTAMP_NTZ"
 )
-REGISTRY_SCHEMA = (
-    "id BIGINT, name STRING, model BINARY, training_observations BIGINT, test_observations BIGINT, "
-    "key_metric STRING, key_metric_value DOUBLE, metrics STRING, info STRING, version BIGINT, "
-    "sys_start TIMESTAMP_NTZ, batch_id BIGINT"
+_STAMP = "published_at: TIMESTAMP_NTZ, pub_id: BIGINT"
+CHANGES_SCHEMA = (
+    f"name_key STRING, n BIGINT, first STRUCT<{_STAMP}, name: STRING>, latest STRUCT<{_STAMP}, model: BINARY, "
+    "training_observations: BIGINT, test_observations: BIGINT, key_metric: STRING, key_metric_value: DOUBLE, metrics: STRING, info: STRING>"
 )
 
 
 def publication_batch(pubs: DataFrame, batch_id: int, out_root: str) -> None:
-    """Quarantine refused publications, append valid ones to the history feed, refresh the registry.
+    """Quarantine refused publications, append valid ones to the history feed, and note what they change.
 
-    Ids and version numbers depend on stamps, not arrival, so the registry is re-derived from the
-    whole (small) feed of valid publications after each batch.
+    A micro-batch writes one row for each model it names and reads nothing else, however long the history
+    is. Ids and version numbers depend on stamps, not arrival, and follow when the changes are put together.
     """
-    spark = pubs.sparkSession
     checked = reg.validate_publications(pubs)
-    write_once(checked.filter(F.col("refusal").isNull()).drop("refusal", "name_key"),
-                f"{out_root}/history_feed/batch={batch_id}")
-    write_once(checked.filter(F.col("refusal").isNotNull()).drop("name_key"),
-                f"{out_root}/quarantine/batch={batch_id}")
-    feed = _read_parts(spark, f"{out_root}/history_feed", FEED_SCHEMA)
-    current = reg.current_registry(reg.model_history(feed)).drop("name_key")
-    write_once(current.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{out_root}/registry/batch={batch_id}")
+    feed = f"{out_root}/history_feed/batch={batch_id}"
+    write_once(checked.filter(F.col("refusal").isNull()).drop("refusal", "name_key"), feed)
+    write_once(checked.filter(F.col("refusal").isNotNull()).drop("name_key"), f"{out_root}/quarantine/batch={batch_id}")
+    valid = _read_parts(pubs.sparkSession, feed, FEED_SCHEMA)
+    write_once(reg.registry_changes(valid), f"{out_root}/registry_changes/batch={batch_id}")
 
 
 def publication_stream(pubs: DataFrame, out_root: str, checkpoint: str, available_now: bool = True):
@@ -129,10 +126,8 @@ def publication_stream(pubs: DataFrame, out_root: str, checkpoint: str, availabl
 
 
 def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
-    """The registry snapshot written by the latest batch."""
-    snaps = _read_parts(spark, f"{out_root}/registry", REGISTRY_SCHEMA)
-    last = snaps.select(F.max("batch_id")).scalar()
-    return snaps.filter(F.col("batch_id") == last).drop("batch_id")
+    """The current registry, put together from the changes of all batches."""
+    return reg.merge_changes(_read_parts(spark, f"{out_root}/registry_changes", CHANGES_SCHEMA)).drop("name_key")
 
 
 def read_model_history(spark: SparkSession, out_root: str) -> DataFrame:

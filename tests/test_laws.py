@@ -200,6 +200,27 @@ def test_publication_stream_out_of_order_equals_batch_registry(spark, root, tmp_
     assert got == want
 
 
+def test_late_publication_changes_only_its_own_model(spark, tmp_path):
+    from datetime import datetime
+
+    from scoreledger.streaming.ledger_streams import FEED_SCHEMA, publication_batch, read_registry
+
+    def publish(batch, *pubs):
+        rows = [(n, name, blob, 1, 1, None, None, None, info, datetime(2026, 1, day)) for n, name, blob, info, day in pubs]
+        publication_batch(spark.createDataFrame(rows, FEED_SCHEMA), batch, str(tmp_path))
+        return {r["id"]: (r["name"], bytes(r["model"]), r["version"], r["sys_start"].day) for r in read_registry(spark, str(tmp_path)).collect()}
+
+    assert publish(0, (1, "spend", b"a", None, 5), (2, "churn", b"b", None, 6)) == {1: ("spend", b"a", 1, 5), 2: ("churn", b"b", 1, 6)}
+    # Stamped before everything else: it is the first version of its model, which now comes first.
+    late = {1: ("Churn ", b"b", 2, 6), 2: ("spend", b"a", 1, 5)}
+    assert publish(1, (3, "Churn ", b"c", None, 1), (4, "spend", b"d", "not json", 9)) == late
+    changed = spark.read.parquet(f"{tmp_path}/registry_changes/batch=1").select("name_key").collect()
+    assert [r["name_key"] for r in changed] == ["churn"]
+    # A batch that is delivered again adds nothing, and one without valid publications changes nothing.
+    assert publish(1, (3, "Churn ", b"c", None, 1)) == late
+    assert publish(2, (5, None, b"e", None, 2)) == late
+
+
 def test_workload_stream_counts_late_begins(spark, root, tmp_path):
     from scoreledger.sources.streams import read_stream
     from scoreledger.streaming.ledger_streams import read_request_workload, request_workload_stream
