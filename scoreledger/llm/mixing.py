@@ -4,8 +4,9 @@ Each source gets a word target. Whole passes over the source come first; the res
 weighted sample in the manner of Efraimidis and Spirakis: every document draws an exponential key divided
 by its quality weight, and documents are taken in key order until their words reach the target.
 
-No source is sorted as a whole. Keys fall into fixed bins, the words per bin are summed first, and only
-the one bin in which the target is reached is sorted row by row. What comes out is one row per source with the
+No source is sorted as a whole. Keys fall into bins by their logarithm, the words per bin are summed first, and only
+the one bin in which the target is reached is sorted row by row. Weights only move the logarithms, so no bin gets more than
+0.03 % of the documents of one weight, whatever it is. What comes out is one row per source with the
 last key to take, so each document is decided on where it lies, and no document is shuffled.
 """
 
@@ -18,7 +19,8 @@ from .tables import saved, sent_if_small
 
 SHARES = (5, 2, 1)
 MOST_PASSES = 3
-KEY_BINS = 4096
+BINS_PER_DOUBLING = 1024
+AFTER_ALL_BINS = 2**30
 # Characters that prose has few of.
 MARKS = "0123456789#*$%&|<>{}[]=_\\/"
 
@@ -50,13 +52,13 @@ def source_targets(sizes: DataFrame, source: str = "source", shares=SHARES, most
 
 
 def _draw(key: str, weight: str, seed: int) -> Column:
-    """1 - exp(-k) for an exponential key k divided by the weight: the same order, but within 0 and 1."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "size"), 11).cast("double") + 1) / float(2**53 + 1)
-    return 1 - F.pow(uniform, 1 / F.coalesce(F.col(weight), F.lit(1.0)))
+    """An exponential key divided by the weight."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, "size"), 12).cast("double") + 0.5) / float(2**52)
+    return -F.log(uniform) / F.coalesce(F.col(weight), F.lit(1.0))
 
 
 def _bin(draw: str) -> Column:
-    return F.least(F.floor(F.col(draw) * KEY_BINS), F.lit(KEY_BINS - 1)).cast("int")
+    return F.floor(F.log2(draw) * BINS_PER_DOUBLING).cast("int")
 
 
 def plan(sizes: DataFrame, key: str = "doc_id", source: str = "source", weight: str = "weight", seed: int = 7) -> DataFrame:
@@ -84,7 +86,7 @@ def plan(sizes: DataFrame, key: str = "doc_id", source: str = "source", weight:
     return (
         targets.join(reached.drop("still"), F.col("of").eqNullSafe(F.col("t")), "left")
         .join(last, F.col("of").eqNullSafe(F.col("l")), "left")
-        .select("of", "source_size", "target", "passes", F.coalesce("cut_bin", F.lit(KEY_BINS)).alias("cut_bin"), "last")
+        .select("of", "source_size", "target", "passes", F.coalesce("cut_bin", F.lit(AFTER_ALL_BINS)).alias("cut_bin"), "last")
     )
 
 
