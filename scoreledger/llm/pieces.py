@@ -3,7 +3,8 @@
 SentencePiece turns each space into a marker and merges pieces by rank. If no piece of the model has a marker
 after other characters, merges never cross from one marked word into the next. Each distinct marked word is
 then segmented once, and the ids of a text are those of its words, put together by position. The table lives
-in the task that uses it and starts afresh when it is full, so memory stays bounded.
+in the task that uses it and starts afresh when it is full. Long words, such as whole passages of a language without
+spaces, are segmented but not kept, so the table's bytes are bounded too.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from .tables import in_parts
 
 MARK = "▁"
 TABLE_WORDS = 250_000
+LONGEST_KEPT = 40
 _MARKED_WORD = re.compile(" *[^ ]+| +")
 
 
@@ -54,24 +56,25 @@ class PieceTable:
             words = text.split(" ") if text else []
         found = list(map(self.table.get, words))
         if None in found:
-            new = {w for w, ids in zip(words, found) if ids is None}
+            new = self._segment({w for w, ids in zip(words, found) if ids is None})
+            found = [new[w] if ids is None else ids for w, ids in zip(words, found)]
             if len(self.table) + len(new) > self.most:
-                self.table, new = {}, set(words)
-            self._segment(new)
-            found = map(self.table.__getitem__, words)
+                self.table = {}
+            self.table.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_KEPT)
         return np.frombuffer(b"".join([self.begin, *found, self.end]), np.uint32)
 
-    def _segment(self, new: set[str]) -> None:
-        """Add words to the table. Those without spaces are segmented in one call; each starts at a marker."""
-        plain = [w for w in new if w and w[0] != " "]
+    def _segment(self, new: set[str]) -> dict[str, bytes]:
+        """The ids of each word. Those without spaces are segmented in one call; each starts at a marker."""
+        plain, segmented = [w for w in new if w and w[0] != " "], {}
         if plain:
             ids = np.array(self.model.encode(" ".join(plain)), np.uint32)
             edges = [*(np.flatnonzero(self.marked[ids]) * 4).tolist(), 4 * len(ids)]
             data = ids.tobytes()
-            self.table.update((w, data[a:b]) for w, a, b in zip(plain, edges[:-1], edges[1:], strict=True))
+            segmented = {w: data[a:b] for w, a, b in zip(plain, edges[:-1], edges[1:], strict=True)}
         for w in new.difference(plain):
             ids = self.model.encode(w) if w else [self.model.piece_to_id(MARK)]
-            self.table[w] = np.array(ids, np.uint32).tobytes()
+            segmented[w] = np.array(ids, np.uint32).tobytes()
+        return segmented
 
     def decode(self, ids: np.ndarray) -> str:
         return self.model.decode(ids.tolist())

@@ -2,7 +2,7 @@
 
 A word starts as one symbol a byte. A heap yields the adjacent pair with the lowest rank, a linked list joins
 it, and every merge takes one from the count. Words repeat a lot, so each task keeps the counts of the words
-it has seen, in a table that starts afresh when it is full.
+it has seen, in a table that starts afresh when it is full. Long words are counted but not kept, which bounds the table's bytes.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from .tables import in_parts
 
 TABLE_WORDS = 500_000
+LONGEST_KEPT = 40
 _SPACE = regex.compile(r"\p{White_Space}+")
 # Separators that str.split() takes for white space, though Unicode does not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
@@ -111,7 +112,9 @@ class TokenCounter:
             text = text.lower()
             for part in self.pattern.findall(text):
                 if (n := self.parts.get(part)) is None:
-                    n = self.parts[part] = self.merged(part)
+                    n = self.merged(part)
+                    if len(part) <= LONGEST_KEPT:
+                        self.parts[part] = n
                 total += n
         return total
 
@@ -123,9 +126,9 @@ class TokenCounter:
             self.table, self.parts = {}, {}
         found = list(map(self.table.get, words))
         if None in found:
-            for w in {w for w, n in zip(words, found) if n is None}:
-                self.table[w] = self.word(w)
-            found = map(self.table.__getitem__, words)
+            new = {w: self.word(w) for w in {w for w, n in zip(words, found) if n is None}}
+            found = [new[w] if n is None else n for w, n in zip(words, found)]
+            self.table.update((w, n) for w, n in new.items() if len(w) <= LONGEST_KEPT)
         return sum(found)
 
 

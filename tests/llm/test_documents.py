@@ -206,6 +206,28 @@ def test_heavier_documents_are_drawn_first(spark):
     assert by[4.0] > by[1.0]
 
 
+@pytest.mark.parametrize("weight", [0.01, 0.2, 1.0, 50.0])
+def test_keys_of_any_weight_spread_over_many_bins(spark, weight):
+    drawn = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit(10).alias("size"), F.lit(weight).alias("weight"))
+    bins = drawn.select(mixing._draw("doc_id", "weight", 7).alias("draw")).groupBy(mixing._bin("draw").alias("bin")).count()
+    # The fullest bin holds 50 documents on average.
+    assert bins.agg(F.max("count")).first()[0] < 100
+
+
+def test_token_tables_keep_no_long_words():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    model = pieces.read_model(f"{folder}/piece_bpe_32k.model")
+    table, counter = pieces.PieceTable(model), token_counts.TokenCounter(token_counts.read_tokenizer(f"{folder}/word_bpe_49k.json"))
+    library = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
+    for n in range(3):
+        text = f"short {'語言' * 500}{n} words {'語言' * 500}{n} {'x' * 41}  {'y' * 300}"
+        assert table(text).tolist() == [table.model.bos_id(), *table.model.encode(text), table.model.eos_id()]
+        assert counter(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert max(map(len, [*table.table, *counter.table, *counter.parts])) <= 40
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
 
