@@ -19,14 +19,16 @@ largest component and looks for partners in other components. Texts with equal s
 
 Each set also has a parity bitmap: a bit is on if an odd number of its shingles falls on it. Every shingle that
 only one of two sets has flips one bit, so two bitmaps never differ in more bits than the sets in shingles.
-Pairs whose bitmaps differ too much are discarded inside the join, before they become rows.
+Pairs whose bitmaps differ too much are discarded inside the join, before they become rows. Shingles that no other
+document has are counted instead of put on the bitmap. A copy with many changes of its own then meets only the few
+members of a large group that it can still be similar to, not every one of them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -83,7 +85,14 @@ def _node(found: np.ndarray) -> int | None:
 def _parity(found: np.ndarray) -> np.ndarray:
     """Parity bitmap of a set as PARITY_WORDS integers."""
     times = np.bincount((found >> np.uint64(11)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS)
-    return np.packbits((times & 1).astype(np.uint8)).view(np.int64)
+    return np.packbits((times & 1).astype(np.uint8), bitorder="little").view("<i8")
+
+
+def _parity_of(shingle: str) -> list[Column]:
+    """The same bitmap of a group's shingles, as one aggregate for each word."""
+    place = F.shiftrightunsigned(shingle, 11).bitwiseAND(F.lit(64 * PARITY_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    return [F.bit_xor(F.when(F.shiftright(place, 6) == i, bit).otherwise(F.lit(0).cast("bigint"))) for i in range(PARITY_WORDS)]
 
 
 def _kept(n: int, rare: int, percent: int) -> tuple[int, int]:
@@ -102,8 +111,8 @@ def _kept(n: int, rare: int, percent: int) -> tuple[int, int]:
 
 
 def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
-    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), the parity bitmap, the
-    shingles to join on, split into ``rare`` and ``common``, ``seen``, their number, ``asked``, how many of them a similar
+    """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), a parity bitmap (of the whole
+    set, or, if all rare shingles are looked at, of those not looked at), the shingles to join on, split into ``rare`` and ``common``, ``seen``, their number, ``asked``, how many of them a similar
     set must share, and ``reach``, the place of the last of them in the common order. Copies within a batch carry these
     only once."""
     order = np.argsort(frequent)
@@ -124,7 +133,6 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                         column.append(None)
                     continue
                 known.add(node)
-                parity.append(_parity(found).tolist())
                 if len(by_value):
                     at = np.minimum(np.searchsorted(by_value, found), len(by_value) - 1)
                     often = by_value[at] == found
@@ -139,6 +147,10 @@ def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -
                 asked.append(least)
                 # Rare shingles are ordered by value and come before all frequent ones.
                 reach.append(int(places[-1]) if len(places) else int(few[-1] >> np.uint64(1)) - 2**63)
+                bits = _parity(found)
+                if len(places):
+                    bits = bits ^ _parity(few) ^ _parity(many)
+                parity.append(bits.tolist())
                 rare.append(few.view(np.int64))
                 common.append(many.view(np.int64))
             lists = pa.list_(pa.int64())
@@ -196,9 +208,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     # A shingle looked at in one document only may still lie behind those looked at in another, but not in one whose
     # looked-at shingles reach further. With those, at most ``most`` of its n shingles can overlap, and it has to share
     # ``asked`` of those looked at.
-    met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met")).join(nodes, "node")
+    met = shared.groupBy("node").agg(F.count(F.lit(1)).alias("met"), *[c.alias(f"met_{p}") for p, c in zip(PARITY, _parity_of("shingle"))]).join(nodes, "node")
     unseen = (F.col("n") - F.col("seen")).alias("unseen")
-    sizes = saved(met.select("node", "first", "n", "reach", "asked", unseen, (F.col("n") - F.col("seen") + F.col("met")).alias("most"), (F.col("met") >= F.col("asked")).alias("enough"), *PARITY), "set-sizes")
+    # Where all rare shingles were looked at, the bitmap is that of the shingles found elsewhere, and ``alone`` counts the others.
+    all_rare = F.col("reach") >= 0
+    alone = F.when(all_rare, F.col("seen") - F.col("met")).otherwise(0).alias("alone")
+    parity = [F.when(all_rare, F.col(p).bitwiseXOR(F.col(f"met_{p}"))).otherwise(F.col(p)).alias(p) for p in PARITY]
+    sizes = saved(met.select("node", "first", "n", "reach", "asked", unseen, (F.col("n") - F.col("seen") + F.col("met")).alias("most"), (F.col("met") >= F.col("asked")).alias("enough"), alone, *parity), "set-sizes")
     bounds = ["n", "most", "reach", "enough", "asked", "unseen"]
     shared = shared.join(sizes.select("node", *bounds), "node")
 
@@ -223,9 +239,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     placed = saved(shared.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "incidence")
     parts = placed.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("members"))
     mixed = parts.groupBy("shingle").agg(F.max(F.struct("members", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = saved(placed.join(mixed.drop("parts"), "shingle").join(sizes.select("node", *PARITY), "node"), "mixed-columns")
+    members = saved(placed.join(mixed.drop("parts"), "shingle").join(sizes.select("node", "alone", *PARITY), "node"), "mixed-columns")
     x, y = members.where("part != largest").alias("x"), members.alias("y")
-    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY), F.lit(0))
+    # Two sets differ in all shingles counted as alone if both were looked at for all rare ones. Otherwise the set that was
+    # not may hold those of the other one.
+    alone = F.col("x.alone") + F.col("y.alone")
+    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY), F.when((F.col("x.reach") >= 0) == (F.col("y.reach") >= 0), alone).otherwise(-alone))
     between = (
         x.join(
             y,

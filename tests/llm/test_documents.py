@@ -104,6 +104,26 @@ def test_near_copies_that_miss_the_hub_are_still_compared(spark):
     assert {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()} == low
 
 
+def test_changed_copies_do_not_meet_their_whole_group(spark, monkeypatch):
+    """Made-up copies of one text. Two fifths have so many changes that hardly any other copy is similar to them."""
+    rnd = random.Random(7)
+    word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(6))
+    base, texts, compared = [word() for _ in range(400)], [], []
+    for _ in range(400):
+        near = list(base)
+        for at in rnd.sample(range(0, 400, 5), rnd.choice((2, 4, 6, 11, 11))):
+            near[at] = word()
+        texts.append(near)
+    links = shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()}
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    similar = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert found == components(similar, range(len(texts)))
+    assert len(compared) == 2 and max(compared) < 4 * len(texts)
+
+
 def test_texts_with_added_passages_are_linked(spark):
     """Made-up pairs in which one text is the other plus 20 to 33 % more words, half of them with a passage that many share."""
     rnd = random.Random(23)
