@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -80,14 +81,20 @@ class PieceTable:
         return self.model.decode(ids.tolist())
 
 
+def encoded(batches: Iterator[pa.Array], table: PieceTable, rows: int = 256) -> Iterator[pa.Array]:
+    """The ids of each text, in small parts. Texts stay in their Arrow batch until their turn, so that a task
+    never holds a second copy of all of them."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield pa.array([table(t.as_py()).view(np.int32) for t in batch[at : at + rows]], pa.list_(pa.int32()))
+
+
 def encode(text: str | Column, model: bytes) -> Column:
     """The ids of a text as an array<int>, with begin and end ids. A null text counts as empty."""
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = PieceTable(model)
-        for texts in in_parts(batches):
-            yield pd.Series([table(t).view(np.int32) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from encoded(batches, PieceTable(model))
 
     return ids(text)
 

@@ -3,9 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -248,6 +250,17 @@ def test_token_tables_keep_no_long_words():
     assert max(map(len, [*table.table, *counter.table, *counter.parts])) <= 40
 
 
+def test_encoding_copies_few_texts_at_a_time():
+    table = pieces.PieceTable(pieces.read_model())
+    batch = pa.array([f"a few made up words {i} " * 100 for i in range(5000)])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, pieces.encoded(iter([batch]), table))) == len(batch)
+        assert tracemalloc.get_traced_memory()[1] < batch.nbytes / 2
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_equal_the_library(docs, rows):
     import sentencepiece
 
