@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreledger.llm import language, mixing, pieces, quality, shingle_join
-from scoreledger.llm.tables import joined_in_place, saved, without, words
+from scoreledger.llm.tables import joined_in_place, saved, send_small_batches, without, words
 
 
 def whole(docs: DataFrame) -> Column:
@@ -19,6 +19,7 @@ def whole(docs: DataFrame) -> Column:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in none of the languages that the corpus is labelled with."""
+    send_small_batches(spark)
     found = docs.select(whole(docs), language.identify("text", language.fit(docs)).alias("found"))
     return found.where(~F.col("found.rejected")).select("document.*")
 
@@ -36,6 +37,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Rows are told apart by id and text, because ids may be null or repeat. Equal rows count as one.
     """
+    send_small_batches(spark)
     marked = docs.select("doc_id", "text", whole(docs), F.xxhash64("doc_id", "text").alias("row"))
     groups = shingle_join.near_duplicates(marked, "row").select("row", "component_id").distinct()
     ids = marked.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("times"))
@@ -59,6 +61,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document that entered the mix."""
+    send_small_batches(spark)
     return docs.select("doc_id", "source", pieces.encode("text", pieces.read_model()).alias("ids")).withColumn("n_tokens", F.size("ids"))
 
 

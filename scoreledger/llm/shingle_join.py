@@ -41,6 +41,8 @@ from .tables import joined_in_place, saved
 FREQUENT_IN_BLOCK = 3
 MOST_FREQUENT = 1 << 17
 BLOCK = 4_000_000
+# Sets that a task remembers in order to tell copies.
+MOST_KNOWN = 100_000
 # 64-bit words in a parity bitmap.
 PARITY_WORDS = 8
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
@@ -113,15 +115,17 @@ def _kept(n: int, rare: int, percent: int) -> tuple[int, int]:
 def signatures(docs: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per document: n_shingles, ``node`` (a fingerprint of the whole set; null if empty), a parity bitmap (of the whole
     set, or, if all rare shingles are looked at, of those not looked at), the shingles to join on, split into ``rare`` and ``common``, ``seen``, their number, ``asked``, how many of them a similar
-    set must share, and ``reach``, the place of the last of them in the common order. Copies within a batch carry these
-    only once."""
+    set must share, and ``reach``, the place of the last of them in the common order. Copies within a task carry these
+    only once, as far as it remembers them."""
     order = np.argsort(frequent)
     by_value = frequent[order]
 
     def sign(batches):
-        shingler = Shingler(size)
+        shingler, known = Shingler(size), set()
         for batch in batches:
-            known, n, nodes, parity, rare, common, reach, seen, asked = set(), [], [], [], [], [], [], [], []
+            n, nodes, parity, rare, common, reach, seen, asked = [], [], [], [], [], [], [], []
+            if len(known) > MOST_KNOWN:
+                known.clear()
             for value in batch.column(1):
                 found = shingler(value.as_py())
                 n.append(len(found))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
@@ -17,6 +17,8 @@ WORD_BREAKS = r"[\x20\x09-\x0D]+"
 MOST_SENT = 1_000_000
 # Size of the bitmap that tells which texts have a partner: at most 1,048,576 rows of 64 bits.
 BITS = 1 << 26
+# Texts travel to Python workers in Arrow batches of about this size; a longer text has a batch of its own.
+BATCH_BYTES = 2 << 20
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
@@ -29,6 +31,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Bound the Arrow batches of this session by their bytes.
+
+    By default a batch holds 10,000 rows, up to 64 MB of text, and each running task has several copies of it, in its
+    executor's buffers and in its Python worker.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def sent_if_small(table: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcasting if it has at most ``MOST_SENT`` of them."""
     return F.broadcast(table) if table.count() <= MOST_SENT else table

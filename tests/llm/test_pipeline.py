@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ def test_a_model_of_nothing_rejects_everything(spark):
     assert [tuple(r) for r in found] == [("und", 0.0, True)] * 2
 
 
+@pytest.mark.parametrize("stage", ["language", "near duplicates", "tokens"])
+def test_texts_reach_python_in_small_batches(spark, stage):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    text = F.repeat(F.lit("some words "), 1000)
+    docs = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"), F.lit("web").alias("source"))
+    dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+
+    def measured(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["rows"])
+
+    rows = [r["rows"] for r in docs.select("text").mapInArrow(measured, "rows bigint").collect()]
+    assert sum(rows) == 1000 and max(rows) * 11_000 < 3_000_000
+
+
 @pytest.mark.parametrize("rows", ["none", "all"])
 def test_pipeline_runs_on_odd_tables(spark, data_root, tmp_path, rows):
     docs = spark.read.parquet(f"{data_root}/odd/documents.parquet")
