@@ -219,8 +219,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     alone = F.when(all_rare, F.col("seen") - F.col("met")).otherwise(0).alias("alone")
     parity = [F.when(all_rare, F.col(p).bitwiseXOR(F.col(f"met_{p}"))).otherwise(F.col(p)).alias(p) for p in PARITY]
     sizes = saved(met.select("node", "first", "n", "reach", "asked", unseen, (F.col("n") - F.col("seen") + F.col("met")).alias("most"), (F.col("met") >= F.col("asked")).alias("enough"), alone, *parity), "set-sizes")
-    bounds = ["n", "most", "reach", "enough", "asked", "unseen"]
-    shared = shared.join(sizes.select("node", *bounds), "node")
+    bounds = ["n", "most", "reach", "enough"]
+    bounded = shared.join(sizes.select("node", *bounds), "node")
 
     def shorter(x, y, column):
         """A column of that document of a pair whose looked-at shingles end first."""
@@ -233,30 +233,37 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         overlap = F.least(most, n1, n2)
         return shorter(x, y, "enough") & (100 * overlap >= percent * (n1 + n2 - overlap))
 
+    def close(x, y):
+        """Whether the bitmaps of two documents allow their sets to be similar enough."""
+        # Two sets differ in all shingles counted as alone if both were looked at for all rare ones. Otherwise the set that was
+        # not may hold those of the other one.
+        alone = F.col(f"{x}.alone") + F.col(f"{y}.alone")
+        apart = sum((F.bit_count(F.col(f"{x}.{c}").bitwiseXOR(F.col(f"{y}.{c}"))) for c in PARITY), F.when((F.col(f"{x}.reach") >= 0) == (F.col(f"{y}.reach") >= 0), alone).otherwise(-alone))
+        # Similar sets differ in at most this share of their shingles.
+        return (100 + percent) * apart <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+
     # The hub of a column is the document with the largest part of its shingles in others.
-    hubs = shared.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", *bounds)).alias("hub"))
-    stars = shared.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible("", "hub."))
-    near_hub = _links(stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct(), docs, sizes, size, percent)
+    hubs = bounded.groupBy("shingle").agg(F.max(F.struct(F.col("most") / F.col("n"), "node", *bounds)).alias("hub"))
+    stars = bounded.join(hubs, "shingle").where((F.col("node") != F.col("hub.node")) & possible("", "hub."))
+    stars = stars.select(F.col("node").alias("a"), F.col("hub.node").alias("b")).distinct()
+    bitmaps = sizes.select("node", "n", "reach", "alone", *PARITY)
+    stars = stars.join(bitmaps.alias("x"), F.col("a") == F.col("x.node")).join(bitmaps.alias("y"), F.col("b") == F.col("y.node")).where(close("x", "y"))
+    near_hub = _links(stars.select("a", "b"), docs, sizes, size, percent)
     joined = connected_components(near_hub)
 
     # Pairs from different components. At least one of the two lies outside the largest component of the column.
     placed = saved(shared.join(joined, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "incidence")
     parts = placed.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("members"))
     mixed = parts.groupBy("shingle").agg(F.max(F.struct("members", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    members = saved(placed.join(mixed.drop("parts"), "shingle").join(sizes.select("node", "alone", *PARITY), "node"), "mixed-columns")
+    members = saved(placed.join(mixed.drop("parts"), "shingle").join(sizes.drop("first"), "node"), "mixed-columns")
     x, y = members.where("part != largest").alias("x"), members.alias("y")
-    # Two sets differ in all shingles counted as alone if both were looked at for all rare ones. Otherwise the set that was
-    # not may hold those of the other one.
-    alone = F.col("x.alone") + F.col("y.alone")
-    apart = sum((F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in PARITY), F.when((F.col("x.reach") >= 0) == (F.col("y.reach") >= 0), alone).otherwise(-alone))
     between = (
         x.join(
             y,
             (F.col("x.shingle") == F.col("y.shingle"))
             & ((F.col("y.part") == F.col("y.largest")) | (F.col("x.part") < F.col("y.part")))
             & possible("x.", "y.")
-            # Similar sets differ in at most this share of their shingles.
-            & ((100 + percent) * apart <= (100 - percent) * (F.col("x.n") + F.col("y.n"))),
+            & close("x", "y"),
         )
         .groupBy(
             F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"), (F.col("x.n") + F.col("y.n")).alias("total"),

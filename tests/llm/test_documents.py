@@ -126,6 +126,24 @@ def test_changed_copies_do_not_meet_their_whole_group(spark, monkeypatch):
     assert len(compared) == 2 and max(compared) < 4 * len(texts)
 
 
+def test_texts_with_half_in_common_are_told_apart_by_their_bitmaps(spark, monkeypatch):
+    """Made-up pairs that share two thirds of their words, next to a few real copies: only the copies are read again."""
+    rnd = random.Random(3)
+    text = lambda n: [f"w{rnd.randrange(10**9)}" for _ in range(n)]
+    texts, compared = [], []
+    for _ in range(60):
+        common = text(140)
+        texts += [common + text(70), common + text(70)]
+    copied = [text(200) for _ in range(5)]
+    texts += copied + [[*t[:-1], "changed"] for t in copied]
+    links = shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda pairs, *rest: compared.append(pairs.count()) or links(pairs, *rest))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["component_id"] for r in shingle_join.near_duplicates(docs).collect()}
+    assert found == {i: i - 5 if i >= 125 else i for i in range(130)}
+    assert sum(compared) == 5
+
+
 def test_texts_with_added_passages_are_linked(spark):
     """Made-up pairs in which one text is the other plus 20 to 33 % more words, half of them with a passage that many share."""
     rnd = random.Random(23)
