account_history_features: shuffle rows once to look up their history, not three times

Symptom: Features from account histories shuffled 264 MB for 30 MB of observations.
Evidence: Each observation asked twice, for its own time and for 30 days before, and both answers had to be grouped again. The figures of earlier days were joined to the rows by null-safe keys, whose shuffle the window after it could not use.
Fix: An observation is now taken off the running totals when it is 30 days old, so one question is enough. The figures of earlier days arrive as the first row of each day in the window's own shuffle. Accounts are still cut into days, nothing is broadcast, and null keys still form a group.
Effect: at 1 GB of input CPU 572 -> 556 s, shuffle 2.72 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.72 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 386 -> 302 MB; at 6 GB of input CPU 1904 -> 1827 s, shuffle 16.49 -> 9.60 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 4.38 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 503 -> 369 MB; with hot keys, at 1 GB of input CPU 588 -> 550 s, shuffle 2.51 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.71 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 419 -> 302 MB.

@@ -25,14 +25,14 @@ def as_known(questions: DataFrame, facts: DataFrame, group: str, at: str, latest
     ``inclusive``. Without any fact, the greatest is NULL and a total is 0.
     """
     both = questions.withColumn("_fact", F.lit(False)).unionByName(facts.withColumn("_fact", F.lit(True)), allowMissingColumns=True)
-    before = {f"_{c}": total_before(c) for c in sums}
-    before |= {f"_{c}": lambda w, c=c: F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1)) for c in latest}
+    before = {c: total_before(c) for c in sums}
+    before |= {c: lambda w, c=c: F.max(c).over(w.rowsBetween(Window.unboundedPreceding, -1)) for c in latest}
     summary = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in latest]
-    placed = with_block_context(both, [group], F.to_date(at), summary, before)
+    placed = with_block_context(both, [group], F.to_date(at), summary, before, as_rows=True)
+    # Each day begins with a row of the figures before it: its time and ``_fact`` are NULL, which sorts first.
     first = ~F.col("_fact") if inclusive else F.col("_fact")
     today = Window.partitionBy(group, "_block").orderBy(at, first).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    figures = [(F.col(f"_{c}") + F.coalesce(F.sum(c).over(today), F.lit(0))).alias(c) for c in sums]
-    figures += [F.greatest(F.col(f"_{c}"), F.max(c).over(today)).alias(c) for c in latest]
+    figures = [F.sum(c).over(today).alias(c) for c in sums] + [F.max(c).over(today).alias(c) for c in latest]
     return placed.select(*questions.columns, "_fact", *figures).where(~F.col("_fact")).drop("_fact")
 
 
@@ -56,25 +56,23 @@ def account_history_features(observations: DataFrame, hours: int = 720, amount:
     rows = stored(distinct_rows(observations, "obs_id").select(
         "obs_id", account_key("account_key").alias("account"), "observed_at", "loaded_at", F.when(finite(amount), F.col(amount)).alias("amount")), "observations")
     exact = F.abs("amount") < EXACT_BELOW
-    facts = rows.select(
-        "account", F.col("loaded_at").alias("at"), F.struct("observed_at", "obs_id", "amount").alias("previous"), F.lit(1).cast("bigint").alias("n"),
-        F.col("amount").isNotNull().cast("bigint").alias("n_amounts"),
-        F.coalesce(F.when(exact, F.col("amount")).cast("decimal(33, 12)"), F.lit(0)).alias("total"),
-        F.coalesce(F.when(~exact, F.col("amount")), F.lit(0.0)).alias("huge"),
+    n, total = F.col("amount").isNotNull().cast("bigint"), F.coalesce(F.when(exact, F.col("amount")).cast("decimal(33, 12)"), F.lit(0))
+    huge = F.coalesce(F.when(~exact, F.col("amount")), F.lit(0.0))
+    loaded = rows.select(
+        "account", F.col("loaded_at").alias("at"), F.struct("observed_at", "obs_id", "amount").alias("previous"),
+        F.lit(1).cast("bigint").alias("n"), n.alias("n_amounts"), total.alias("total"), huge.alias("huge"),
     )
-    start = F.col("observed_at") - F.expr(f"INTERVAL {hours} HOURS")
-    times = F.explode(F.array(F.struct(F.col("observed_at").alias("at"), F.lit(1).alias("sign")), F.struct(start.alias("at"), F.lit(-1).alias("sign"))))
-    questions = rows.select("obs_id", "account", "amount", times.alias("t")).select("obs_id", "account", F.col("amount").alias("own"), "t.at", "t.sign")
-    known = as_known(questions, facts, "account", "at", ["previous"], ["n", "n_amounts", "total", "huge"], inclusive=False)
-    now = F.col("sign") == 1
-    recent = known.groupBy("obs_id", "account").agg(
-        F.max(F.when(now, F.col("own"))).alias("own"), F.max(F.when(now, F.col("previous"))).alias("previous"),
-        *[F.sum(F.col(c) * F.col("sign")).alias(c) for c in ("n", "n_amounts")],
-        # Two running sums per observation: their difference is exact before it becomes a double.
-        *[(F.max(F.when(now, F.col(c))) - F.max(F.when(~now, F.col(c)))).cast("double").alias(c) for c in ("total", "huge")],
+    # An observation is taken off the totals again when it is no longer recent. Huge amounts are doubles, which are added
+    # up on their own, so that their difference is zero when none is recent.
+    expired = rows.select(
+        "account", (F.col("loaded_at") + F.expr(f"INTERVAL {hours} HOURS")).alias("at"),
+        F.lit(-1).cast("bigint").alias("n"), (-n).alias("n_amounts"), (-total).alias("total"), huge.alias("huge_expired"),
     )
+    questions = rows.select("obs_id", "account", F.col("observed_at").alias("at"), F.col("amount").alias("own"))
+    facts = loaded.unionByName(expired, allowMissingColumns=True)
+    recent = as_known(questions, facts, "account", "at", ["previous"], ["n", "n_amounts", "total", "huge", "huge_expired"], inclusive=False)
+    spent = F.col("total").cast("double") + (F.col("huge") - F.col("huge_expired"))
     return recent.select(
-        "obs_id", "account", F.col("n").alias("n_recent"),
-        F.when(F.col("n_amounts") > 0, (F.col("total") + F.col("huge")) / F.col("n_amounts")).alias("mean_spend_recent"),
+        "obs_id", "account", F.col("n").alias("n_recent"), F.when(F.col("n_amounts") > 0, spent / F.col("n_amounts")).alias("mean_spend_recent"),
         F.col("previous.obs_id").alias("previous_obs_id"), (F.col("own") - F.col("previous.amount")).alias("spend_change"),
     )

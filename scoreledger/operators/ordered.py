@@ -102,13 +102,16 @@ def numbered_as_written(df: DataFrame, name: str, start: int, label: str = "numb
 
 
 def with_block_context(df: DataFrame, group: list[str], block: Column, summary: list[Column],
-                       context: dict[str, Callable[[WindowSpec], Column]]) -> DataFrame:
+                       context: dict[str, Callable[[WindowSpec], Column]], as_rows: bool = False) -> DataFrame:
     """Add values that depend on a whole group without bringing the group into one task.
 
     ``block`` cuts each group into blocks and must rise with the order in question. ``summary`` lists
     aggregates per block, and ``context`` makes new columns from them over a window on the group's blocks
     in order. Only the small table of blocks is sorted by group; each row then receives the values of its
     block. The block stays in the column ``_block``, for windows inside it.
+
+    With ``as_rows``, the values are not joined to the rows. They come as one more row per block, whose other columns are
+    NULL. A window inside the block then brings both together, so that rows are shuffled once.
     """
     marked = df.withColumn("_block", block)
     keys = [*group, "_block"]
@@ -116,6 +119,8 @@ def with_block_context(df: DataFrame, group: list[str], block: Column, summary:
     placed = marked.groupBy(*keys).agg(*summary).select(
         *[F.col(k).alias(f"_of_{k}") for k in keys], *[make(in_order).alias(name) for name, make in context.items()]
     )
+    if as_rows:
+        return marked.unionByName(placed.withColumnsRenamed({f"_of_{k}": k for k in keys}), allowMissingColumns=True)
     same = F.lit(True)
     for k in keys:
         same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))

@@ -103,3 +103,21 @@ def test_facts_of_the_same_instant(spark):
     answers = lambda inclusive: sorted((r["q"], r["last"], r["n"]) for r in asof.as_known(questions, facts, "g", "at", ["last"], ["n"], inclusive).collect())
     assert answers(True) == [(1, 5, 8), (2, None, 0), (3, None, 0), (4, 5, 8)]
     assert answers(False) == [(1, 4, 1), (2, None, 0), (3, None, 0), (4, 5, 8)]
+
+
+def test_history_features_of_odd_accounts(spark):
+    """Made-up rows: copies, missing and huge amounts, a blank account and one without a history."""
+    day = lambda n: datetime(2026, 1, 1, 12) + timedelta(days=n)
+    rows = [
+        (1, "a", day(0), day(0), 1e22), (2, " A ", day(1), day(1), 3e21), (3, "a", day(40), day(40), 5.0), (3, "a", day(40), day(40), 5.0),
+        (4, "a", day(45), day(45), None), (5, "a", day(70), day(71), 9.0), (6, "", day(3), day(2), 1.0), (7, "b", day(3), day(3), float("nan")),
+    ]
+    columns = "obs_id bigint, account_key string, observed_at timestamp_ntz, loaded_at timestamp_ntz, spend_monthly double"
+    features = asof.account_history_features(spark.createDataFrame(rows, columns))
+    # One shuffle for the days, one to put them in order, and one that brings rows and days together.
+    assert features._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 3
+    # An observation loaded exactly 30 days before is recent; one loaded at the same instant isn't known yet.
+    assert {r["obs_id"]: tuple(r)[1:] for r in features.collect()} == {
+        1: ("A", 0, None, None, None), 2: ("A", 1, 1e22, 1, 3e21 - 1e22), 3: ("A", 0, None, 2, 5.0 - 3e21), 4: ("A", 1, 5.0, 3, None),
+        5: ("A", 2, 5.0, 4, None), 6: ("", 1, 1.0, 6, 0.0), 7: ("B", 0, None, None, None),
+    }
