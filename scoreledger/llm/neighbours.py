op12_dimension_scan: compare whole blocks while most candidates are left

Symptom: Finding nearest vectors took 1,603 CPU seconds per GB of embeddings, most of them in Python.
Evidence: After the first 16 of 64 dimensions 73 % of the candidates are still possible, and 36 % after 32. The scan copied the next dimensions of both vectors for each such pair.
Fix: The next dimensions of all pairs are multiplied as one matrix product until at most a sixteenth of the candidates is left; only these are looked at one by one. The tests that give candidates up, their order and the exact scores are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 304 -> 223 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 5750 -> 1557 s, shuffle 3.21 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.98 GB, longest task 158 -> 36 s, peak JVM execution memory of a task 442 -> 442 MB; with hot keys, at 0.6 GB of input CPU 214 -> 189 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -31,6 +31,8 @@ BLOCK = 8_192
 QUERIES = 16_384
 # Rotated dimensions looked at between two tests.
 COLUMNS = 16
+# Share of candidates left from which on they are looked at one by one. Until then, a product of whole blocks is cheaper.
+FEW = 1 / 16
 # A candidate is given up if its part of a sufficient score is this many standard deviations below what is expected.
 DEVIATIONS = 2.5
 # Share of the nearest vectors that the visited lists should hold.
@@ -105,7 +107,14 @@ def scan(queries: np.ndarray, floor: np.ndarray, vectors: np.ndarray, rotation:
         return floor[row] * done - DEVIATIONS * length_q[row] * spread * length_x[column]
 
     seen = min(COLUMNS, size)
-    a, b = np.nonzero(partial >= least(np.arange(len(q))[:, None], np.arange(len(x))[None, :], seen))
+    every = np.arange(len(q))[:, None], np.arange(len(x))[None, :]
+    alive = partial >= least(*every, seen)
+    while seen < size and np.count_nonzero(alive) > FEW * alive.size:
+        to = min(seen + COLUMNS, size)
+        partial += q[:, seen:to] @ x[:, seen:to].T
+        alive &= partial >= least(*every, to)
+        seen = to
+    a, b = np.nonzero(alive)
     partial = partial[a, b]
     while seen < size:
         to = min(seen + COLUMNS, size)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -78,6 +79,22 @@ def test_neighbours_are_found(spark):
     assert [v for _, v, _ in found[3000]] == [v for v, _ in expected[3000]]
 
 
+def test_many_candidates_are_compared_in_whole_blocks(monkeypatch):
+    """Random vectors, most of which can't be given up after the first columns."""
+    draw = np.random.default_rng(4)
+    queries, vectors = draw.normal(size=(256, 64)), draw.normal(size=(4096, 64))
+    rotation, floor = np.linalg.qr(draw.normal(size=(64, 64)))[0], neighbours.floor_scores(queries, vectors, 21)
+    tracemalloc.start()
+    found = neighbours.scan(queries, floor, vectors, rotation, 21)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Columns copied for each single pair would take 16 numbers of 8 bytes, twice.
+    assert peak < 256 * 4096 * 8 * 12
+    for few in (0, 1):
+        monkeypatch.setattr(neighbours, "FEW", few)
+        assert all(np.array_equal(x, y) for x, y in zip(found, neighbours.scan(queries, floor, vectors, rotation, 21), strict=True))
+
+
 def test_few_vectors_are_all_neighbours(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-1.0, 1.0]), (2, [-1.0, 1.0]), (20, [3.0])], "vec_id bigint, embedding array<double>")
     found = neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0")).orderBy("rank").collect()
